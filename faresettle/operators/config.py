@@ -152,11 +152,30 @@ FROM range(DATE '2025-11-01', DATE '2026-03-01', INTERVAL 1 DAY) t(d)
 """
 
 
+class Variables:
+    """Active values of kind VARIABLE, resolved in one pass.
+
+    A code is checked when it is used: a job fails only if it needs a code that is missing
+    or has several active rows, so an ambiguous setting a job does not read cannot stop it.
+    """
+
+    def __init__(self, settings: DataFrame, kind: str = "VARIABLE"):
+        rows = active_parameters(settings.filter(F.col("kind") == kind)).select("code", "value", "active_count").collect()
+        self.kind = kind
+        self._rows = {r["code"]: (r["active_count"], r["value"]) for r in rows}
+
+    def __getitem__(self, code: str) -> str:
+        count, value = self._rows.get(code, (0, None))
+        if count != 1:
+            raise ConfigurationError(f"parameter {self.kind}/{code} has {count} active values")
+        return value
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """Everything a run needs from the fixed tables, resolved once."""
 
-    variables: dict
+    variables: Variables
     dmin_cents: int
     organisation: Organisation | None
 
@@ -165,7 +184,7 @@ class RunSettings:
 
 
 def resolve_run_settings(tables, need_organisation: bool = True) -> RunSettings:
-    variables = resolve_parameters(tables.settings, "VARIABLE", VARIABLE_CODES)
+    variables = Variables(tables.settings)
     dmin = dollars_text_to_cents(resolve_reference(tables.references, "DMIN"))
     org = resolve_organisation(tables.organisations, tables.settings) if need_organisation else None
     return RunSettings(variables, dmin, org)
