@@ -153,16 +153,20 @@ FROM range(DATE '2025-11-01', DATE '2026-03-01', INTERVAL 1 DAY) t(d)
 
 
 class Variables:
-    """Active values of kind VARIABLE, resolved in one pass.
+    """Active values of kind VARIABLE.
 
     A code is checked when it is used: a job fails only if it needs a code that is missing
     or has several active rows, so an ambiguous setting a job does not read cannot stop it.
     """
 
-    def __init__(self, settings: DataFrame, kind: str = "VARIABLE"):
-        rows = active_parameters(settings.filter(F.col("kind") == kind)).select("code", "value", "active_count").collect()
+    def __init__(self, rows: dict, kind: str = "VARIABLE"):
         self.kind = kind
-        self._rows = {r["code"]: (r["active_count"], r["value"]) for r in rows}
+        self._rows = rows
+
+    @classmethod
+    def from_settings(cls, settings: DataFrame, kind: str = "VARIABLE") -> "Variables":
+        rows = active_parameters(settings.filter(F.col("kind") == kind)).select("code", "value", "active_count").collect()
+        return cls({r["code"]: (r["active_count"], r["value"]) for r in rows}, kind)
 
     def __getitem__(self, code: str) -> str:
         count, value = self._rows.get(code, (0, None))
@@ -184,10 +188,46 @@ class RunSettings:
 
 
 def resolve_run_settings(tables, need_organisation: bool = True) -> RunSettings:
-    variables = Variables(tables.settings)
-    dmin = dollars_text_to_cents(resolve_reference(tables.references, "DMIN"))
-    org = resolve_organisation(tables.organisations, tables.settings) if need_organisation else None
-    return RunSettings(variables, dmin, org)
+    """Variables, the DMIN minimum and the paying organisation, fetched in one Spark job.
+
+    Only the rows the run can use reach the driver: active VARIABLE settings, DMIN
+    reference rows and organisations named by an active ORGID setting.
+    """
+    active = tables.settings.filter((F.col("active") == "Y") & (F.col("kind") == "VARIABLE"))
+    settings_rows = active.select(F.lit("S").alias("src"), F.col("code").alias("k"), F.col("value").alias("a"), *[F.lit(None).cast("string").alias(c) for c in ("b", "c")])
+    reference_rows = tables.references.filter(F.col("reference_id") == "DMIN").select(
+        F.lit("R").alias("src"), F.col("reference_id").alias("k"), F.col("value").alias("a"), *[F.lit(None).cast("string").alias(c) for c in ("b", "c")]
+    )
+    parts = settings_rows.unionByName(reference_rows)
+    if need_organisation:
+        named = active.filter(F.col("code") == "ORGID").select(F.col("value").alias("org_id"))
+        org_rows = tables.organisations.join(named, "org_id", "left_semi").select(
+            F.lit("O").alias("src"), F.col("org_id").alias("k"), F.col("bsb").alias("a"), F.col("account_nr").alias("b"), F.col("account_title").alias("c")
+        )
+        parts = parts.unionByName(org_rows)
+    rows = parts.collect()
+
+    codes: dict = {}
+    for r in rows:
+        if r["src"] == "S":
+            count, first = codes.get(r["k"], (0, None))
+            codes[r["k"]] = (count + 1, r["a"] if count == 0 else None)
+    variables = Variables(codes)
+
+    dmin_rows = [r for r in rows if r["src"] == "R"]
+    if len(dmin_rows) != 1:
+        raise ConfigurationError(f"reference DMIN has {len(dmin_rows)} values")
+    dmin = dollars_text_to_cents(dmin_rows[0]["a"])
+
+    organisation = None
+    if need_organisation:
+        org_id = variables["ORGID"]
+        orgs = [r for r in rows if r["src"] == "O" and r["k"] == org_id]
+        if len(orgs) != 1:
+            raise ConfigurationError(f"{len(orgs)} organisations match the ORGID setting")
+        o = orgs[0]
+        organisation = Organisation(o["k"], o["a"], o["b"], o["c"][:32] if o["c"] is not None else None)
+    return RunSettings(variables, dmin, organisation)
 
 
 def run_dates(start, end) -> list[dt.date]:

@@ -42,6 +42,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the sub-folders directly inside ``folder``."""
+    _, _, p, fs = _hadoop(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def write_documents(docs: DataFrame, out_dir: str) -> list[str]:
     """Write one text file per ``file_name`` into ``out_dir``; returns the written paths.
 

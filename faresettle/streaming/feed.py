@@ -23,7 +23,7 @@ from faresettle import schemas
 from faresettle.operators.attribution import terminal_owners
 from faresettle.operators.cards import card_order
 from faresettle.operators.ingest import ingest_new, with_ingested
-from faresettle.sources.documents import path_exists
+from faresettle.sources.documents import list_folders, path_exists
 
 BREAKS = T.StructType(
     [
@@ -73,7 +73,12 @@ class CommittedOutputs:
         return marks.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
     def is_committed(self, epoch: int) -> bool:
-        return self.commits().filter(F.col("epoch") == epoch).limit(1).count() > 0
+        """Whether a finished commit marker for ``epoch`` exists (a file listing, no job)."""
+        prefix = f"{epoch + 1:012d}-"
+        for folder in list_folders(self.spark, f"{self.root}/commits"):
+            if folder.rsplit("/", 1)[-1].startswith(prefix) and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                return True
+        return False
 
     def new_attempt(self, epoch: int) -> str:
         return f"{epoch + 1:012d}-{uuid.uuid4().hex[:12]}"
