@@ -154,7 +154,8 @@ class RunPlan:
         self.ledger = ingest.with_ingested(t.ledger, self.ingested)
         self.offset = settle.highest_counter(t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr"))
         self.minimum = self.settings.minimum_for(self.day)
-        self.due = settle.merchant_totals(self.ledger, t.terminals, t.merchants, self.minimum)
+        # One row per due merchant; checkpointed so credits and the debit read one result.
+        self.due = settle.merchant_totals(self.ledger, t.terminals, t.merchants, self.minimum).checkpoint()
         self.numbers = settle.lodgement_numbers(self.due, self.offset, self.day, int(self.settings.organisation.org_id))
         self.credits = settle.settlement_records(self.due, self.numbers, self.settings.variables, self.run_ts)
         self.debit = settle.organisation_debit(self.credits, self.settings.organisation, self.settings.variables, self.run_ts)

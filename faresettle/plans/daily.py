@@ -132,13 +132,29 @@ def next_run_id(events: DataFrame) -> int:
     return int(value or 0) + 1
 
 
+def runs_on(events: DataFrame, run_date) -> tuple[int, list]:
+    """The highest run id so far and the (run_id, outcome) of runs started on ``run_date``."""
+    day = F.lit(as_date(run_date))
+    history = run_ops.run_history(events)
+    rows = history.filter(F.col("run_date") == day).select("run_id", "outcome").unionByName(
+        history.agg(F.max("run_id").alias("run_id")).select("run_id", F.lit(None).cast("string").alias("outcome"))
+    ).collect()
+    highest = max((r["run_id"] for r in rows if r["run_id"] is not None), default=0)
+    return highest, [(r["run_id"], r["outcome"]) for r in rows if r["outcome"] is not None]
+
+
 def admitted(events: DataFrame, run_id: int, run_date, retry_failed: bool = False) -> bool:
     """Whether run ``run_id`` may proceed: by default no other run may have started that day;
     with ``retry_failed`` only a successful run blocks."""
-    others = run_ops.run_history(events).filter((F.col("run_date") == F.lit(as_date(run_date))) & (F.col("run_id") != run_id))
+    _, same_day = runs_on(events, run_date)
+    return _admits(same_day, run_id, retry_failed)
+
+
+def _admits(same_day: list, run_id: int, retry_failed: bool) -> bool:
+    others = [outcome for rid, outcome in same_day if rid != run_id]
     if retry_failed:
-        others = others.filter(F.col("outcome") == "SUCCESS")
-    return others.limit(1).count() == 0
+        others = [o for o in others if o == "SUCCESS"]
+    return not others
 
 
 def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: bool = False) -> DataFrame:
@@ -153,12 +169,12 @@ def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: boo
     spark = tables.spark
     day = as_date(run_date)
     run_ts = run_timestamp(day)
-    events = store.run_events(tables.run_log)
-    run_id = next_run_id(events)
+    highest, same_day = runs_on(store.run_events(tables.run_log), day)
+    run_id = highest + 1
     store.append_event(run_id, run_ts, run_ts, run_ops.INITIAL_OUTCOME, run_ops.INITIAL_REMARKS)
     empty = spark.createDataFrame([], schemas.SETTLEMENTS)
     try:
-        if not admitted(store.run_events(tables.run_log), run_id, day, retry_failed):
+        if not _admits(same_day, run_id, retry_failed):
             store.append_event(run_id, run_ts, run_ts, "FAILURE", run_ops.REFUSED_REMARKS)
             return empty
         settings = resolve_run_settings(tables)
@@ -169,7 +185,8 @@ def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: boo
         ledger = with_ingested(ledger_before, store.run_output("ingested", run_id))
 
         offset = highest_counter(history.select("lodgement_nr"), ledger_before.select("lodgement_nr"))
-        due = merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day))
+        # One row per due merchant; checkpointed so credits and the debit read one result.
+        due = merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day)).checkpoint()
         numbers = lodgement_numbers(due, offset, day, int(settings.organisation.org_id))
         credits = settlement_records(due, numbers, settings.variables, run_ts)
         debit = organisation_debit(credits, settings.organisation, settings.variables, run_ts)

@@ -26,8 +26,29 @@ def _same_type(declared: T.DataType, found: T.DataType) -> bool:
     return declared == found
 
 
+# (path, modification time, declared schema) of stored tables already checked in this process.
+_CHECKED: set = set()
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, failing if the stored columns do not fit it."""
+    """Read Parquet at ``path`` with ``schema``, failing if the stored columns do not fit it.
+
+    The footer check is repeated only when the dataset's modification time changes.
+    """
+    stamp = (path, _modification_time(spark, path), schema.json())
+    if stamp not in _CHECKED:
+        _check_stored_schema(spark, path, schema)
+        _CHECKED.add(stamp)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def _check_stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for field in schema.fields:
@@ -37,7 +58,6 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             problems.append(f"column {field.name} is {stored[field.name].simpleString()}, expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
