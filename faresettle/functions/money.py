@@ -19,6 +19,13 @@ def cents_to_dollars(cents: Column) -> Column:
     return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)").cast("string")
 
 
+def cents_to_dollars_legacy(cents: Column) -> Column:
+    """The older report format: no leading zero before the point (50 -> ``.50``), and amounts
+    under one cent prefixed with ``00`` (0 -> ``00.00``, -150 -> ``00-1.50``)."""
+    short = F.regexp_replace(cents_to_dollars(cents), r"^(-?)0\.", "$1.")
+    return F.when(cents < 1, F.concat(F.lit("00"), short)).otherwise(short)
+
+
 def dollars_to_cents(text: Column) -> Column:
     """Dollar text times 100 as ``decimal(22,4)`` without rounding; non-numeric text gives NULL."""
     amount = F.expr("try_cast(NULL AS decimal(18,4))")

@@ -70,6 +70,13 @@ def cents_to_dollars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("lodgement_nr", "settle_cents", cents_to_dollars_expr(F.col("settle_cents")).alias("dollars"))
 
 
+def cents_to_dollars_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Tables(spark, tables_dir).settlements
+    from faresettle.functions.money import cents_to_dollars_legacy as legacy
+
+    return s.select("lodgement_nr", "settle_cents", legacy(F.col("settle_cents")).alias("dollars"))
+
+
 def dollars_to_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = Tables(spark, tables_dir).references
     return r.select("reference_id", "value", dollars_to_cents_expr(F.col("value")).alias("cents"))
@@ -304,6 +311,14 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_history(Tables(spark, tables_dir).run_log)
 
 
+def date_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.date_labels(runs.run_history(Tables(spark, tables_dir).run_log))
+
+
+def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.amount_mismatches(Tables(spark, tables_dir).ledger)
+
+
 def run_admission(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=ADMISSION_END) -> DataFrame:
     return runs.run_admission(spark, Tables(spark, tables_dir).run_log, start, end)
 

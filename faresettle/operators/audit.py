@@ -375,3 +375,38 @@ SELECT d.report_date, CAST(coalesce(s.debit, 0) AS BIGINT) AS debit_cents,
        CAST(coalesce(s.credit, 0) AS BIGINT) AS credit_cents, coalesce(s.records, 0) AS records
 FROM d LEFT JOIN s ON d.report_date = s.report_date
 """
+
+
+def amount_mismatches(ledger: DataFrame) -> DataFrame:
+    """Ledger rows whose new balance is not the old balance minus the amount.
+
+    The balance-chain check compares a row only with its neighbour; this one checks each row
+    on its own. Rows with a NULL balance or amount cannot be checked and are left out.
+    """
+    expected = F.col("old_cents") - F.col("amount_cents")
+    return (
+        ledger.filter(F.col("old_cents").isNotNull() & F.col("amount_cents").isNotNull() & F.col("new_cents").isNotNull())
+        .filter(F.col("new_cents") != expected)
+        .select(
+            "txn_nr",
+            "card_id",
+            "txn_ts",
+            "terminal_id",
+            "old_cents",
+            "amount_cents",
+            "new_cents",
+            expected.alias("expected_new_cents"),
+            (F.col("new_cents") - expected).alias("difference_cents"),
+            "lodgement_nr",
+        )
+    )
+
+
+AMOUNT_MISMATCHES_SQL = """
+SELECT txn_nr, card_id, txn_ts, terminal_id, old_cents, amount_cents, new_cents,
+       old_cents - amount_cents AS expected_new_cents,
+       new_cents - (old_cents - amount_cents) AS difference_cents, lodgement_nr
+FROM txn_ledger
+WHERE old_cents IS NOT NULL AND amount_cents IS NOT NULL AND new_cents IS NOT NULL
+  AND new_cents <> old_cents - amount_cents
+"""

@@ -85,3 +85,23 @@ SELECT d.run_date, coalesce(a.attempts, 0) AS attempts, coalesce(a.succeeded, fa
        coalesce(a.attempts, 0) = 0 AS admitted, NOT coalesce(a.succeeded, false) AS admitted_retry
 FROM d LEFT JOIN a ON d.run_date = a.run_date
 """
+
+
+def date_labels(history: DataFrame, suffix: str = "_AWP.dat") -> DataFrame:
+    """Texts and file names a run prints for its date, for every date a run started on.
+
+    ``date_text`` heads both reports, ``dispatch_text`` closes them; the three file names are
+    those of the bank file, the banking summary and the fraud report of that date.
+    """
+    d = F.col("run_date")
+    stamp = F.date_format(d, "ddMMyyyy")
+    return history.select("run_date").distinct().select(
+        "run_date",
+        F.upper(F.date_format(d, "dd-MMM-yyyy")).alias("date_text"),
+        F.date_format(d, "dd MMM yyyy").alias("dispatch_text"),
+        F.date_format(d, "ddMMyy").alias("header_date"),
+        F.date_format(d, "yyyyMMdd").alias("lodgement_prefix"),
+        F.concat(F.lit("DS_"), stamp, F.lit(suffix)).alias("bank_file_name"),
+        F.concat(F.lit("DailyBankingSummary_"), stamp, F.lit(suffix)).alias("summary_file_name"),
+        F.concat(F.lit("FR_"), stamp, F.lit(suffix)).alias("fraud_file_name"),
+    )

@@ -20,6 +20,22 @@ def test_cents_to_dollars(spark):
     assert got == ["0.00", "0.50", "-1.50", "1234.56", "0.01", "-0.01", "9999999999.99", None]
 
 
+def test_cents_to_dollars_legacy(spark):
+    df = one_col(spark, [0, 50, -150, 123456, None], "bigint")
+    got = [r[0] for r in df.select(money.cents_to_dollars_legacy(F.col("v"))).collect()]
+    assert got == ["00.00", ".50", "00-1.50", "1234.56", None]
+
+
+def test_date_labels(spark):
+    from faresettle.operators.runs import date_labels
+
+    history = spark.createDataFrame([(dt.date(2025, 11, 14),), (dt.date(2025, 11, 14),)], "run_date date")
+    row = date_labels(history).first()
+    assert (row.date_text, row.dispatch_text, row.header_date, row.lodgement_prefix) == ("14-NOV-2025", "14 Nov 2025", "141125", "20251114")
+    assert (row.bank_file_name, row.summary_file_name, row.fraud_file_name) == (
+        "DS_14112025_AWP.dat", "DailyBankingSummary_14112025_AWP.dat", "FR_14112025_AWP.dat")
+
+
 def test_dollars_to_cents(spark):
     df = one_col(spark, ["200.00", "0.75", "19.99", "AUD", "", " 5 ", "1e3", "-3.5", None], "string")
     got = [r[0] for r in df.select(money.dollars_to_cents(F.col("v"))).collect()]

@@ -41,6 +41,7 @@ CASES = {
     "reference_lookup": config.REFERENCE_LOOKUP_SQL,
     "paying_organisation": config.PAYING_ORGANISATION_SQL,
     "minimum_settlement": config.MINIMUM_SETTLEMENT_SQL,
+    "amount_mismatches": audit.AMOUNT_MISMATCHES_SQL,
 }
 
 
