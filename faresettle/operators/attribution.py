@@ -10,6 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def lacking(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value is absent from ``keys``.
+
+    An outer join and a NULL test instead of an anti join: the optimizer would push an anti
+    join below a preceding aggregate, joining raw rows; this keeps the aggregate (and its
+    map-side partial aggregation, which absorbs hot keys) below the join.
+    """
+    marked = keys.select(on, F.lit(True).alias("_present")).distinct()
+    return df.join(marked, on, "left").filter(F.col("_present").isNull()).drop("_present")
+
+
 def terminal_owners(terminals: DataFrame, merchants: DataFrame) -> DataFrame:
     """(terminal_id, merchant_id) for terminals whose merchant exists."""
     return terminals.join(merchants.select("merchant_id"), "merchant_id", "left_semi").select("terminal_id", "merchant_id")

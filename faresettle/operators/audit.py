@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresettle.functions.dates import as_date, utc_date, utc_instant
-from faresettle.operators.attribution import pending_transactions, terminal_owners
+from faresettle.operators.attribution import lacking, pending_transactions, terminal_owners
 from faresettle.operators.settle import CREDIT_CODE, CREDIT_FLAG, DEBIT_CODE
 
 import datetime as dt
@@ -35,7 +35,7 @@ def feed_quality(feed: DataFrame, ledger: DataFrame, terminals: DataFrame) -> Da
     )
     per_terminal = f.groupBy("download_date", "terminal_id").agg(F.count(F.lit(1)).alias("_n"))
     unknown = (
-        per_terminal.join(terminals.select("terminal_id"), "terminal_id", "left_anti")
+        lacking(per_terminal, terminals, "terminal_id")
         .groupBy("download_date")
         .agg(F.sum("_n").alias("unknown_terminal"))
     )
@@ -108,7 +108,7 @@ def cents_conservation(ledger: DataFrame, terminals: DataFrame, merchants: DataF
         F.sum(F.when(~settled, F.col("amount_cents"))).alias("pending_cents"),
     )
     per_terminal = pending_transactions(ledger).groupBy("terminal_id").agg(F.sum("amount_cents").alias("_c"))
-    unattributed_part = per_terminal.join(terminal_owners(terminals, merchants), "terminal_id", "left_anti").agg(
+    unattributed_part = lacking(per_terminal, terminal_owners(terminals, merchants), "terminal_id").agg(
         F.sum("_c").alias("unattributed_cents")
     )
     history_part = settlements.agg(
@@ -299,7 +299,7 @@ def terminal_merchant_integrity(terminals: DataFrame, merchants: DataFrame, ledg
         .groupBy("terminal_id")
         .agg(F.sum("_n").alias("_n"))
     )
-    unknown = named.join(terminals.select("terminal_id"), "terminal_id", "left_anti").select(
+    unknown = lacking(named, terminals, "terminal_id").select(
         F.lit("unknown_terminal").alias("kind"), F.col("terminal_id").alias("item"), F.col("_n").cast("long").alias("txn_count")
     )
     return orphans.unionByName(idle).unionByName(unknown)

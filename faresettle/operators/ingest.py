@@ -46,8 +46,18 @@ def ingest_new(feed: DataFrame, ledger: DataFrame, as_of=None) -> DataFrame:
     transaction disagree or a transaction number is NULL.
     """
     versions = downloaded_by(feed, as_of).select(*FEED_COLUMNS).dropDuplicates()
-    new = versions.join(ledger.select("txn_nr"), "txn_nr", "left_anti")
-    return _fail_on_conflicts(new).select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_nr"))
+    return _fail_on_conflicts(unknown_to(versions, ledger)).select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_nr"))
+
+
+def unknown_to(versions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct feed rows whose txn_nr the ledger lacks.
+
+    Written as an outer join and a NULL test rather than an anti join, so the optimizer keeps
+    the copy-collapsing aggregate (and its map-side partial aggregation) below the join:
+    many copies of one transaction are collapsed before they are shuffled by key.
+    """
+    known = ledger.select("txn_nr", F.lit(True).alias("_known"))
+    return versions.join(known, "txn_nr", "left").filter(F.col("_known").isNull()).drop("_known")
 
 
 INGEST_NEW_SQL = """

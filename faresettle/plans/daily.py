@@ -115,9 +115,15 @@ class SettlementStore:
 
     # current state --------------------------------------------------------------------
     def ledger(self, base_ledger: DataFrame) -> DataFrame:
-        """Base ledger plus published ingested rows, with published stamps applied."""
-        ledger = with_ingested(base_ledger, self.published("ingested"))
-        return apply_stamp_links(ledger, self.published("stamps").select("txn_nr", "lodgement_nr"))
+        """Base ledger plus published ingested rows, with published stamps applied.
+
+        Rows the base ledger already settled can never take a stamp, so only the open rows
+        (pending base rows and ingested rows) are joined with the stamp links.
+        """
+        settled = base_ledger.filter(F.col("lodgement_nr").isNotNull()).select(*schemas.LEDGER_COLUMNS)
+        open_rows = with_ingested(base_ledger.filter(F.col("lodgement_nr").isNull()), self.published("ingested"))
+        stamped = apply_stamp_links(open_rows, self.published("stamps").select("txn_nr", "lodgement_nr"))
+        return settled.unionByName(stamped)
 
     def settlements(self, base_settlements: DataFrame) -> DataFrame:
         published = self.published("settlements").select(*schemas.SETTLEMENT_COLUMNS)

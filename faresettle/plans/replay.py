@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faresettle.functions.dates import as_date, utc_date
 from faresettle.operators.attribution import pending_transactions, terminal_owners
-from faresettle.operators.ingest import _fail_on_conflicts
+from faresettle.operators.ingest import _fail_on_conflicts, unknown_to
 from faresettle.operators.settle import (
     CREDIT_CODE,
     CREDIT_FLAG,
@@ -41,7 +41,7 @@ def arrivals(feed: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
     """
     start, end = as_date(start), as_date(end)
     base = pending_transactions(ledger).select("terminal_id", "amount_cents", F.lit(start).alias("arrival"))
-    versions = feed.select(*FEED_COLUMNS).dropDuplicates().join(ledger.select("txn_nr"), "txn_nr", "left_anti")
+    versions = unknown_to(feed.select(*FEED_COLUMNS).dropDuplicates(), ledger)
     arrival = F.greatest(utc_date(F.col("download_ts")), F.lit(start))
     versions = versions.withColumn("arrival", arrival).filter(F.col("arrival") <= F.lit(end))
     first = F.min("arrival").over(Window.partitionBy("txn_nr"))
