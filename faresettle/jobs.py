@@ -20,7 +20,7 @@ from faresettle.functions.money import dollars_to_cents as dollars_to_cents_expr
 from faresettle.functions.text import fit_left, format_bsb as format_bsb_expr, zero_pad_text
 from faresettle.operators import attribution, audit, cards, config, ingest, runs, settle
 from faresettle.plans import daily, documents, replay
-from faresettle.session import scratch_path
+from faresettle.session import checkpointed, scratch_path
 from faresettle.sources import documents as docio
 from faresettle.sources.tables import Tables, scan_feed as scan_feed_table
 
@@ -162,7 +162,7 @@ class RunPlan:
         self.offset = settle.highest_counter(t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr"))
         self.minimum = self.settings.minimum_for(self.day)
         # One row per due merchant; checkpointed so credits and the debit read one result.
-        self.due = settle.merchant_totals(self.ledger, t.terminals, t.merchants, self.minimum).checkpoint()
+        self.due = checkpointed(settle.merchant_totals(self.ledger, t.terminals, t.merchants, self.minimum))
         self.numbers = settle.lodgement_numbers(self.due, self.offset, self.day, int(self.settings.organisation.org_id))
         self.credits = settle.settlement_records(self.due, self.numbers, self.settings.variables, self.run_ts)
         self.debit = settle.organisation_debit(self.credits, self.settings.organisation, self.settings.variables, self.run_ts)

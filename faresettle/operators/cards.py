@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faresettle.session import checkpointed
+
 KEY = ["card_id", "_ts_null", "txn_ts", "txn_nr"]
 
 
@@ -141,7 +143,7 @@ def split_card_order(ledger: DataFrame) -> DataFrame:
             T.StructField("_lstart", T.BooleanType()),
         ]
     )
-    scanned = ranged.mapInArrow(_sorted_scan, schema).checkpoint(eager=True)
+    scanned = checkpointed(ranged.mapInArrow(_sorted_scan, schema))
     key = F.struct(*[F.col(c) for c in KEY])
     parts = (
         scanned.groupBy("_pid")

@@ -43,6 +43,7 @@ from faresettle.operators.settle import (
     stamp_transactions,
 )
 from faresettle.plans.documents import bank_file, banking_summary, with_file
+from faresettle.session import checkpointed
 from faresettle.sources.documents import list_files, path_exists, read_documents, write_documents
 
 BATCH = T.StructType(schemas.SETTLEMENTS.fields + [T.StructField("seq", T.LongType())])
@@ -192,7 +193,7 @@ def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: boo
 
         offset = highest_counter(history.select("lodgement_nr"), ledger_before.select("lodgement_nr"))
         # One row per due merchant; checkpointed so credits and the debit read one result.
-        due = merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day)).checkpoint()
+        due = checkpointed(merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day)))
         numbers = lodgement_numbers(due, offset, day, int(settings.organisation.org_id))
         credits = settlement_records(due, numbers, settings.variables, run_ts)
         debit = organisation_debit(credits, settings.organisation, settings.variables, run_ts)

@@ -25,6 +25,7 @@ from faresettle.functions.text import (
     zero_pad_text_strict,
 )
 from faresettle.operators.settle import CREDIT_CODE, DEBIT_CODE
+from faresettle.session import checkpointed
 
 FILE_SUFFIX = "_AWP.dat"
 
@@ -205,7 +206,7 @@ def ordered_offsets(keys: DataFrame, key: str, size: str) -> DataFrame:
     keys, and the per-partition totals (one row per partition, so a proven small broadcast)
     give each partition its starting offset.
     """
-    ranged = keys.select(key, size).repartitionByRange(key).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = checkpointed(keys.select(key, size).repartitionByRange(key).withColumn("_pid", F.spark_partition_id()))
     before = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(key, "_pid", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("_local"))
     parts = ranged.groupBy("_pid").agg(F.sum(size).alias("_total"))
