@@ -96,12 +96,17 @@ def card_order(ledger: DataFrame, max_window_rows: int | None = None) -> DataFra
     card fits ``max_window_rows``, one window partitioned by card orders them; otherwise the
     split ordering of :func:`split_card_order` is used.
     """
+    if fits_window(ledger, max_window_rows):
+        return window_card_order(ledger)
+    return split_card_order(ledger)
+
+
+def fits_window(ledger: DataFrame, max_window_rows: int | None = None) -> bool:
+    """Whether the largest card history has at most ``max_window_rows`` rows."""
     limit = MAX_WINDOW_ROWS if max_window_rows is None else max_window_rows
     cards_present = ledger.filter(F.col("card_id").isNotNull())
     biggest = cards_present.groupBy("card_id").count().agg(F.max("count")).first()[0]
-    if biggest is None or biggest <= limit:
-        return window_card_order(ledger)
-    return split_card_order(ledger)
+    return biggest is None or biggest <= limit
 
 
 def _with_break(ordered: DataFrame) -> DataFrame:
@@ -228,9 +233,15 @@ WHERE card_id IN (SELECT card_id FROM ({BALANCE_BREAKS_SQL}) b)
 
 def fraud_trail(ledger: DataFrame) -> DataFrame:
     """Every row of each flagged card labelled before, break or after its first break."""
-    ordered = card_order(ledger)
-    firsts = ordered.filter("is_break").groupBy("card_id").agg(F.min("position").alias("_first"))
-    labelled = ordered.join(firsts, "card_id")
+    if fits_window(ledger):
+        # Every card fits one task: the first break comes from the same card partitioning.
+        first = F.min(F.when(F.col("is_break"), F.col("position"))).over(Window.partitionBy("card_id"))
+        ordered = window_card_order(ledger).withColumn("_first", first)
+        labelled = ordered.filter(F.col("_first").isNotNull())
+    else:
+        ordered = split_card_order(ledger)
+        firsts = ordered.filter("is_break").groupBy("card_id").agg(F.min("position").alias("_first"))
+        labelled = ordered.join(firsts, "card_id")
     label = (
         F.when(F.col("position") < F.col("_first"), F.lit("before"))
         .when(F.col("position") == F.col("_first"), F.lit("break"))
