@@ -71,6 +71,7 @@ def write_documents(docs: DataFrame, out_dir: str) -> list[str]:
     rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     written = []
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jvm.org.apache.hadoop.fs.Path(out_dir).toUri(), conf)
     for status in fs.listStatus(staging_path):
         folder = status.getPath()
         if not status.isDirectory() or not folder.getName().startswith("file_name="):
@@ -80,7 +81,6 @@ def write_documents(docs: DataFrame, out_dir: str) -> list[str]:
         if len(parts) != 1:
             raise RuntimeError(f"document {name} was written as {len(parts)} parts")
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
         context.rename(parts[0], target, rename_options)
         written.append(target.toString())
     fs.delete(staging_path, True)

@@ -47,14 +47,15 @@ TOTALS = T.StructType(
 INITIAL_EPOCH = -1
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed folder as a stream of arriving Parquet files, under the declared schema."""
-    return (
-        spark.readStream.schema(schemas.FEED)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-        .select(*schemas.FEED_COLUMNS)
-    )
+def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed folder as a stream of arriving Parquet files, under the declared schema.
+
+    Files are taken oldest first; ``files_per_trigger`` bounds how many one micro-batch takes.
+    """
+    reader = spark.readStream.schema(schemas.FEED)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir).select(*schemas.FEED_COLUMNS)
 
 
 class CommittedOutputs:
@@ -164,17 +165,21 @@ class FeedIngest:
         return query
 
 
-def stream_ingest(spark: SparkSession, source_dir: str, base_ledger: DataFrame, root: str) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, source_dir: str, base_ledger: DataFrame, root: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Ingest every feed file in ``source_dir`` continuously; returns all rows appended so far."""
     ingest = FeedIngest(spark, base_ledger, f"{root}/store")
-    ingest.run(read_feed_stream(spark, source_dir), f"{root}/checkpoint")
+    ingest.run(read_feed_stream(spark, source_dir, files_per_trigger), f"{root}/checkpoint")
     return ingest.ingested()
 
 
-def stream_balance_breaks(spark: SparkSession, source_dir: str, base_ledger: DataFrame, root: str) -> DataFrame:
+def stream_balance_breaks(
+    spark: SparkSession, source_dir: str, base_ledger: DataFrame, root: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Balance breaks over the base ledger plus every streamed row, kept current per batch."""
     ingest = FeedIngest(spark, base_ledger, f"{root}/store", track_breaks=True)
-    ingest.run(read_feed_stream(spark, source_dir), f"{root}/checkpoint")
+    ingest.run(read_feed_stream(spark, source_dir, files_per_trigger), f"{root}/checkpoint")
     return ingest.breaks()
 
 
@@ -193,7 +198,13 @@ def merchant_totals_stream(feed_stream: DataFrame, base_ledger: DataFrame, termi
 
 
 def stream_merchant_totals(
-    spark: SparkSession, source_dir: str, base_ledger: DataFrame, terminals: DataFrame, merchants: DataFrame, root: str
+    spark: SparkSession,
+    source_dir: str,
+    base_ledger: DataFrame,
+    terminals: DataFrame,
+    merchants: DataFrame,
+    root: str,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run :func:`merchant_totals_stream` over ``source_dir``; returns the latest totals."""
     outputs = CommittedOutputs(spark, f"{root}/store")
@@ -205,7 +216,7 @@ def stream_merchant_totals(
         outputs.write("totals", attempt, snapshot.select(*TOTALS.fieldNames()))
         outputs.commit(epoch, attempt)
 
-    totals = merchant_totals_stream(read_feed_stream(spark, source_dir), base_ledger, terminals, merchants)
+    totals = merchant_totals_stream(read_feed_stream(spark, source_dir, files_per_trigger), base_ledger, terminals, merchants)
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(publish)
