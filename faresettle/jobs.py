@@ -163,6 +163,7 @@ class RunPlan:
         self.minimum = self.settings.minimum_for(self.day)
         # One row per due merchant; checkpointed so credits and the debit read one result.
         self.due = checkpointed(settle.merchant_totals(self.ledger, t.terminals, t.merchants, self.minimum))
+        settle.check_capacity(self.due)
         self.numbers = settle.lodgement_numbers(self.due, self.offset, self.day, int(self.settings.organisation.org_id))
         self.credits = settle.settlement_records(self.due, self.numbers, self.settings.variables, self.run_ts)
         self.debit = settle.organisation_debit(self.credits, self.settings.organisation, self.settings.variables, self.run_ts)

@@ -107,11 +107,24 @@ def highest_counter(*lodgement_columns: DataFrame) -> int:
     return int(value or 0)
 
 
+class BankFileCapacityError(RuntimeError):
+    """A run has more credits than one bank file can hold."""
+
+
+def check_capacity(due: DataFrame) -> int:
+    """Number of due merchants; fails before numbering when one file cannot hold them all."""
+    n = due.count()
+    if n + 1 > MAX_RECORDS:
+        raise BankFileCapacityError(f"{n} credits and a debit exceed the bank file's {MAX_RECORDS} records")
+    return n
+
+
 def lodgement_numbers(due: DataFrame, offset: int, run_date, org_merchant_id: int) -> DataFrame:
     """(merchant_id, counter, lodgement_nr): credits in merchant order, then the debit.
 
     Numbering is a window over due merchants only (one row each). A bank file holds at most
-    999,999 records, so a run with more credits fails before any number is issued.
+    999,999 records; runs call :func:`check_capacity` first, so the window never sees more
+    rows than one file can hold, and the counter check below fails anything beyond it.
     """
     prefix = yyyymmdd(as_date(run_date))
     ordered = due.select("merchant_id").withColumn(

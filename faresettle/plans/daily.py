@@ -33,6 +33,7 @@ from faresettle.operators.ingest import ingest_new, with_ingested
 from faresettle.operators.settle import (
     CREDIT_CODE,
     apply_stamp_links,
+    check_capacity,
     highest_counter,
     lodgement_numbers,
     merchant_totals,
@@ -194,6 +195,7 @@ def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: boo
         offset = highest_counter(history.select("lodgement_nr"), ledger_before.select("lodgement_nr"))
         # One row per due merchant; checkpointed so credits and the debit read one result.
         due = checkpointed(merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day)))
+        check_capacity(due)
         numbers = lodgement_numbers(due, offset, day, int(settings.organisation.org_id))
         credits = settlement_records(due, numbers, settings.variables, run_ts)
         debit = organisation_debit(credits, settings.organisation, settings.variables, run_ts)
