@@ -355,8 +355,8 @@ def card_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.card_balances(Tables(spark, tables_dir).ledger)
 
 
-def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE) -> DataFrame:
-    return documents.fraud_report(spark, cards.fraud_trail(Tables(spark, tables_dir).ledger), report_date)
+def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, parts: int = 1) -> DataFrame:
+    return documents.fraud_report(spark, cards.fraud_trail(Tables(spark, tables_dir).ledger), report_date, parts=parts)
 
 
 # ---------------------------------------------------------------------------------------

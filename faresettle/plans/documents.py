@@ -199,35 +199,56 @@ def banking_summary(spark: SparkSession, settlements: DataFrame, report_date, su
     return banner.unionByName(body).unionByName(trailer)
 
 
-def ordered_offsets(keys: DataFrame, key: str, size: str) -> DataFrame:
-    """``(key, offset)``: the sum of ``size`` over all smaller keys, computed without one task.
+def ordered_offsets(keys: DataFrame, key: str, size: str, group: str | None = None) -> DataFrame:
+    """``([group,] key, offset)``: the sum of ``size`` over all smaller keys (of the same group),
+    computed without sending the keys through one task.
 
     Keys are range-partitioned and pinned with a checkpoint; each partition numbers its own
-    keys, and the per-partition totals (one row per partition, so a proven small broadcast)
-    give each partition its starting offset.
+    keys, and the per-partition totals (at most one row per partition and group, a proven
+    small broadcast) give each partition its starting offset.
     """
-    ranged = checkpointed(keys.select(key, size).repartitionByRange(key).withColumn("_pid", F.spark_partition_id()))
-    before = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(key, "_pid", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("_local"))
-    parts = ranged.groupBy("_pid").agg(F.sum(size).alias("_total"))
-    part_before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("_pid", F.coalesce(F.sum("_total").over(part_before), F.lit(0)).alias("_base"))
-    return local.join(F.broadcast(bases), "_pid").select(key, (F.col("_base") + F.col("_local")).cast("long").alias("offset"))
-
-
-def fraud_report(spark: SparkSession, trail: DataFrame, report_date, suffix: str = FILE_SUFFIX) -> DataFrame:
+    groups = [group] if group else []
+    cols = groups + [key]
+    ranged = checkpointed(keys.select(*cols, size).repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id()))
+    part_by = ["_pid"] + groups
+    before = Window.partitionBy(*part_by).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(*cols, "_pid", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("_local"))
+    parts = ranged.groupBy(*part_by).agg(F.sum(size).alias("_total"))
+    part_before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select(*part_by, F.coalesce(F.sum("_total").over(part_before), F.lit(0)).alias("_base"))
+    return local.join(F.broadcast(bases), part_by).select(*cols, (F.col("_base") + F.col("_local")).cast("long").alias("offset"))
+
+
+def fraud_part_names(report_date, parts: int, suffix: str = FILE_SUFFIX) -> list[str]:
+    """File names of a fraud report split into ``parts`` files (one name when not split)."""
+    name = fraud_file_name(report_date, suffix)
+    if parts == 1:
+        return [name]
+    stem, dot, ext = name.rpartition(".")
+    return [f"{stem}_{k + 1:04d}of{parts:04d}{dot}{ext}" for k in range(parts)]
+
+
+def fraud_report(spark: SparkSession, trail: DataFrame, report_date, suffix: str = FILE_SUFFIX, parts: int = 1) -> DataFrame:
     """The fraud report: banner, every row of each flagged card in card order, trailer.
 
     Cards are listed by card id. Fields use the headings' widths (129 characters in all);
-    a value wider than its column widens the line instead of being cut.
+    a value wider than its column widens the line instead of being cut. The report grows
+    with the ledger, so ``parts`` > 1 splits it by a hash of the card id into that many
+    complete reports, each written by its own task.
     """
     day = as_date(report_date)
-    name = fraud_file_name(day, suffix)
-    banner = _literal_lines(
-        spark, name, [(1, ""), (2, SYSTEM_TITLE), (3, FRAUD_TITLE), (4, "Date " + dd_mon_yyyy_upper(day)), (5, FRAUD_HEADINGS), (6, FRAUD_RULE)]
+    names = fraud_part_names(day, parts, suffix)
+    header = [(1, ""), (2, SYSTEM_TITLE), (3, FRAUD_TITLE), (4, "Date " + dd_mon_yyyy_upper(day)), (5, FRAUD_HEADINGS), (6, FRAUD_RULE)]
+    banner = spark.createDataFrame(
+        [(name, n, text) for name in names for n, text in header], "file_name string, line_no bigint, line string"
     )
-    sizes = trail.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = ordered_offsets(sizes, "card_id", "_n")
+    if parts == 1:
+        part_name = F.lit(names[0])
+    else:
+        part_name = F.element_at(F.array(*[F.lit(n) for n in names]), (F.pmod(F.xxhash64("card_id"), F.lit(parts)) + 1).cast("int"))
+    tagged = trail.withColumn("file_name", part_name)
+    sizes = tagged.groupBy("file_name", "card_id").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = ordered_offsets(sizes, "card_id", "_n", group="file_name")
     marker = (
         F.when(F.col("label") == "break", F.lit(FRAUD_MARK))
         .when(F.col("label") == "after", F.lit(AFTER_MARK))
@@ -253,10 +274,15 @@ def fraud_report(spark: SparkSession, trail: DataFrame, report_date, suffix: str
         sep,
         pad_left_wide(F.col("lodgement_nr"), 15),
     )
-    body = trail.join(offsets, "card_id").select(*_doc(F.lit(name), F.col("offset") + F.col("position") + 6, line))
-    total = trail.agg(F.count(F.lit(1)).alias("n"))
+    body = tagged.join(offsets, ["file_name", "card_id"]).select(
+        *_doc(F.col("file_name"), F.col("offset") + F.col("position") + 6, line)
+    )
+    counts = tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("_c"))
+    totals = spark.createDataFrame([(n,) for n in names], "file_name string").join(counts, "file_name", "left").select(
+        "file_name", F.coalesce(F.col("_c"), F.lit(0)).alias("n")
+    )
     trailer_lines = [F.lit("-" * 129), F.lit(" "), F.lit(" "), F.lit("Dispatch Date      : " + dd_mon_yyyy(day)), F.lit(END_OF_REPORT)]
-    trailer = total.select(F.posexplode(F.array(*trailer_lines)).alias("_i", "line"), "n").select(
-        *_doc(F.lit(name), F.col("n") + 7 + F.col("_i"), F.col("line"))
+    trailer = totals.select("file_name", "n", F.posexplode(F.array(*trailer_lines)).alias("_i", "line")).select(
+        *_doc(F.col("file_name"), F.col("n") + 7 + F.col("_i"), F.col("line"))
     )
     return banner.unionByName(body).unionByName(trailer)

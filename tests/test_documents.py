@@ -68,3 +68,22 @@ def test_fraud_report_lines_are_numbered_densely(spark, small_dir):
     assert numbers == list(range(1, len(lines) + 1))
     body = [r for r in lines if 6 < r.line_no <= len(lines) - 5]
     assert body and all(len(r.line) == 129 for r in body)
+
+
+def test_fraud_report_split_by_card_hash(spark, small_dir):
+    whole = jobs.fraud_report(spark, small_dir).collect()
+    split = jobs.fraud_report(spark, small_dir, parts=3).collect()
+    names = sorted({r.file_name for r in split})
+    assert names == ["FR_02122025_AWP_0001of0003.dat", "FR_02122025_AWP_0002of0003.dat", "FR_02122025_AWP_0003of0003.dat"]
+    for name in names:
+        lines = sorted((r for r in split if r.file_name == name), key=lambda r: r.line_no)
+        assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
+        assert lines[-1].line.endswith("***** End of Report *****")
+    def body(rows, n):
+        return sorted(r.line for r in rows if 6 < r.line_no <= n - 5)
+
+    split_body = []
+    for name in names:
+        part = [r for r in split if r.file_name == name]
+        split_body += body(part, len(part))
+    assert sorted(split_body) == body(whole, len(whole))
