@@ -40,37 +40,45 @@ ADMISSION_END = dt.date(2025, 12, 31)
 # Sources, settings and scalar expressions
 # ---------------------------------------------------------------------------------------
 def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed, every row and copy, under its declared ten-column schema."""
     return scan_feed_table(spark, tables_dir)
 
 
 def active_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (kind, code) with active settings rows: how many, and the value when exactly one."""
     return config.active_parameters(Tables(spark, tables_dir).settings)
 
 
 def reference_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reference id with its value when exactly one row carries it."""
     return config.reference_lookup(Tables(spark, tables_dir).references)
 
 
 def paying_organisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank details of the organisation named by the active ORGID setting."""
     t = Tables(spark, tables_dir)
     return config.paying_organisation(t.organisations, t.settings)
 
 
 def minimum_settlement(spark: SparkSession, tables_dir: str, start=MINIMUM_START, end=MINIMUM_END) -> DataFrame:
+    """The settlement threshold in cents for every run date in a range."""
     return config.minimum_settlement(spark, Tables(spark, tables_dir).references, start, end)
 
 
 def format_bsb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's bank-branch code printed as 999-999."""
     m = Tables(spark, tables_dir).merchants
     return m.select("merchant_id", "bsb", format_bsb_expr(F.col("bsb")).alias("bsb_formatted"))
 
 
 def cents_to_dollars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every settlement amount as two-decimal dollar text."""
     s = Tables(spark, tables_dir).settlements
     return s.select("lodgement_nr", "settle_cents", cents_to_dollars_expr(F.col("settle_cents")).alias("dollars"))
 
 
 def cents_to_dollars_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every settlement amount in the older report money format."""
     s = Tables(spark, tables_dir).settlements
     from faresettle.functions.money import cents_to_dollars_legacy as legacy
 
@@ -78,16 +86,19 @@ def cents_to_dollars_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dollars_to_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reference value read as dollars and converted to cents exactly."""
     r = Tables(spark, tables_dir).references
     return r.select("reference_id", "value", dollars_to_cents_expr(F.col("value")).alias("cents"))
 
 
 def epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger transaction time as whole seconds since 1970-01-01 UTC."""
     led = Tables(spark, tables_dir).ledger
     return led.select("txn_nr", "txn_ts", epoch_seconds_expr(F.col("txn_ts")).alias("epoch_seconds"))
 
 
 def fixed_width_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's BSB, account and title as bank-file detail fields."""
     m = Tables(spark, tables_dir).merchants
     return m.select(
         "merchant_id",
@@ -101,48 +112,58 @@ def fixed_width_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Attribution, ingest and feed quality
 # ---------------------------------------------------------------------------------------
 def pending_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows not yet settled."""
     return attribution.pending_transactions(Tables(spark, tables_dir).ledger)
 
 
 def attribute_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with the merchant owning their terminal; unattributable rows left out."""
     t = Tables(spark, tables_dir)
     return attribution.attribute_transactions(t.ledger, t.terminals, t.merchants)
 
 
 def unattributed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows that can never be settled, with the reason."""
     t = Tables(spark, tables_dir)
     return attribution.unattributed_transactions(t.ledger, t.terminals, t.merchants)
 
 
 def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Feed rows downloaded by ``as_of`` that the ledger lacks, once each, as pending rows."""
     t = Tables(spark, tables_dir)
     return ingest.ingest_new(t.feed, t.ledger, as_of=as_of)
 
 
 def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction numbers the feed delivers more than once, and whether the copies agree."""
     return ingest.feed_duplicates(Tables(spark, tables_dir).feed)
 
 
 def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that change a transaction the ledger already holds (never applied)."""
     t = Tables(spark, tables_dir)
     return ingest.ignored_corrections(t.feed, t.ledger)
 
 
 def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per download day: volume, copies, known keys, unknown terminals, gaps, lateness, errors."""
     t = Tables(spark, tables_dir)
     return audit.feed_quality(t.feed, t.ledger, t.terminals)
 
 
 def late_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and cents by days between use and download."""
     return audit.late_downloads(Tables(spark, tables_dir).feed)
 
 
 def terminal_merchant_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan terminals, merchants without terminals and unknown terminals in use."""
     t = Tables(spark, tables_dir)
     return audit.terminal_merchant_integrity(t.terminals, t.merchants, t.ledger, t.feed)
 
 
 def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cards per download day, with exact row counts."""
     return cards.approx_distinct_cards(Tables(spark, tables_dir).feed)
 
 
@@ -174,52 +195,63 @@ class RunPlan:
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Merchants whose pending total in the current ledger is above the run date's minimum."""
     t = Tables(spark, tables_dir)
     minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
     return settle.merchant_totals(t.ledger, t.terminals, t.merchants, minimum)
 
 
 def due_merchant_count(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """How many merchants are due on the run date, and their cents."""
     return settle.due_merchant_count(merchant_totals(spark, tables_dir, run_date))
 
 
 def merchant_pending_balances(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Every merchant's pending balance and whether it is due on the run date."""
     t = Tables(spark, tables_dir)
     minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
     return audit.merchant_pending_balances(t.ledger, t.terminals, t.merchants, minimum)
 
 
 def lodgement_numbers(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The lodgement numbers a run issues: credits in merchant order, then the debit."""
     return RunPlan(spark, tables_dir, run_date).numbers
 
 
 def organisation_debit(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The balancing debit a run writes against the paying organisation."""
     return RunPlan(spark, tables_dir, run_date).debit
 
 
 def settlement_batch(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """A run's credits then its debit, as the daily run would publish them."""
     return RunPlan(spark, tables_dir, run_date).batch
 
 
 def control_totals(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The bank file's net, credit, debit and record-count totals for a run."""
     return settle.control_totals(RunPlan(spark, tables_dir, run_date).batch)
 
 
 def bank_header(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The bank file's header record for a run."""
     plan = RunPlan(spark, tables_dir, run_date)
     return documents.bank_header(plan.filed_batch(), plan.settings.variables, plan.settings.organisation)
 
 
 def bank_details(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The bank file's detail records for a run, one per credit and the debit."""
     return documents.bank_details(RunPlan(spark, tables_dir, run_date).filed_batch())
 
 
 def bank_footer(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The bank file's footer record for a run."""
     plan = RunPlan(spark, tables_dir, run_date)
     return documents.bank_footer(plan.filed_batch(), plan.settings.variables)
 
 
 def month_end_settlement(spark: SparkSession, tables_dir: str, run_date=MONTH_END_DATE) -> DataFrame:
+    """What a month-end run pays: every positive pending total."""
     t = Tables(spark, tables_dir)
     minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
     ledger = ingest.with_ingested(t.ledger, ingest.ingest_new(t.feed, t.ledger, as_of=run_date))
@@ -240,30 +272,36 @@ def run_published(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, retry
 
 
 def daily_settlement(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Run and publish the daily settlement for ``run_date``; returns the published batch."""
     return run_published(spark, tables_dir, run_date)[2]
 
 
 def settlement_records(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Run the daily settlement; returns the credits it appended to the settlement table."""
     store, _, batch = run_published(spark, tables_dir, run_date)
     return batch.filter(F.col("tran_code") == settle.CREDIT_CODE)
 
 
 def stamp_transactions(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Run the daily settlement; returns the ledger rows it stamped and their numbers."""
     store, _, _ = run_published(spark, tables_dir, run_date)
     return store.published("stamps")
 
 
 def current_ledger(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Run the daily settlement; returns the ledger as published after the run."""
     store, _, _ = run_published(spark, tables_dir, run_date)
     return store.ledger(Tables(spark, tables_dir).ledger)
 
 
 def bank_file(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Run the daily settlement; returns its bank file as written, line by line."""
     store, run_id, _ = run_published(spark, tables_dir, run_date)
     return store.documents(run_id).filter(F.col("file_name") == documents.bank_file_name(run_date))
 
 
 def write_documents(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Write a run's bank file to a fresh folder and read the written lines back."""
     plan = RunPlan(spark, tables_dir, run_date)
     docs = documents.bank_file(plan.filed_batch(), plan.settings.variables, plan.settings.organisation)
     written = docio.write_documents(docs, scratch_path(spark, "documents"))
@@ -274,53 +312,65 @@ def write_documents(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 # Reports and history
 # ---------------------------------------------------------------------------------------
 def settlements_on_date(spark: SparkSession, tables_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """Settlement records of one report day, in the order the summary lists them."""
     return audit.settlements_on_date(Tables(spark, tables_dir).settlements, report_date)
 
 
 def summary_totals(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
+    """Per day of a range: debit and credit totals as the banking summary prints them."""
     return audit.summary_totals(spark, Tables(spark, tables_dir).settlements, start, end)
 
 
 def banking_summary(spark: SparkSession, tables_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """The daily banking summary of ``report_date`` over the settlement history."""
     return documents.banking_summary(spark, Tables(spark, tables_dir).settlements, report_date)
 
 
 def settlement_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the settlement history: credits against the debits that fund them."""
     return audit.settlement_balance_check(Tables(spark, tables_dir).settlements)
 
 
 def merchant_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each merchant was credited per calendar month."""
     return audit.merchant_payment_history(Tables(spark, tables_dir).settlements)
 
 
 def cents_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger cents split into settled and pending, unattributable cents, cents credited."""
     t = Tables(spark, tables_dir)
     return audit.cents_conservation(t.ledger, t.terminals, t.merchants, t.settlements)
 
 
 def lodgement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lodgement number's stamped rows against its credit."""
     t = Tables(spark, tables_dir)
     return audit.lodgement_reconciliation(t.ledger, t.settlements)
 
 
 def lodgement_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stamped ledger row with the credit that paid it."""
     t = Tables(spark, tables_dir)
     return audit.lodgement_transactions(t.ledger, t.settlements)
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current status of every run from the run events, and whether it was its day's first."""
     return runs.run_history(Tables(spark, tables_dir).run_log)
 
 
 def date_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date texts and file names of every date a run started on."""
     return runs.date_labels(runs.run_history(Tables(spark, tables_dir).run_log))
 
 
 def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows whose new balance is not old balance minus amount."""
     return audit.amount_mismatches(Tables(spark, tables_dir).ledger)
 
 
 def run_admission(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=ADMISSION_END) -> DataFrame:
+    """For each date of a range, whether a run may start under both admission rules."""
     return runs.run_admission(spark, Tables(spark, tables_dir).run_log, start, end)
 
 
@@ -328,34 +378,42 @@ def run_admission(spark: SparkSession, tables_dir: str, start=HISTORY_START, end
 # Cards and fraud
 # ---------------------------------------------------------------------------------------
 def distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every card of the ledger with its number of rows."""
     return cards.distinct_cards(Tables(spark, tables_dir).ledger)
 
 
 def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's rows with their position in card order."""
     return cards.card_history(Tables(spark, tables_dir).ledger)
 
 
 def balance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose opening balance differs from the card's previous closing balance."""
     return cards.balance_breaks(Tables(spark, tables_dir).ledger)
 
 
 def first_break_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's earliest break and its number of breaks."""
     return cards.first_break_per_card(Tables(spark, tables_dir).ledger)
 
 
 def flagged_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole history of every card with a balance break."""
     return cards.flagged_card_history(Tables(spark, tables_dir).ledger)
 
 
 def fraud_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of each flagged card labelled before, break or after its first break."""
     return cards.fraud_trail(Tables(spark, tables_dir).ledger)
 
 
 def card_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's latest known balance."""
     return cards.card_balances(Tables(spark, tables_dir).ledger)
 
 
 def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, parts: int = 1) -> DataFrame:
+    """The fraud report over the whole ledger, optionally split into ``parts`` files."""
     return documents.fraud_report(spark, cards.fraud_trail(Tables(spark, tables_dir).ledger), report_date, parts=parts)
 
 
@@ -363,6 +421,7 @@ def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, par
 # Date-range replay
 # ---------------------------------------------------------------------------------------
 def settlement_replay(spark: SparkSession, tables_dir: str, start=REPLAY_START, end=REPLAY_END) -> DataFrame:
+    """Every payment daily runs from ``start`` to ``end`` would make, computed in one job."""
     t = Tables(spark, tables_dir)
     dmin = config.resolve_run_settings(t, need_organisation=False).dmin_cents
     return replay.settlement_replay(t.feed, t.ledger, t.terminals, t.merchants, dmin, start, end)
