@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresettle import schemas
 from faresettle.functions.dates import as_date, epoch_seconds as epoch_seconds_expr
 from faresettle.functions.money import cents_to_dollars as cents_to_dollars_expr
 from faresettle.functions.money import dollars_to_cents as dollars_to_cents_expr

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faresettle.functions.dates import as_date, utc_instant, yyyymmdd
+from faresettle.functions.dates import as_date, yyyymmdd
 from faresettle.operators.attribution import pending_transactions, terminal_owners
 from faresettle.schemas import LEDGER_COLUMNS, SETTLEMENT_COLUMNS
 

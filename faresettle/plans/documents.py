@@ -7,7 +7,6 @@ file numbers that do not fit their fields fail the job instead of being cut.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

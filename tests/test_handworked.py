@@ -4,7 +4,6 @@ All names, accounts and amounts below are made up for the test.
 """
 
 import datetime as dt
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
