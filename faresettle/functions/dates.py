@@ -76,8 +76,3 @@ def dd_mon_yyyy(day: dt.date) -> str:
 def dd_mon_yy_upper(d: Column) -> Column:
     """``14-NOV-25`` from a date column, as the fraud report prints download dates."""
     return F.upper(F.date_format(d, "dd-MMM-yy"))
-
-
-def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
-    days = (end - start).days
-    return [start + dt.timedelta(days=i) for i in range(days + 1)]
