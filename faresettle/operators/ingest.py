@@ -55,8 +55,18 @@ def unknown_to(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     Written as an outer join and a NULL test rather than an anti join, so the optimizer keeps
     the copy-collapsing aggregate (and its map-side partial aggregation) below the join:
     many copies of one transaction are collapsed before they are shuffled by key.
+
+    The ledger side is first cut to the feed's range of transaction numbers (one small
+    aggregate over the feed's key column). The bounds are literals, so they reach the Parquet
+    scan, and row groups of old, unrelated transactions are skipped instead of shuffled.
     """
-    known = ledger.select("txn_nr", F.lit(True).alias("_known"))
+    low, high = versions.agg(F.min("txn_nr"), F.max("txn_nr")).first()
+    keys = ledger.select("txn_nr")
+    if low is None:
+        keys = keys.limit(0)
+    else:
+        keys = keys.filter(F.col("txn_nr").between(F.lit(low), F.lit(high)))
+    known = keys.select("txn_nr", F.lit(True).alias("_known"))
     return versions.join(known, "txn_nr", "left").filter(F.col("_known").isNull()).drop("_known")
 
 
