@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import urllib.parse
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,19 +71,23 @@ def write_documents(docs: DataFrame, out_dir: str) -> list[str]:
     jvm, conf, staging_path, fs = _hadoop(spark, staging)
     rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    written = []
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jvm.org.apache.hadoop.fs.Path(out_dir).toUri(), conf)
-    for status in fs.listStatus(staging_path):
+
+    def place(status) -> str | None:
         folder = status.getPath()
         if not status.isDirectory() or not folder.getName().startswith("file_name="):
-            continue
+            return None
         name = urllib.parse.unquote(folder.getName()[len("file_name="):])
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"document {name} was written as {len(parts)} parts")
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
         context.rename(parts[0], target, rename_options)
-        written.append(target.toString())
+        return target.toString()
+
+    # Renames are metadata calls on the driver; a few threads overlap their round trips.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        written = [p for p in pool.map(place, list(fs.listStatus(staging_path))) if p]
     fs.delete(staging_path, True)
     return sorted(written)
 
