@@ -228,5 +228,5 @@ def stream_merchant_totals(
     snapshots = outputs.read("totals", TOTALS)
     latest = snapshots.agg(F.max("epoch").alias("epoch"))
     return snapshots.join(latest, "epoch").select(
-        "merchant_id", F.coalesce(F.col("new_cents"), F.lit(0)).cast("long").alias("new_cents"), "new_rows"
+        "merchant_id", F.col("new_cents").cast("long").alias("new_cents"), "new_rows"
     )
