@@ -139,13 +139,43 @@ class FeedIngest:
         self.outputs.write("ingested", attempt, ingest_new(batch, known))
         if self.track_breaks:
             fresh = self.spark.read.schema(schemas.LEDGER).parquet(f"{self.outputs.root}/ingested/attempt={attempt}")
-            touched = fresh.filter(F.col("card_id").isNotNull()).select("card_id").distinct()
-            history = with_ingested(known, fresh).join(touched, "card_id", "left_semi")
-            breaks = card_order(history).filter("is_break").select(*BREAKS.fieldNames())
+            breaks, touched = self._recompute_breaks(known, fresh)
             self.outputs.write("breaks", attempt, breaks)
             self.outputs.write("touched", attempt, touched)
         self.outputs.commit(epoch, attempt)
 
+    def _recompute_breaks(self, known: DataFrame, fresh: DataFrame):
+        """Breaks of every card the new rows touch, recomputed only from where they land.
+
+        Rows ordered before a card's earliest new row keep their positions and breaks, which
+        are carried over. The rest is re-ordered together with one anchor row, the last row
+        before the new ones, which supplies the previous balance; positions are offset by
+        the number of rows before. Only the rows after the insertion point are shuffled.
+        """
+        key = F.struct(F.col("txn_ts").isNull().alias("n"), F.col("txn_ts").alias("t"), F.col("txn_nr").alias("k"))
+        starts = fresh.filter(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.min(key).alias("_start"))
+        history = with_ingested(known, fresh).filter(F.col("card_id").isNotNull()).join(starts, "card_id")
+        earlier = history.filter(key < F.col("_start"))
+        anchors = earlier.groupBy("card_id").agg(
+            F.count(F.lit(1)).alias("_before"),
+            F.max_by(F.struct(*[F.col(c) for c in schemas.LEDGER_COLUMNS]), key).alias("_anchor"),
+        )
+        later = history.filter(key >= F.col("_start")).select(*schemas.LEDGER_COLUMNS)
+        recompute = later.unionByName(anchors.select("_anchor.*"))
+        ordered = card_order(recompute).join(anchors.select("card_id", "_before"), "card_id", "left")
+        before = F.coalesce(F.col("_before"), F.lit(0))
+        position = F.col("position") + F.greatest(before - 1, F.lit(0))
+        fresh_breaks = ordered.filter(F.col("is_break") & ~((before > 0) & (F.col("position") == 1))).select(
+            "card_id", "txn_nr", position.alias("position"), "old_cents", "prev_new_cents"
+        )
+        carried = (
+            self.breaks()
+            .join(anchors.select("card_id", "_before"), "card_id")
+            .filter(F.col("position") <= F.col("_before"))
+            .select(*BREAKS.fieldNames())
+        )
+        return fresh_breaks.unionByName(carried), starts.select("card_id")
+
     def breaks(self) -> DataFrame:
         """Current balance breaks: per card, those of the latest committed batch touching it."""
         touched = self.outputs.read("touched", TOUCHED)

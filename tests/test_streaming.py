@@ -65,3 +65,29 @@ def test_breaks_follow_late_rows(spark, tmp_path):
     )
     sink.process_batch(late, 0)
     assert sink.breaks().collect() == []
+
+
+def test_breaks_recomputed_from_the_insertion_point(spark, tmp_path):
+    from faresettle.operators import cards
+
+    # Made-up history of one card: a break early on, a NULL time at the end, then a late row
+    # that lands in the middle and a new row that lands after the NULL-time row.
+    def at(h):
+        return None if h is None else dt.datetime(2025, 12, 1, h, tzinfo=UTC)
+
+    base = [(1, 1, 1000, 900), (2, 2, 800, 700), (3, 4, 650, 600), (4, 5, 600, 500), (5, None, 500, 400)]
+    ledger = spark.createDataFrame(
+        [(n, at(6), "T1", "C1", at(h), o, o - nw, nw, "A", None, None) for n, h, o, nw in base], schemas.LEDGER
+    )
+    sink = streams.FeedIngest(spark, ledger, str(tmp_path / "store"), track_breaks=True)
+    sink.initialise()
+    new = [(6, 3, 700, 650), (7, None, 999, 100)]
+    batch = spark.createDataFrame(
+        [(n, at(7), "T1", "C1", at(h), o, o - nw, nw, "A", None) for n, h, o, nw in new], schemas.FEED
+    )
+    sink.process_batch(batch, 0)
+    got = sorted(tuple(r) for r in sink.breaks().collect())
+    combined = ledger.unionByName(ingest.ingest_new(batch, ledger))
+    expected = sorted(tuple(r) for r in cards.balance_breaks(combined).collect())
+    assert got == expected
+    assert [r[1] for r in got] == [2, 7]
