@@ -92,8 +92,9 @@ def test_stopped_run_leaves_nothing_and_retry_pays_once(spark, small_dir, tmp_pa
     store.write("ingested", run_id, plan.ingested)
     store.write("settlements", run_id, plan.batch)
     assert store.published("settlements").count() == 0
-    with pytest.raises(AssertionError):
-        assert daily.admitted(store.run_events(t.run_log), run_id + 1, plan.day)
+    events = store.run_events(t.run_log)
+    assert not daily.admitted(events, run_id + 1, plan.day)
+    assert daily.admitted(events, run_id + 1, plan.day, retry_failed=True)
     retry = daily.daily_settlement(t, store, plan.day, retry_failed=True)
     expected = sorted(tuple(r) for r in plan.batch.drop("seq").collect())
     assert sorted(tuple(r) for r in retry.collect()) == expected
