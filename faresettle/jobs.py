@@ -176,10 +176,11 @@ class RunPlan:
         self.tables = t = Tables(spark, tables_dir)
         self.day = as_date(run_date)
         self.run_ts = settle.run_timestamp(self.day)
-        self.settings = config.resolve_run_settings(t)
+        sources = [t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr")]
+        self.settings = config.resolve_run_settings(t, counter_sources=sources)
         self.ingested = ingest.ingest_new(t.feed, t.ledger, as_of=self.day)
         self.ledger = ingest.with_ingested(t.ledger, self.ingested)
-        self.offset = settle.highest_counter(t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr"))
+        self.offset = self.settings.offset
         self.minimum = self.settings.minimum_for(self.day)
         # One row per due merchant; checkpointed so credits and the debit read one result.
         self.due = checkpointed(settle.merchant_totals(self.ledger, t.terminals, t.merchants, self.minimum))
@@ -428,10 +429,10 @@ def settlement_replay(spark: SparkSession, tables_dir: str, start=REPLAY_START,
 
 def _replay_files(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
     t = Tables(spark, tables_dir)
-    settings = config.resolve_run_settings(t)
+    sources = [t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr")]
+    settings = config.resolve_run_settings(t, counter_sources=sources)
     payments = replay.settlement_replay(t.feed, t.ledger, t.terminals, t.merchants, settings.dmin_cents, start, end)
-    offset = settle.highest_counter(t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr"))
-    return replay.replay_bank_files(payments, t.merchants, settings, offset)
+    return replay.replay_bank_files(payments, t.merchants, settings, settings.offset)
 
 
 def replay_bank_files(spark: SparkSession, tables_dir: str, start=REPLAY_START, end=REPLAY_END) -> DataFrame:

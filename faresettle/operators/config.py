@@ -165,16 +165,19 @@ class RunSettings:
     variables: Variables
     dmin_cents: int
     organisation: Organisation | None
+    offset: int | None = None
 
     def minimum_for(self, day) -> int:
         return minimum_cents_for(day, self.dmin_cents)
 
 
-def resolve_run_settings(tables, need_organisation: bool = True) -> RunSettings:
+def resolve_run_settings(tables, need_organisation: bool = True, counter_sources: list | None = None) -> RunSettings:
     """Variables, the DMIN minimum and the paying organisation, fetched in one Spark job.
 
     Only the rows the run can use reach the driver: active VARIABLE settings, DMIN
-    reference rows and organisations named by an active ORGID setting.
+    reference rows and organisations named by an active ORGID setting. With
+    ``counter_sources`` (DataFrames with a ``lodgement_nr`` column) the same job also
+    returns the highest lodgement counter issued, as ``offset``.
     """
     active = tables.settings.filter((F.col("active") == "Y") & (F.col("kind") == "VARIABLE"))
     settings_rows = active.select(F.lit("S").alias("src"), F.col("code").alias("k"), F.col("value").alias("a"), *[F.lit(None).cast("string").alias(c) for c in ("b", "c")])
@@ -188,7 +191,14 @@ def resolve_run_settings(tables, need_organisation: bool = True) -> RunSettings:
             F.lit("O").alias("src"), F.col("org_id").alias("k"), F.col("bsb").alias("a"), F.col("account_nr").alias("b"), F.col("account_title").alias("c")
         )
         parts = parts.unionByName(org_rows)
+    for source in counter_sources or []:
+        highest = source.agg(F.max(F.substring("lodgement_nr", 9, 7).try_cast("long")).cast("string").alias("a"))
+        parts = parts.unionByName(
+            highest.select(F.lit("C").alias("src"), F.lit(None).cast("string").alias("k"), "a", *[F.lit(None).cast("string").alias(c) for c in ("b", "c")])
+        )
     rows = parts.collect()
+    counters = [int(r["a"]) for r in rows if r["src"] == "C" and r["a"] is not None]
+    offset = max(counters, default=0) if counter_sources else None
 
     codes: dict = {}
     for r in rows:
@@ -210,4 +220,4 @@ def resolve_run_settings(tables, need_organisation: bool = True) -> RunSettings:
             raise ConfigurationError(f"{len(orgs)} organisations match the ORGID setting")
         o = orgs[0]
         organisation = Organisation(o["k"], o["a"], o["b"], o["c"][:32] if o["c"] is not None else None)
-    return RunSettings(variables, dmin, organisation)
+    return RunSettings(variables, dmin, organisation, offset)

@@ -34,7 +34,6 @@ from faresettle.operators.settle import (
     CREDIT_CODE,
     apply_stamp_links,
     check_capacity,
-    highest_counter,
     lodgement_numbers,
     merchant_totals,
     organisation_debit,
@@ -185,14 +184,15 @@ def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: boo
         if not _admits(same_day, run_id, retry_failed):
             store.append_event(run_id, run_ts, run_ts, "FAILURE", run_ops.REFUSED_REMARKS)
             return empty
-        settings = resolve_run_settings(tables)
         ledger_before = store.ledger(tables.ledger)
         history = store.settlements(tables.settlements)
+        sources = [history.select("lodgement_nr"), ledger_before.select("lodgement_nr")]
+        settings = resolve_run_settings(tables, counter_sources=sources)
 
         store.write("ingested", run_id, ingest_new(tables.feed, ledger_before, as_of=day))
         ledger = with_ingested(ledger_before, store.run_output("ingested", run_id))
 
-        offset = highest_counter(history.select("lodgement_nr"), ledger_before.select("lodgement_nr"))
+        offset = settings.offset
         # One row per due merchant; checkpointed so credits and the debit read one result.
         due = checkpointed(merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day)))
         check_capacity(due)
