@@ -97,16 +97,6 @@ def lodgement_counter(lodgement_nr):
     return F.substring(lodgement_nr, 9, 7).try_cast("long")
 
 
-def highest_counter(*lodgement_columns: DataFrame) -> int:
-    """Highest counter already issued among the given one-column DataFrames; 0 when none."""
-    union = None
-    for df in lodgement_columns:
-        part = df.select(lodgement_counter(F.col("lodgement_nr")).alias("c"))
-        union = part if union is None else union.unionByName(part)
-    value = union.agg(F.max("c")).first()[0]
-    return int(value or 0)
-
-
 class BankFileCapacityError(RuntimeError):
     """A run has more credits than one bank file can hold."""
 
