@@ -108,7 +108,15 @@ class FeedIngest:
     row takes its place in time and can withdraw a break flagged earlier.
     """
 
-    def __init__(self, spark: SparkSession, base_ledger: DataFrame, root: str, track_breaks: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_ledger: DataFrame,
+        root: str,
+        track_breaks: bool = False,
+        owners: DataFrame | None = None,
+    ):
+        self.owners = owners
         self.spark = spark
         self.base_ledger = base_ledger
         self.outputs = CommittedOutputs(spark, root)
@@ -137,11 +145,13 @@ class FeedIngest:
         attempt = self.outputs.new_attempt(epoch)
         known = self.ledger()
         self.outputs.write("ingested", attempt, ingest_new(batch, known))
+        fresh = self.spark.read.schema(schemas.LEDGER).parquet(f"{self.outputs.root}/ingested/attempt={attempt}")
         if self.track_breaks:
-            fresh = self.spark.read.schema(schemas.LEDGER).parquet(f"{self.outputs.root}/ingested/attempt={attempt}")
             breaks, touched = self._recompute_breaks(known, fresh)
             self.outputs.write("breaks", attempt, breaks)
             self.outputs.write("touched", attempt, touched)
+        if self.owners is not None:
+            self.outputs.write("totals", attempt, self._updated_totals(fresh))
         self.outputs.commit(epoch, attempt)
 
     def _recompute_breaks(self, known: DataFrame, fresh: DataFrame):
@@ -176,6 +186,25 @@ class FeedIngest:
         )
         return fresh_breaks.unionByName(carried), starts.select("card_id")
 
+    def _updated_totals(self, fresh: DataFrame) -> DataFrame:
+        """The previous per-merchant totals plus this batch's newly ingested, attributed rows."""
+        delta = (
+            fresh.groupBy("terminal_id")
+            .agg(F.sum("amount_cents").alias("new_cents"), F.count(F.lit(1)).alias("new_rows"))
+            .join(self.owners, "terminal_id")
+            .select("merchant_id", "new_cents", "new_rows")
+        )
+        both = self.totals().unionByName(delta)
+        return both.groupBy("merchant_id").agg(
+            F.sum("new_cents").cast("long").alias("new_cents"), F.sum("new_rows").cast("long").alias("new_rows")
+        )
+
+    def totals(self) -> DataFrame:
+        """Per-merchant totals of all rows ingested so far, from the latest committed batch."""
+        snapshots = self.outputs.read("totals", TOTALS)
+        latest = snapshots.agg(F.max("epoch").alias("epoch"))
+        return snapshots.join(latest, "epoch").select(*TOTALS.fieldNames())
+
     def breaks(self) -> DataFrame:
         """Current balance breaks: per card, those of the latest committed batch touching it."""
         touched = self.outputs.read("touched", TOUCHED)
@@ -213,20 +242,6 @@ def stream_balance_breaks(
     return ingest.breaks()
 
 
-def merchant_totals_stream(feed_stream: DataFrame, base_ledger: DataFrame, terminals: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Streaming per-merchant totals of feed rows the base ledger lacks, copies collapsed.
-
-    Transaction numbers seen so far are kept in the deduplication state (no watermark, so
-    copies collapse across batches however late they come); the aggregate state is one row
-    per merchant and is partially aggregated before every shuffle.
-    """
-    new = feed_stream.join(base_ledger.select("txn_nr"), "txn_nr", "left_anti").dropDuplicates(["txn_nr"])
-    counted = new.join(terminal_owners(terminals, merchants), "terminal_id")
-    return counted.groupBy("merchant_id").agg(
-        F.sum("amount_cents").alias("new_cents"), F.count(F.lit(1)).alias("new_rows")
-    )
-
-
 def stream_merchant_totals(
     spark: SparkSession,
     source_dir: str,
@@ -236,27 +251,13 @@ def stream_merchant_totals(
     root: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run :func:`merchant_totals_stream` over ``source_dir``; returns the latest totals."""
-    outputs = CommittedOutputs(spark, f"{root}/store")
+    """Per-merchant totals of feed rows the base ledger lacks, kept current batch by batch.
 
-    def publish(snapshot: DataFrame, epoch: int) -> None:
-        if outputs.is_committed(epoch):
-            return
-        attempt = outputs.new_attempt(epoch)
-        outputs.write("totals", attempt, snapshot.select(*TOTALS.fieldNames()))
-        outputs.commit(epoch, attempt)
-
-    totals = merchant_totals_stream(read_feed_stream(spark, source_dir, files_per_trigger), base_ledger, terminals, merchants)
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    snapshots = outputs.read("totals", TOTALS)
-    latest = snapshots.agg(F.max("epoch").alias("epoch"))
-    return snapshots.join(latest, "epoch").select(
-        "merchant_id", F.col("new_cents").cast("long").alias("new_cents"), "new_rows"
-    )
+    Each batch ingests its new transaction numbers (copies collapse against everything
+    ingested before, so no deduplication state grows in the stream) and adds their cents,
+    pre-aggregated per terminal, to the previous totals, one row per merchant.
+    """
+    owners = terminal_owners(terminals, merchants)
+    ingest = FeedIngest(spark, base_ledger, f"{root}/store", owners=owners)
+    ingest.run(read_feed_stream(spark, source_dir, files_per_trigger), f"{root}/checkpoint")
+    return ingest.totals()

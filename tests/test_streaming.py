@@ -91,3 +91,18 @@ def test_breaks_recomputed_from_the_insertion_point(spark, tmp_path):
     expected = sorted(tuple(r) for r in cards.balance_breaks(combined).collect())
     assert got == expected
     assert [r[1] for r in got] == [2, 7]
+
+
+def test_merchant_totals_add_up_across_batches(spark, tmp_path):
+    ledger = spark.createDataFrame([row(1, 1) + (None,)], schemas.LEDGER)
+    owners = spark.createDataFrame([("T1", 10), ("T2", 20)], "terminal_id string, merchant_id bigint")
+    sink = streams.FeedIngest(spark, ledger, str(tmp_path / "store"), owners=owners)
+    # Made-up batches: a known row, a copy that arrives again in the second batch, an
+    # unknown terminal and a NULL amount.
+    no_amount = row(3, 1)[:6] + (None, None) + row(3, 1)[8:]
+    first = spark.createDataFrame([row(1, 1), row(2, 1, amount=100), no_amount], schemas.FEED)
+    second = spark.createDataFrame([row(2, 1, amount=100), row(4, 2, amount=50, terminal="T2"), row(5, 2, terminal="TX")], schemas.FEED)
+    sink.process_batch(first, 0)
+    assert sorted(tuple(r) for r in sink.totals().collect()) == [(10, 100, 2)]
+    sink.process_batch(second, 1)
+    assert sorted(tuple(r) for r in sink.totals().collect()) == [(10, 100, 2), (20, 50, 1)]
