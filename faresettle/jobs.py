@@ -261,6 +261,26 @@ def month_end_settlement(spark: SparkSession, tables_dir: str, run_date=MONTH_EN
     )
 
 
+MONTH_END_SETTLEMENT_SQL = """
+WITH new_rows AS (
+  SELECT DISTINCT f.txn_nr, f.terminal_id, f.amount_cents
+  FROM card_feed f
+  WHERE f.download_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+    AND NOT EXISTS (SELECT 1 FROM txn_ledger l WHERE l.txn_nr = f.txn_nr)
+), pending AS (
+  SELECT terminal_id, amount_cents FROM txn_ledger WHERE lodgement_nr IS NULL
+  UNION ALL
+  SELECT terminal_id, amount_cents FROM new_rows
+)
+SELECT t.merchant_id, CAST(sum(p.amount_cents) AS BIGINT) AS settle_cents, count(*) AS txn_count
+FROM pending p
+JOIN terminal_map t ON p.terminal_id = t.terminal_id
+JOIN merchant_accounts m ON t.merchant_id = m.merchant_id
+GROUP BY t.merchant_id
+HAVING sum(p.amount_cents) > 0
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # The published daily run
 # ---------------------------------------------------------------------------------------

@@ -42,6 +42,7 @@ CASES = {
     "paying_organisation": config.PAYING_ORGANISATION_SQL,
     "minimum_settlement": config.MINIMUM_SETTLEMENT_SQL,
     "amount_mismatches": audit.AMOUNT_MISMATCHES_SQL,
+    "month_end_settlement": jobs.MONTH_END_SETTLEMENT_SQL,
 }
 
 
