@@ -129,3 +129,13 @@ def judge_quality(docs: DataFrame, version: int = 2) -> DataFrame:
     return ledger.select(
         "doc_id", *MEASURES, "failed_rules", (~passes(1)).alias("base_failed"), (passes(1) & passes(version)).alias("kept")
     )
+
+
+def keep_passing(docs: DataFrame, version: int = 2) -> DataFrame:
+    """The rows of ``docs`` that pass a policy, with all their columns; needs unique, non-null ``doc_id``.
+
+    Rejected ids are joined away, so texts are not carried through the rules. A row without an id has
+    no verdict and stays.
+    """
+    rejected = judge_quality(docs, version).where(~F.col("kept")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)

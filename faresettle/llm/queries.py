@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faresettle.llm import byte_bpe, packing, quality_rules, url_rules
+from faresettle.llm import byte_bpe, language_id, language_model, packing, quality_model, quality_rules, url_rules
+from faresettle.llm.sampling import fold
 
 #: Which sites and sections the corpus takes.
 SITE_RULES = """
@@ -49,6 +51,34 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def quality_weights(spark: SparkSession, tables_dir: str):
+    """The quality classifier, learned from two of three folds of the labelled documents."""
+    learn = fold("doc_id", 3) != 1
+    return quality_model.train(
+        table(spark, tables_dir, "documents").where(learn), table(spark, tables_dir, "labels").where(learn)
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by the quality classifier; one fold of labels is held out of training."""
+    scored = quality_model.score_texts(table(spark, tables_dir, "documents"), quality_weights(spark, tables_dir))
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document; one fold of four is held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    network = language_id.train(docs.where(fold("doc_id", 4) != 2))
+    return language_id.predict(docs, network).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by the language model; one fold of seven is held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    scored = language_model.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
     return quality_rules.keep_passing(docs)
