@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresettle.llm import byte_bpe, language_id, language_model, packing, quality_model, quality_rules, url_rules
+from faresettle.llm import (
+    byte_bpe,
+    html_text,
+    language_id,
+    language_model,
+    packing,
+    quality_model,
+    quality_rules,
+    top_products,
+    url_rules,
+)
 from faresettle.llm.sampling import fold
 
 #: Which sites and sections the corpus takes.
@@ -79,6 +89,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("held_out", fold("doc_id", 7) == 2)
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_products.top_products(table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
     return quality_rules.keep_passing(docs)
