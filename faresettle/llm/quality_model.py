@@ -120,14 +120,19 @@ def train(texts: DataFrame, labels: DataFrame, label_col: str = "quality", sampl
     return weights.astype(np.float32)
 
 
+def chunk_scores(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Probability of label 1 for each text of a chunk."""
+    numbers, first = features(data, bounds)
+    dots = sums_by_text(weights[numbers].astype(np.float64), first) * SCALE / np.maximum(np.diff(first), 1)
+    return logistic(dots + weights[-1])
+
+
 def _scored(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = model.value
         for batch in batches:
             for row, end, data, bounds in chunks(batch.column(1)):
-                numbers, first = features(data, bounds)
-                dots = sums_by_text(weights[numbers].astype(np.float64), first) * SCALE / np.maximum(np.diff(first), 1)
-                scores = pa.array(logistic(dots + weights[-1]))
+                scores = pa.array(chunk_scores(data, bounds, weights))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), scores], ["id", "score"])
 
     return run
@@ -143,3 +148,14 @@ def score_texts(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", te
     model = docs.sparkSession.sparkContext.broadcast(weights)
     scored = source.mapInArrow(_scored(model), f"id {source.schema['id'].dataType.simpleString()}, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score 0.5 or more, unchanged, whatever their other columns hold."""
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *[chunk_scores(data, bounds, model.value) for _, _, data, bounds in chunks(texts)]]))
+
+    return docs.where(score(F.col(text_col).cast("string")) >= 0.5)

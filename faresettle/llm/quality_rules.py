@@ -23,15 +23,15 @@ _SYMBOL[list(b"#*$%&|<>")] = 1
 _WORD_CHAR = np.array([int(b & 0xC0 != 0x80 and b not in b" \t\n\v\f\r") for b in range(256)])
 _CAPITAL = np.array([int(65 <= b <= 90) for b in range(256)])
 
-#: Rules in bit order; each names a failure and the SQL condition on the measurements.
+#: Rules in bit order; each names a failure and its condition on the measurements.
 RULES = {
-    "few_words": "n_words < 20",
-    "repeated_windows": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "20 * n_symbols > word_chars",
-    "repeated_lines": "n_lines >= 4 and 10 * n_dup_lines > 3 * n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
-    "capitals": "2 * n_capitals > word_chars",
-    "stutter": "10 * n_stutters > 3 * n_words",
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 20 * m["n_symbols"] > m["word_chars"],
+    "repeated_lines": lambda m: (m["n_lines"] >= 4) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
+    "capitals": lambda m: 2 * m["n_capitals"] > m["word_chars"],
+    "stutter": lambda m: 10 * m["n_stutters"] > 3 * m["n_words"],
 }
 #: Rules of each policy version. Version 1 holds the two rules that no policy may leave out.
 POLICIES = {
@@ -77,11 +77,21 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     ]
 
 
+def failure_bits(measures: dict[str, np.ndarray], n_texts: int) -> np.ndarray:
+    """A bit for each rule that a text fails."""
+    bits = np.zeros(n_texts, dtype=np.int64)
+    for i, rule in enumerate(RULES.values()):
+        if n_texts:
+            bits |= rule(measures).astype(np.int64) << i
+    return bits
+
+
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, bounds in chunks(batch.column(1)):
-            columns = [pa.array(x.astype(np.int64)) for x in measure(data, bounds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *columns], ["id", *MEASURES])
+            measures = dict(zip(MEASURES, measure(data, bounds)))
+            columns = [pa.array(x.astype(np.int64)) for x in (*measures.values(), failure_bits(measures, end - row))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *columns], ["id", *MEASURES, "failed_rules"])
 
 
 def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,9 +102,8 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, " + ", ".join(f"{m} long" for m in MEASURES)
-    bits = " + ".join(f"if({rule}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values()))
-    return source.mapInArrow(_measured, schema).withColumn("failed_rules", F.expr(bits)).withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, " + ", ".join(f"{m} long" for m in (*MEASURES, "failed_rules"))
+    return source.mapInArrow(_measured, schema).withColumnRenamed("id", id_col)
 
 
 def policy_mask(version: int) -> int:
@@ -131,11 +140,13 @@ def judge_quality(docs: DataFrame, version: int = 2) -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, version: int = 2) -> DataFrame:
-    """The rows of ``docs`` that pass a policy, with all their columns; needs unique, non-null ``doc_id``.
+def keep_passing(docs: DataFrame, version: int = 2, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass a policy, unchanged, whatever their other columns hold."""
 
-    Rejected ids are joined away, so texts are not carried through the rules. A row without an id has
-    no verdict and stays.
-    """
-    rejected = judge_quality(docs, version).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    @F.arrow_udf("long")
+    def failed(texts: pa.Array) -> pa.Array:
+        parts = [measure(data, bounds) for _, _, data, bounds in chunks(texts)]
+        measures = {name: np.concatenate(x) for name, x in zip(MEASURES, zip(*parts))} if parts else {}
+        return pa.array(failure_bits(measures, len(texts)))
+
+    return docs.where(failed(F.col(text_col).cast("string")).bitwiseAND(F.lit(policy_mask(version))) == 0)

@@ -12,6 +12,7 @@ from faresettle.llm import (
     html_text,
     language_id,
     language_model,
+    near_duplicates,
     packing,
     quality_model,
     quality_rules,
@@ -99,11 +100,29 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_products.top_products(table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
 
 
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents with their near-duplicates."""
+    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
     return quality_rules.keep_passing(docs)
 
 
+def keep_by_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that the quality classifier takes for good ones, unchanged.
+
+    It learns from the raw documents, as the rules before it have removed most examples of bad ones.
+    """
+    return quality_model.keep_good(docs, quality_weights(spark, tables_dir))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates, unchanged."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
