@@ -13,6 +13,8 @@ from faresettle.session import scratch_path
 
 STAGES = [
     ("quality_rules", queries.keep_by_rules),
+    ("quality_classifier", queries.keep_by_classifier),
+    ("near_duplicates", queries.keep_one_of_each_group),
     ("packing", queries.pack_kept),
 ]
 
