@@ -26,7 +26,7 @@ LENGTH = 2048
 #: Costs in tokens of padding: starting a sequence, and cutting at a sentence's end or inside a sentence.
 SEQUENCE_COST, SENTENCE_CUT, HARD_CUT = 32.0, 8.0, 48.0
 #: Longest stretch without a place to cut.
-STRIDE = 256
+STRIDE = 64
 #: Tokens that are packed at once; the last, unfinished sequence moves on to the next ones.
 WINDOW_TOKENS = 1 << 17
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
