@@ -27,10 +27,13 @@ def cents_to_dollars_legacy(cents: Column) -> Column:
 
 
 def dollars_to_cents(text: Column) -> Column:
-    """Dollar text times 100 as ``decimal(22,4)`` without rounding; non-numeric text gives NULL."""
-    amount = F.expr("try_cast(NULL AS decimal(18,4))")
-    parsed = F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast("decimal(18,4)")).otherwise(amount)
-    return (parsed * F.lit(100)).cast("decimal(22,4)")
+    """Dollar text times 100 as ``decimal(22,4)``, exactly; non-numeric text gives NULL.
+
+    The result holds amounts of up to six decimals; one with more fails the job instead of being rounded.
+    """
+    finer = F.raise_error(F.concat(F.lit("dollar amount has more than six decimals: "), text)).cast("decimal(24,6)")
+    parsed = F.when(text.rlike(r"\.[0-9]{6}[0-9]*[1-9]"), finer).otherwise(F.trim(text).try_cast("decimal(24,6)"))
+    return F.when(text.rlike(PLAIN_DECIMAL), (parsed * F.lit(100)).cast("decimal(22,4)"))
 
 
 def dollars_text_to_cents(value: str) -> int:

@@ -65,6 +65,20 @@ def zero_pad_text_strict(text: Column, width: int, field: str) -> Column:
     )
 
 
+def fit_text_strict(text: Column, width: int, field: str) -> Column:
+    """Left-aligned text blank-padded to ``width``; a longer value fails the job, NULL becomes blanks."""
+    return F.when(
+        F.length(text) > width, F.raise_error(F.concat(F.lit(f"bank file field {field} exceeds {width} characters: "), text))
+    ).otherwise(fit_left(text, width))
+
+
+def six_digit_bsb(bsb: Column) -> Column:
+    """The value itself; a missing one or any length but six fails the job."""
+    return F.when(
+        F.length(bsb) != 6, F.raise_error(F.concat(F.lit("bank file field bsb is not six characters: "), bsb))
+    ).otherwise(required(bsb, "bsb"))
+
+
 def required(text: Column, field: str) -> Column:
     """The value itself; a NULL fails the job."""
     return F.when(text.isNull(), F.raise_error(F.lit(f"bank file field {field} is missing"))).otherwise(text)

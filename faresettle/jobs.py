@@ -127,10 +127,21 @@ def unattributed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
     return attribution.unattributed_transactions(t.ledger, t.terminals, t.merchants)
 
 
-def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
-    """Feed rows downloaded by ``as_of`` that the ledger lacks, once each, as pending rows."""
+def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, additions: str | None = None) -> DataFrame:
+    """Append the feed rows downloaded by ``as_of`` that the ledger lacks, once each, as pending rows.
+
+    They go to the folder ``additions``, which holds what earlier calls appended and counts as part of the
+    ledger; without one, to a fresh folder. Returns the rows that this call appended.
+    """
     t = Tables(spark, tables_dir)
-    return ingest.ingest_new(t.feed, t.ledger, as_of=as_of)
+    folder = additions or scratch_path(spark, "ledger-additions")
+    runs = docio.list_folders(spark, folder)
+    ledger = t.ledger
+    for path in runs:
+        ledger = ledger.unionByName(spark.read.schema(ledger.schema).parquet(path))
+    path = f"{folder}/{len(runs):06d}"
+    ingest.ingest_new(t.feed, ledger, as_of=as_of).write.parquet(path)
+    return spark.read.schema(t.ledger.schema).parquet(path)
 
 
 def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,10 +295,16 @@ HAVING sum(p.amount_cents) > 0
 # ---------------------------------------------------------------------------------------
 # The published daily run
 # ---------------------------------------------------------------------------------------
-def run_published(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, retry_failed: bool = False):
-    """Run the daily settlement into a fresh store; returns (store, run_id, batch)."""
+def run_published(
+    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, retry_failed: bool = False, check_admission: bool = True
+):
+    """Run the daily settlement into a fresh store; returns (store, run_id, batch).
+
+    Jobs that return a run's documents or whole batch obey the run log. Those that return one of its
+    parts answer what the run would pay, stamp or leave, and pass ``check_admission=False``.
+    """
     store = daily.SettlementStore(spark, scratch_path(spark, "daily"))
-    batch = daily.daily_settlement(Tables(spark, tables_dir), store, run_date, retry_failed=retry_failed)
+    batch = daily.daily_settlement(Tables(spark, tables_dir), store, run_date, retry_failed=retry_failed, check_admission=check_admission)
     return store, daily.last_run_id(store), batch
 
 
@@ -298,19 +315,19 @@ def daily_settlement(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 
 def settlement_records(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run the daily settlement; returns the credits it appended to the settlement table."""
-    store, _, batch = run_published(spark, tables_dir, run_date)
+    _, _, batch = run_published(spark, tables_dir, run_date, check_admission=False)
     return batch.filter(F.col("tran_code") == settle.CREDIT_CODE)
 
 
 def stamp_transactions(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run the daily settlement; returns the ledger rows it stamped and their numbers."""
-    store, _, _ = run_published(spark, tables_dir, run_date)
+    store, _, _ = run_published(spark, tables_dir, run_date, check_admission=False)
     return store.published("stamps")
 
 
 def current_ledger(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run the daily settlement; returns the ledger as published after the run."""
-    store, _, _ = run_published(spark, tables_dir, run_date)
+    store, _, _ = run_published(spark, tables_dir, run_date, check_admission=False)
     return store.ledger(Tables(spark, tables_dir).ledger)
 
 
@@ -322,8 +339,7 @@ def bank_file(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFr
 
 def write_documents(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Write a run's bank file to a fresh folder and read the written lines back."""
-    plan = RunPlan(spark, tables_dir, run_date)
-    docs = documents.bank_file(plan.filed_batch(), plan.settings.variables, plan.settings.organisation)
+    docs = bank_file(spark, tables_dir, run_date)
     written = docio.write_documents(docs, scratch_path(spark, "documents"))
     return docio.read_documents(spark, written)
 

@@ -10,163 +10,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from faresettle.session import checkpointed
-
-KEY = ["card_id", "_ts_null", "txn_ts", "txn_nr"]
-
-
-def card_sort_order() -> list:
-    return [F.col("txn_ts").asc_nulls_last(), F.col("txn_nr").asc()]
-
-
-def card_window():
-    return Window.partitionBy("card_id").orderBy(*card_sort_order())
-
-
-def _sorted_scan(batches):
-    """Per range partition, in key order: position within the card so far and the previous
-    row's new balance, both local to the partition (fixed up across partitions later)."""
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
-    last_card, last_new, last_valid, run = None, 0, False, 0
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        cards = batch.column(batch.schema.get_field_index("card_id"))
-        new = batch.column(batch.schema.get_field_index("new_cents"))
-        starts = np.empty(n, dtype=bool)
-        starts[0] = last_card is None or cards[0].as_py() != last_card
-        if n > 1:
-            starts[1:] = pc.not_equal(cards.slice(1), cards.slice(0, n - 1)).to_numpy(zero_copy_only=False)
-        idx = np.arange(n, dtype=np.int64)
-        group_start = np.maximum.accumulate(np.where(starts, idx, 0))
-        pos = idx - group_start + 1
-        if not starts[0]:
-            pos[group_start == 0] += run
-        new_vals = pc.fill_null(new, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        new_valid = new.is_valid().to_numpy(zero_copy_only=False)
-        prev = np.empty(n, dtype=np.int64)
-        prev_valid = np.empty(n, dtype=bool)
-        prev[0], prev_valid[0] = last_new, last_valid
-        prev[1:], prev_valid[1:] = new_vals[:-1], new_valid[:-1]
-        prev_valid &= ~starts
-        last_card, last_new, last_valid, run = cards[n - 1].as_py(), int(new_vals[-1]), bool(new_valid[-1]), int(pos[-1])
-        yield batch.append_column("_pid", pa.array(np.full(n, pid, dtype=np.int32))).append_column(
-            "_lpos", pa.array(pos)
-        ).append_column("_lprev", pa.array(prev, mask=~prev_valid)).append_column("_lstart", pa.array(starts))
-
-
-def _boundary_fixups(spark, parts) -> DataFrame:
-    """Position offsets and carried balances for cards that continue from earlier partitions.
-
-    ``parts`` holds one row per non-empty range partition, so the result has at most one row
-    per partition: a proven bound for the broadcast that applies it.
-    """
-    rows = []
-    prev_last, carry_count, carry_new, carry_valid = None, 0, None, False
-    for p in sorted(parts, key=lambda r: r["_pid"]):
-        first, last = p["first_card"], p["last"]
-        continues = first == prev_last
-        if continues:
-            rows.append((p["_pid"], first, carry_count, carry_new if carry_valid else None))
-        if continues and last["card_id"] == first:
-            carry_count += last["_lpos"]
-        else:
-            carry_count = last["_lpos"]
-        prev_last = last["card_id"]
-        carry_new, carry_valid = last["new_cents"], last["new_cents"] is not None
-    return spark.createDataFrame(rows, "_pid int, card_id string, _offset bigint, _carry bigint")
-
-
-# Largest card history ordered by a plain window in one task; bigger cards are split.
-MAX_WINDOW_ROWS = 2_000_000
-
-
-def card_order(ledger: DataFrame, max_window_rows: int | None = None) -> DataFrame:
-    """Ledger rows with a card id, plus ``position`` in card order, ``prev_new_cents`` and ``is_break``.
-
-    The size of the largest card is checked first (a partially aggregated count). When every
-    card fits ``max_window_rows``, one window partitioned by card orders them; otherwise the
-    split ordering of :func:`split_card_order` is used.
-    """
-    if fits_window(ledger, max_window_rows):
-        return window_card_order(ledger)
-    return split_card_order(ledger)
 
+from faresettle.functions.dates import utc_date
 
-def fits_window(ledger: DataFrame, max_window_rows: int | None = None) -> bool:
-    """Whether the largest card history has at most ``max_window_rows`` rows."""
-    limit = MAX_WINDOW_ROWS if max_window_rows is None else max_window_rows
-    cards_present = ledger.filter(F.col("card_id").isNotNull())
-    biggest = cards_present.groupBy("card_id").count().agg(F.max("count")).first()[0]
-    return biggest is None or biggest <= limit
+# Rows without a time come last on their card, in groups of this many transaction numbers.
+UNTIMED_SPAN = 1 << 20
+UNTIMED_DAY = 1 << 30
 
 
-def _with_break(ordered: DataFrame) -> DataFrame:
-    return ordered.withColumn(
-        "is_break",
-        (F.col("position") > 1) & F.coalesce(F.col("old_cents") != F.col("prev_new_cents"), F.lit(False)),
-    )
-
-
-def window_card_order(ledger: DataFrame) -> DataFrame:
-    """Card order by one window partitioned by card: one shuffle, each card in one task."""
-    w = card_window()
-    ordered = (
-        ledger.filter(F.col("card_id").isNotNull())
-        .withColumn("position", F.row_number().over(w).cast("long"))
-        .withColumn("prev_new_cents", F.lag("new_cents").over(w))
-    )
-    return _with_break(ordered)
-
-
-def split_card_order(ledger: DataFrame) -> DataFrame:
-    """Card order for data where one card may hold a large share of all rows.
+def card_order(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with a card id, plus ``position`` in card order, ``prev_new_cents`` and ``is_break``.
 
-    Rows are range-partitioned on the full card-order key, so one card with a large share of
-    all rows is spread over many tasks, and each partition is scanned once in sorted order.
-    A card cut by a partition boundary gets its position offset and its previous balance
-    from the partitions before it; those fix-ups are one row per partition and broadcast.
-    The scanned rows are checkpointed, so the fix-ups and the result read the same data.
+    Rows are ordered within each card and UTC day, and a second window over one row per card and day
+    carries positions and closing balances from day to day. So a card with a large share of all rows
+    is spread over as many tasks as it has days, at every size of the ledger.
     """
-    spark = ledger.sparkSession
-    rows = ledger.filter(F.col("card_id").isNotNull()).withColumn("_ts_null", F.col("txn_ts").isNull())
-    ranged = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    schema = T.StructType(
-        rows.schema.fields
-        + [
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField("_lpos", T.LongType()),
-            T.StructField("_lprev", T.LongType()),
-            T.StructField("_lstart", T.BooleanType()),
-        ]
+    timed = F.col("txn_ts").isNotNull()
+    rows = ledger.filter(F.col("card_id").isNotNull()).select(
+        *ledger.columns,
+        F.when(timed, F.unix_date(utc_date(F.col("txn_ts")))).otherwise(UNTIMED_DAY).alias("_day"),
+        F.when(timed, 0).otherwise(F.floor(F.col("txn_nr") / UNTIMED_SPAN)).cast("long").alias("_span"),
     )
-    scanned = checkpointed(ranged.mapInArrow(_sorted_scan, schema))
-    key = F.struct(*[F.col(c) for c in KEY])
-    parts = (
-        scanned.groupBy("_pid")
-        .agg(
-            F.min_by("card_id", key).alias("first_card"),
-            F.max_by(F.struct("card_id", "_lpos", "new_cents"), key).alias("last"),
-        )
-        .collect()
+    group = ["card_id", "_day", "_span"]
+    last = F.max_by(F.struct("new_cents"), F.struct("txn_ts", "txn_nr"))
+    days = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"), last.alias("_last"))
+    by_day = Window.partitionBy("card_id").orderBy("_day", "_span")
+    carried = days.select(
+        *group,
+        F.coalesce(F.sum("_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(by_day)["new_cents"].alias("_carried"),
     )
-    fixups = _boundary_fixups(spark, parts)
-    joined = scanned.join(F.broadcast(fixups), ["_pid", "card_id"], "left")
-    prev = F.when(F.col("_lstart"), F.col("_carry")).otherwise(F.col("_lprev"))
-    ordered = joined.select(
-        *[c for c in ledger.columns],
-        (F.col("_lpos") + F.coalesce(F.col("_offset"), F.lit(0))).alias("position"),
-        prev.alias("prev_new_cents"),
+    within = Window.partitionBy(*group).orderBy("txn_ts", "txn_nr")
+    ordered = rows.withColumn("_position", F.row_number().over(within)).withColumn("_previous", F.lag("new_cents").over(within))
+    position = (F.col("_before") + F.col("_position")).cast("long")
+    previous = F.when(F.col("_position") == 1, F.col("_carried")).otherwise(F.col("_previous"))
+    return ordered.join(carried, group).select(
+        *ledger.columns,
+        position.alias("position"),
+        previous.alias("prev_new_cents"),
+        ((position > 1) & F.coalesce(F.col("old_cents") != previous, F.lit(False))).alias("is_break"),
     )
-    return _with_break(ordered)
 
 
 def card_history(ledger: DataFrame) -> DataFrame:
@@ -233,15 +116,9 @@ WHERE card_id IN (SELECT card_id FROM ({BALANCE_BREAKS_SQL}) b)
 
 def fraud_trail(ledger: DataFrame) -> DataFrame:
     """Every row of each flagged card labelled before, break or after its first break."""
-    if fits_window(ledger):
-        # Every card fits one task: the first break comes from the same card partitioning.
-        first = F.min(F.when(F.col("is_break"), F.col("position"))).over(Window.partitionBy("card_id"))
-        ordered = window_card_order(ledger).withColumn("_first", first)
-        labelled = ordered.filter(F.col("_first").isNotNull())
-    else:
-        ordered = split_card_order(ledger)
-        firsts = ordered.filter("is_break").groupBy("card_id").agg(F.min("position").alias("_first"))
-        labelled = ordered.join(firsts, "card_id")
+    ordered = card_order(ledger)
+    firsts = ordered.filter("is_break").groupBy("card_id").agg(F.min("position").alias("_first"))
+    labelled = ordered.join(firsts, "card_id")
     label = (
         F.when(F.col("position") < F.col("_first"), F.lit("before"))
         .when(F.col("position") == F.col("_first"), F.lit("break"))
@@ -321,8 +198,6 @@ SELECT card_id, count(*) AS txn_count FROM txn_ledger WHERE card_id IS NOT NULL
 
 def approx_distinct_cards(feed: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct cards per UTC download day (HyperLogLog++), with exact row counts."""
-    from faresettle.functions.dates import utc_date
-
     return (
         feed.groupBy(utc_date(F.col("download_ts")).alias("download_date"))
         .agg(

@@ -88,9 +88,13 @@ def resolve_reference(references: DataFrame, reference_id: str) -> str:
 
 
 def paying_organisation(organisations: DataFrame, settings: DataFrame) -> DataFrame:
-    """The organisation named by the active VARIABLE/ORGID setting, title cut to 32."""
+    """The organisation named by the active VARIABLE/ORGID setting, title cut to 32; fails unless just one matches."""
     org_id = resolve_parameters(settings, "VARIABLE", ["ORGID"])["ORGID"]
-    return organisations.filter(F.col("org_id") == org_id).select(
+    named = organisations.filter(F.col("org_id") == org_id)
+    matches = named.count()
+    if matches != 1:
+        raise ConfigurationError(f"{matches} organisations match the ORGID setting")
+    return named.select(
         "org_id", "bsb", "account_nr", F.substring("account_title", 1, 32).alias("account_title")
     )
 

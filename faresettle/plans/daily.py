@@ -164,14 +164,17 @@ def _admits(same_day: list, run_id: int, retry_failed: bool) -> bool:
     return not others
 
 
-def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: bool = False) -> DataFrame:
+def daily_settlement(
+    tables, store: SettlementStore, run_date, retry_failed: bool = False, check_admission: bool = True
+) -> DataFrame:
     """Settle one day end to end and publish it; returns the published batch.
 
     Admit the run, ingest unseen feed rows, total pending attributed rows per merchant, pay
     those strictly above the day's minimum, stamp their rows, write the bank file and the
     banking summary, then publish all of it with the run's SUCCESS event. A refused run
     returns no rows. Any error records a FAILURE event with the error text and is re-raised;
-    nothing of a failed run becomes visible.
+    nothing of a failed run becomes visible. Without ``check_admission`` the run log has no say, which
+    shows what a run would do on a day that already had one.
     """
     spark = tables.spark
     day = as_date(run_date)
@@ -181,7 +184,7 @@ def daily_settlement(tables, store: SettlementStore, run_date, retry_failed: boo
     store.append_event(run_id, run_ts, run_ts, run_ops.INITIAL_OUTCOME, run_ops.INITIAL_REMARKS)
     empty = spark.createDataFrame([], schemas.SETTLEMENTS)
     try:
-        if not _admits(same_day, run_id, retry_failed):
+        if check_admission and not _admits(same_day, run_id, retry_failed):
             store.append_event(run_id, run_ts, run_ts, "FAILURE", run_ops.REFUSED_REMARKS)
             return empty
         ledger_before = store.ledger(tables.ledger)

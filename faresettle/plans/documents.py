@@ -17,9 +17,10 @@ from faresettle.functions.text import (
     blanks,
     fit_left,
     fit_right,
+    fit_text_strict,
     format_bsb,
     pad_left_wide,
-    required,
+    six_digit_bsb,
     zero_pad_number,
     zero_pad_text_strict,
 )
@@ -73,12 +74,12 @@ def bank_header(batch: DataFrame, variables: dict, organisation) -> DataFrame:
     line = F.concat(
         F.lit("0"),
         blanks(17),
-        fit_left(F.lit(variables["REELSEQUENCE"]), 2),
-        fit_left(F.lit(variables["FICODE"]), 3),
+        fit_text_strict(F.lit(variables["REELSEQUENCE"]), 2, "REELSEQUENCE"),
+        fit_text_strict(F.lit(variables["FICODE"]), 3, "FICODE"),
         blanks(7),
         fit_left(F.lit(organisation.account_title), 26),
-        fit_left(F.lit(organisation.bsb), 6),
-        fit_left(F.lit(variables["HEADERDESCRIPTION"]), 12),
+        six_digit_bsb(F.lit(organisation.bsb)),
+        fit_text_strict(F.lit(variables["HEADERDESCRIPTION"]), 12, "HEADERDESCRIPTION"),
         F.date_format("run_date", "ddMMyy"),
         blanks(40),
     )
@@ -92,17 +93,17 @@ def detail_line(variables: dict | None = None) -> F.Column:
     gst = F.col("gst") if variables is None else F.lit(variables["GST"])
     return F.concat(
         F.lit("1"),
-        fit_left(format_bsb(required(F.col("bsb"), "bsb")), 7),
+        format_bsb(six_digit_bsb(F.col("bsb"))),
         zero_pad_text_strict(F.col("account_nr"), 9, "account_nr"),
         blanks(1),
         zero_pad_number(F.col("tran_code"), 2, "tran_code"),
         zero_pad_number(F.col("settle_cents"), 10, "settle_cents"),
         fit_left(F.col("account_title"), 32, upper=True),
-        fit_left(F.col("bank_flag"), 3),
-        fit_left(F.col("lodgement_nr"), 15),
-        fit_left(trace, 16),
-        fit_left(remitter, 16),
-        fit_left(gst, 8),
+        fit_text_strict(F.col("bank_flag"), 3, "bank_flag"),
+        fit_text_strict(F.col("lodgement_nr"), 15, "lodgement_nr"),
+        fit_text_strict(trace, 16, "TRACE"),
+        fit_text_strict(remitter, 16, "REMITTER"),
+        fit_text_strict(gst, 8, "GST"),
     )
 
 
@@ -120,7 +121,7 @@ def bank_footer(batch: DataFrame, variables: dict) -> DataFrame:
     )
     line = F.concat(
         F.lit("7"),
-        fit_left(F.lit(variables["FILLER"]), 7),
+        fit_text_strict(F.lit(variables["FILLER"]), 7, "FILLER"),
         blanks(12),
         zero_pad_number(F.col("_credit") - F.col("_debit"), 10, "net total"),
         zero_pad_number(F.col("_credit"), 10, "credit total"),

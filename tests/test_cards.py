@@ -1,4 +1,4 @@
-"""Card order on small rows built here, through both the window and the split ordering."""
+"""Card order on small rows built here, and with one card that holds most rows."""
 
 import datetime as dt
 
@@ -39,9 +39,8 @@ def ledger(spark):
     return spark.createDataFrame(ROWS, schemas.LEDGER)
 
 
-@pytest.mark.parametrize("order", [cards.window_card_order, cards.split_card_order])
-def test_positions_and_breaks(spark, ledger, order):
-    got = {r.txn_nr: (r.position, r.prev_new_cents, r.is_break) for r in order(ledger).collect()}
+def test_positions_and_breaks(ledger):
+    got = {r.txn_nr: (r.position, r.prev_new_cents, r.is_break) for r in cards.card_order(ledger).collect()}
     assert got == {
         10: (1, None, False),
         11: (2, 900, True),
@@ -54,13 +53,22 @@ def test_positions_and_breaks(spark, ledger, order):
     }
 
 
+def test_untimed_rows_of_one_card_span_groups(spark, monkeypatch):
+    monkeypatch.setattr(cards, "UNTIMED_SPAN", 3)
+    # Made-up rows without a time: each opens with the balance that the last one closed with, but for number 7.
+    rows = [(n, ts(1), "T1", "0001", None, 100 - n + (n == 7), 1, 99 - n, "A", None, None) for n in range(20)]
+    got = cards.card_order(spark.createDataFrame(rows, schemas.LEDGER)).orderBy("position").collect()
+    assert [(r.txn_nr, r.position) for r in got] == [(n, n + 1) for n in range(20)]
+    assert [r.txn_nr for r in got if r.is_break] == [7]
+
+
 def test_fraud_trail_labels(ledger):
     got = {r.txn_nr: r.label for r in cards.fraud_trail(ledger).collect()}
     assert got == {10: "before", 11: "break", 12: "after", 14: "after", 13: "after", 20: "before", 21: "break"}
 
 
-def test_split_order_with_one_hot_card_across_many_partitions(spark, small_dir):
-    # Most rows are moved onto one made-up card so it spans many range partitions.
+def test_one_hot_card_spans_many_days(spark, small_dir):
+    # Most rows are moved onto one made-up card so its days fill many partitions.
     ledger = spark.read.parquet(f"{small_dir}/txn_ledger.parquet")
     hot = ledger.withColumn(
         "card_id", F.when(F.col("card_id") < "63901000000000140", F.lit("00000000000000001")).otherwise(F.col("card_id"))
@@ -68,9 +76,9 @@ def test_split_order_with_one_hot_card_across_many_partitions(spark, small_dir):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "23")
     try:
-        got = [tuple(r) for r in cards.split_card_order(hot).filter("is_break").select(
+        got = [tuple(r) for r in cards.card_order(hot).filter("is_break").select(
             "card_id", "txn_nr", "position", "old_cents", "prev_new_cents").collect()]
-        history = [tuple(r) for r in cards.split_card_order(hot).select("card_id", "txn_nr", "txn_ts", "position").collect()]
+        history = [tuple(r) for r in cards.card_order(hot).select("card_id", "txn_nr", "txn_ts", "position").collect()]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     con = duck(small_dir)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from faresettle import jobs
+from faresettle.operators import ingest
+from faresettle.sources.tables import Tables
 
 
 def plan_text(df):
@@ -15,9 +17,13 @@ def optimized_text(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def new_rows(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return ingest.ingest_new(t.feed, t.ledger, as_of=jobs.RUN_DATE)
+
+
 JVM_ONLY = [
     "merchant_totals",
-    "ingest_new",
     "attribute_transactions",
     "unattributed_transactions",
     "feed_quality",
@@ -40,7 +46,7 @@ def test_no_python_in_the_plan(spark, small_dir, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    text = plan_text(jobs.ingest_new(spark, small_dir))
+    text = plan_text(new_rows(spark, small_dir))
     assert "PushedFilters: [IsNotNull(download_ts), LessThan(download_ts," in text
     totals = plan_text(jobs.merchant_totals(spark, small_dir))
     assert "PushedFilters: [IsNull(lodgement_nr)" in totals
@@ -55,7 +61,7 @@ def test_hot_terminals_are_collapsed_before_the_terminal_join(spark, small_dir):
 
 
 def test_copies_collapse_before_the_ledger_lookup(spark, small_dir):
-    text = optimized_text(jobs.ingest_new(spark, small_dir))
+    text = optimized_text(new_rows(spark, small_dir))
     join_at = text.index("Join LeftOuter")
     assert text.index("Aggregate [", join_at) > join_at
 

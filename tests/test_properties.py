@@ -39,7 +39,7 @@ def brute_force(rows):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(row_strategy, min_size=1, max_size=40), partitions=st.integers(min_value=1, max_value=9))
-def test_split_card_order_matches_brute_force(spark, rows, partitions):
+def test_card_order_matches_brute_force(spark, rows, partitions):
     # Made-up rows: few cards and times, so ties, NULL times and NULL balances are common.
     ledger_rows = []
     for i, (card, hour, old, new) in enumerate(rows):
@@ -52,7 +52,7 @@ def test_split_card_order_matches_brute_force(spark, rows, partitions):
     spark.conf.set(keys[0], str(partitions))
     spark.conf.set(keys[1], "false")
     try:
-        got = {r.txn_nr: (r.position, r.prev_new_cents, r.is_break) for r in cards.split_card_order(ledger).collect()}
+        got = {r.txn_nr: (r.position, r.prev_new_cents, r.is_break) for r in cards.card_order(ledger).collect()}
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
