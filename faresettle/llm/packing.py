@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresettle.llm.pretokens import Memo, split, spread
+from faresettle.llm.byte_bpe import read_ranks
+from faresettle.llm.pretokens import SPLIT_PATTERN, spread
 from faresettle.llm.words import chunks
 
 LENGTH = 2048
@@ -127,16 +128,13 @@ class Packer:
         return finished, owner, pieces
 
 
-def _packed(model, end_id: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packed(ranks, end_id: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        memo = Memo(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-        ends_sentence = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
-        for token, i in tokenizer.get_vocab().items():
-            ends_sentence[i] = token[-1] in ".!?Ċ"  # Ċ stands for a line feed
+        from tiktoken import Encoding
+
+        encoding = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        ends_sentence = np.zeros(max(*ranks.value.values(), end_id) + 1, dtype=bool)
+        ends_sentence[[i for token, i in ranks.value.items() if token[-1:] in b".!?\n"]] = True
         packer = Packer(TaskContext.get().partitionId())
         names: list[pa.Array] = []
 
@@ -148,13 +146,11 @@ def _packed(model, end_id: int, schema: pa.Schema) -> Callable[[Iterator[pa.Reco
 
         for batch in batches:
             for row, end, data, bounds in chunks(batch.column(1)):
-                tokens = split(data, bounds)
-                counts, begins, pool = memo.find(tokens, np.arange(len(tokens.starts)))
-                total = np.zeros(len(counts) + 1, dtype=np.int64)
-                np.cumsum(counts, out=total[1:])
-                ends = total[tokens.first[1:]]
-                ids = np.insert(pool[spread(counts, begins)], ends, end_id)
-                ends = ends + np.arange(1, len(ends) + 1)
+                raw, cuts = data.tobytes(), bounds.tolist()
+                texts = [encoding.encode_to_numpy(raw[x:y].decode("utf-8")) for x, y in zip(cuts, cuts[1:])]
+                ends = np.cumsum([len(ids) + 1 for ids in texts])
+                ids = np.full(int(ends[-1]), end_id, dtype=np.int32)
+                ids[np.delete(np.arange(len(ids)), ends - 1)] = np.concatenate(texts)
                 names.append(batch.column(0).slice(row, end - row))
                 packer.add(ids, ends, ends_sentence[ids])
                 if len(packer.ids) >= WINDOW_TOKENS:
@@ -166,11 +162,11 @@ def _packed(model, end_id: int, schema: pa.Schema) -> Callable[[Iterator[pa.Reco
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 1
+    docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 1
 ) -> DataFrame:
     """One row per piece of a document: where it begins there and where it lies in which sequence.
 
-    A document is the ids of its whole text and then ``end_id``; null and empty texts are that id alone.
+    ``ranks_file`` holds a byte-level vocabulary. A document is the ids of its whole text and then ``end_id``; null and empty texts are that id alone.
     Each id lies in exactly one piece, and the pieces of a sequence follow each other from offset 0.
     Only documents of one partition share a sequence. Repeated rows and null ids are packed like any
     other; other columns take no part; an empty table gives no pieces.
@@ -180,7 +176,6 @@ def pack_documents(
     from pyspark.sql.pandas.types import to_arrow_type
 
     schema = pa.schema([("id", to_arrow_type(source.schema["id"].dataType)), *[(n, pa.int64()) for n in names]])
-    with open(tokenizer_file, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(_packed(model, end_id, schema), f"id {id_type}, {PIECES}").withColumnRenamed("id", id_col)
+    return source.mapInArrow(_packed(ranks, end_id, schema), f"id {id_type}, {PIECES}").withColumnRenamed("id", id_col)

@@ -1,10 +1,6 @@
 """Pre-tokens of byte-level BPE, found for many texts at once.
 
-The split pattern of the public 50k vocabularies is
-
-    's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
-
-Its alternatives depend only on where runs of letters, numbers, white space and other characters
+The alternatives of ``SPLIT_PATTERN`` depend only on where runs of letters, numbers, white space and other characters
 begin, so the cuts follow from array operations on code points.
 """
 
@@ -20,6 +16,8 @@ import numpy as np
 
 from faresettle.llm.words import mix, segment_hashes
 
+#: The split pattern of the public 50k vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 #: Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

@@ -59,7 +59,7 @@ def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
-    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def quality_weights(spark: SparkSession, tables_dir: str):
@@ -125,4 +125,4 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
