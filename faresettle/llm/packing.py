@@ -33,15 +33,15 @@ WINDOW_TOKENS = 1 << 17
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def choose_cuts(places: np.ndarray, costs: np.ndarray, closed: bool, length: int = LENGTH) -> list[int]:
+def choose_cuts(places: np.ndarray, costs: np.ndarray, closed: bool, length: int = LENGTH, shortest: int = 1) -> list[int]:
     """Cheapest ends of sequences over a stream of tokens.
 
     ``places`` are the positions where a cut is allowed, from 0 to the stream's end, at most ``length``
     apart; ``costs`` are their penalties. Sequences are padded to ``length`` unless their own length is
-    a power of two. If not ``closed``, the stream goes on: the last cut leaves less than a sequence over.
+    a power of two from ``shortest`` on. If not ``closed``, the stream goes on: the last cut leaves less than a sequence over.
     """
     exact: dict[int, list[int]] = {}
-    size = 1
+    size = shortest
     while size < length:
         found = np.minimum(np.searchsorted(places, places - size), len(places) - 1)
         for j in np.flatnonzero((places[found] == places - size)).tolist():
@@ -106,7 +106,7 @@ class Packer:
             costs[np.repeat(known[wide], extra) + STRIDE * (1 + spread(extra, np.zeros(len(wide), dtype=np.int64)))] = HARD_CUT
         costs[total] = max(costs[total], 0.0)
         places = np.flatnonzero(costs >= 0)
-        cuts = np.array([0, *choose_cuts(places, costs[places], closed)])
+        cuts = np.array([0, *choose_cuts(places, costs[places], closed, shortest=1 if closed else LENGTH // 8)])
 
         stop = int(cuts[-1])
         bounds = np.union1d(cuts, self.ends[self.ends <= stop])
