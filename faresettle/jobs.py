@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the scheme's tables.
 
 Every job reads whole tables from ``tables_dir`` (``<name>.parquet`` each) and returns a
-DataFrame; jobs that publish output (the daily run and its parts) write it under a fresh
-folder inside the session's checkpoint folder first and return what they published.
+DataFrame. In place of a folder, ``SettledTables`` name a lasting store too: reports then show
+what earlier runs published, and a daily run continues from it. Without a store, jobs that publish
+output (the daily run and its parts) write it under a fresh folder inside the session's checkpoint
+folder and return what they published.
 Defaults for run and report dates can be overridden by keyword.
 """
 
@@ -21,7 +23,7 @@ from faresettle.operators import attribution, audit, cards, config, ingest, runs
 from faresettle.plans import daily, documents, replay
 from faresettle.session import checkpointed, scratch_path
 from faresettle.sources import documents as docio
-from faresettle.sources.tables import Tables, scan_feed as scan_feed_table
+from faresettle.sources.tables import open_tables
 
 RUN_DATE = dt.date(2025, 12, 2)
 MONTH_END_DATE = dt.date(2025, 12, 31)
@@ -33,6 +35,8 @@ MINIMUM_END = dt.date(2026, 2, 28)
 HISTORY_START = dt.date(2025, 11, 1)
 HISTORY_END = dt.date(2025, 11, 30)
 ADMISSION_END = dt.date(2025, 12, 31)
+# A day, a second attempt on it, the day after, and two month ends.
+SERIES_DATES = (RUN_DATE, RUN_DATE, dt.date(2025, 12, 3), MONTH_END_DATE, dt.date(2026, 1, 31))
 
 
 # ---------------------------------------------------------------------------------------
@@ -40,45 +44,45 @@ ADMISSION_END = dt.date(2025, 12, 31)
 # ---------------------------------------------------------------------------------------
 def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw feed, every row and copy, under its declared ten-column schema."""
-    return scan_feed_table(spark, tables_dir)
+    return open_tables(spark, tables_dir).feed
 
 
 def active_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each (kind, code) with active settings rows: how many, and the value when exactly one."""
-    return config.active_parameters(Tables(spark, tables_dir).settings)
+    return config.active_parameters(open_tables(spark, tables_dir).settings)
 
 
 def reference_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reference id with its value when exactly one row carries it."""
-    return config.reference_lookup(Tables(spark, tables_dir).references)
+    return config.reference_lookup(open_tables(spark, tables_dir).references)
 
 
 def paying_organisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bank details of the organisation named by the active ORGID setting."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return config.paying_organisation(t.organisations, t.settings)
 
 
 def minimum_settlement(spark: SparkSession, tables_dir: str, start=MINIMUM_START, end=MINIMUM_END) -> DataFrame:
     """The settlement threshold in cents for every run date in a range."""
-    return config.minimum_settlement(spark, Tables(spark, tables_dir).references, start, end)
+    return config.minimum_settlement(spark, open_tables(spark, tables_dir).references, start, end)
 
 
 def format_bsb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each merchant's bank-branch code printed as 999-999."""
-    m = Tables(spark, tables_dir).merchants
+    m = open_tables(spark, tables_dir).merchants
     return m.select("merchant_id", "bsb", format_bsb_expr(F.col("bsb")).alias("bsb_formatted"))
 
 
 def cents_to_dollars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every settlement amount as two-decimal dollar text."""
-    s = Tables(spark, tables_dir).settlements
+    s = open_tables(spark, tables_dir).settlements
     return s.select("lodgement_nr", "settle_cents", cents_to_dollars_expr(F.col("settle_cents")).alias("dollars"))
 
 
 def cents_to_dollars_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every settlement amount in the older report money format."""
-    s = Tables(spark, tables_dir).settlements
+    s = open_tables(spark, tables_dir).settlements
     from faresettle.functions.money import cents_to_dollars_legacy as legacy
 
     return s.select("lodgement_nr", "settle_cents", legacy(F.col("settle_cents")).alias("dollars"))
@@ -86,19 +90,19 @@ def cents_to_dollars_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dollars_to_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reference value read as dollars and converted to cents exactly."""
-    r = Tables(spark, tables_dir).references
+    r = open_tables(spark, tables_dir).references
     return r.select("reference_id", "value", dollars_to_cents_expr(F.col("value")).alias("cents"))
 
 
 def epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ledger transaction time as whole seconds since 1970-01-01 UTC."""
-    led = Tables(spark, tables_dir).ledger
+    led = open_tables(spark, tables_dir).ledger
     return led.select("txn_nr", "txn_ts", epoch_seconds_expr(F.col("txn_ts")).alias("epoch_seconds"))
 
 
 def fixed_width_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each merchant's BSB, account and title as bank-file detail fields."""
-    m = Tables(spark, tables_dir).merchants
+    m = open_tables(spark, tables_dir).merchants
     return m.select(
         "merchant_id",
         fit_left(format_bsb_expr(F.col("bsb")), 7).alias("bsb_field"),
@@ -112,18 +116,18 @@ def fixed_width_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 def pending_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows not yet settled."""
-    return attribution.pending_transactions(Tables(spark, tables_dir).ledger)
+    return attribution.pending_transactions(open_tables(spark, tables_dir).ledger)
 
 
 def attribute_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows with the merchant owning their terminal; unattributable rows left out."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return attribution.attribute_transactions(t.ledger, t.terminals, t.merchants)
 
 
 def unattributed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows that can never be settled, with the reason."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return attribution.unattributed_transactions(t.ledger, t.terminals, t.merchants)
 
 
@@ -133,7 +137,7 @@ def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, additions:
     They go to the folder ``additions``, which holds what earlier calls appended and counts as part of the
     ledger; without one, to a fresh folder. Returns the rows that this call appended.
     """
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     folder = additions or scratch_path(spark, "ledger-additions")
     runs = docio.list_folders(spark, folder)
     ledger = t.ledger
@@ -146,35 +150,35 @@ def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, additions:
 
 def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction numbers the feed delivers more than once, and whether the copies agree."""
-    return ingest.feed_duplicates(Tables(spark, tables_dir).feed)
+    return ingest.feed_duplicates(open_tables(spark, tables_dir).feed)
 
 
 def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows that change a transaction the ledger already holds (never applied)."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ingest.ignored_corrections(t.feed, t.ledger)
 
 
 def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per download day: volume, copies, known keys, unknown terminals, gaps, lateness, errors."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.feed_quality(t.feed, t.ledger, t.terminals)
 
 
 def late_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions and cents by days between use and download."""
-    return audit.late_downloads(Tables(spark, tables_dir).feed)
+    return audit.late_downloads(open_tables(spark, tables_dir).feed)
 
 
 def terminal_merchant_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan terminals, merchants without terminals and unknown terminals in use."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.terminal_merchant_integrity(t.terminals, t.merchants, t.ledger, t.feed)
 
 
 def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct cards per download day, with exact row counts."""
-    return cards.approx_distinct_cards(Tables(spark, tables_dir).feed)
+    return cards.approx_distinct_cards(open_tables(spark, tables_dir).feed)
 
 
 # ---------------------------------------------------------------------------------------
@@ -184,7 +188,7 @@ class RunPlan:
     """All DataFrames of one daily run on ``run_date``, lazily, from the input tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, run_date=RUN_DATE):
-        self.tables = t = Tables(spark, tables_dir)
+        self.tables = t = open_tables(spark, tables_dir)
         self.day = as_date(run_date)
         self.run_ts = settle.run_timestamp(self.day)
         sources = [t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr")]
@@ -207,7 +211,7 @@ class RunPlan:
 
 def merchant_totals(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Merchants whose pending total in the current ledger is above the run date's minimum."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
     return settle.merchant_totals(t.ledger, t.terminals, t.merchants, minimum)
 
@@ -219,7 +223,7 @@ def due_merchant_count(spark: SparkSession, tables_dir: str, run_date=RUN_DATE)
 
 def merchant_pending_balances(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Every merchant's pending balance and whether it is due on the run date."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
     return audit.merchant_pending_balances(t.ledger, t.terminals, t.merchants, minimum)
 
@@ -263,7 +267,7 @@ def bank_footer(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> Data
 
 def month_end_settlement(spark: SparkSession, tables_dir: str, run_date=MONTH_END_DATE) -> DataFrame:
     """What a month-end run pays: every positive pending total."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
     ledger = ingest.with_ingested(t.ledger, ingest.ingest_new(t.feed, t.ledger, as_of=run_date))
     totals = settle.pending_by_merchant(ledger, t.terminals, t.merchants)
@@ -298,14 +302,31 @@ HAVING sum(p.amount_cents) > 0
 def run_published(
     spark: SparkSession, tables_dir: str, run_date=RUN_DATE, retry_failed: bool = False, check_admission: bool = True
 ):
-    """Run the daily settlement into a fresh store; returns (store, run_id, batch).
+    """Run the daily settlement into the tables' own store or a fresh one; returns (tables, run_id, batch).
 
     Jobs that return a run's documents or whole batch obey the run log. Those that return one of its
-    parts answer what the run would pay, stamp or leave, and pass ``check_admission=False``.
+    parts answer what the run would pay, stamp or leave, and pass ``check_admission=False``; in a
+    lasting store the run is real, and the log is always obeyed.
     """
-    store = daily.SettlementStore(spark, scratch_path(spark, "daily"))
-    batch = daily.daily_settlement(Tables(spark, tables_dir), store, run_date, retry_failed=retry_failed, check_admission=check_admission)
-    return store, daily.last_run_id(store), batch
+    tables, lasting = _with_store(spark, tables_dir)
+    batch = daily.daily_settlement(
+        tables.base, tables.store, run_date, retry_failed=retry_failed, check_admission=check_admission or lasting
+    )
+    return tables, daily.last_run_id(tables.store), batch
+
+
+def _with_store(spark: SparkSession, tables_dir) -> tuple[daily.SettledTables, bool]:
+    """The tables with their store, and whether it is a lasting one."""
+    tables = open_tables(spark, tables_dir)
+    if isinstance(tables, daily.SettledTables):
+        return tables, True
+    return daily.SettledTables(tables, daily.SettlementStore(spark, scratch_path(spark, "daily"))), False
+
+
+def settlement_series(spark: SparkSession, tables_dir: str, run_dates=SERIES_DATES) -> DataFrame:
+    """Run the daily settlement for each of ``run_dates`` against one store; one row per run."""
+    tables, _ = _with_store(spark, tables_dir)
+    return daily.settlement_series(tables.base, tables.store, run_dates)
 
 
 def daily_settlement(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -321,20 +342,19 @@ def settlement_records(spark: SparkSession, tables_dir: str, run_date=RUN_DATE)
 
 def stamp_transactions(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run the daily settlement; returns the ledger rows it stamped and their numbers."""
-    store, _, _ = run_published(spark, tables_dir, run_date, check_admission=False)
-    return store.published("stamps")
+    tables, run_id, _ = run_published(spark, tables_dir, run_date, check_admission=False)
+    return tables.store.run_output("stamps", run_id)
 
 
 def current_ledger(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run the daily settlement; returns the ledger as published after the run."""
-    store, _, _ = run_published(spark, tables_dir, run_date, check_admission=False)
-    return store.ledger(Tables(spark, tables_dir).ledger)
+    return run_published(spark, tables_dir, run_date, check_admission=False)[0].ledger
 
 
 def bank_file(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run the daily settlement; returns its bank file as written, line by line."""
-    store, run_id, _ = run_published(spark, tables_dir, run_date)
-    return store.documents(run_id).filter(F.col("file_name") == documents.bank_file_name(run_date))
+    tables, run_id, _ = run_published(spark, tables_dir, run_date)
+    return tables.store.documents(run_id).filter(F.col("file_name") == documents.bank_file_name(run_date))
 
 
 def write_documents(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -349,65 +369,65 @@ def write_documents(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 # ---------------------------------------------------------------------------------------
 def settlements_on_date(spark: SparkSession, tables_dir: str, report_date=REPORT_DATE) -> DataFrame:
     """Settlement records of one report day, in the order the summary lists them."""
-    return audit.settlements_on_date(Tables(spark, tables_dir).settlements, report_date)
+    return audit.settlements_on_date(open_tables(spark, tables_dir).settlements, report_date)
 
 
 def summary_totals(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
     """Per day of a range: debit and credit totals as the banking summary prints them."""
-    return audit.summary_totals(spark, Tables(spark, tables_dir).settlements, start, end)
+    return audit.summary_totals(spark, open_tables(spark, tables_dir).settlements, start, end)
 
 
 def banking_summary(spark: SparkSession, tables_dir: str, report_date=REPORT_DATE) -> DataFrame:
     """The daily banking summary of ``report_date`` over the settlement history."""
-    return documents.banking_summary(spark, Tables(spark, tables_dir).settlements, report_date)
+    return documents.banking_summary(spark, open_tables(spark, tables_dir).settlements, report_date)
 
 
 def settlement_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of the settlement history: credits against the debits that fund them."""
-    return audit.settlement_balance_check(Tables(spark, tables_dir).settlements)
+    return audit.settlement_balance_check(open_tables(spark, tables_dir).settlements)
 
 
 def merchant_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each merchant was credited per calendar month."""
-    return audit.merchant_payment_history(Tables(spark, tables_dir).settlements)
+    return audit.merchant_payment_history(open_tables(spark, tables_dir).settlements)
 
 
 def cents_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger cents split into settled and pending, unattributable cents, cents credited."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.cents_conservation(t.ledger, t.terminals, t.merchants, t.settlements)
 
 
 def lodgement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lodgement number's stamped rows against its credit."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.lodgement_reconciliation(t.ledger, t.settlements)
 
 
 def lodgement_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stamped ledger row with the credit that paid it."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.lodgement_transactions(t.ledger, t.settlements)
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of every run from the run events, and whether it was its day's first."""
-    return runs.run_history(Tables(spark, tables_dir).run_log)
+    return runs.run_history(open_tables(spark, tables_dir).run_log)
 
 
 def date_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date texts and file names of every date a run started on."""
-    return runs.date_labels(runs.run_history(Tables(spark, tables_dir).run_log))
+    return runs.date_labels(runs.run_history(open_tables(spark, tables_dir).run_log))
 
 
 def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows whose new balance is not old balance minus amount."""
-    return audit.amount_mismatches(Tables(spark, tables_dir).ledger)
+    return audit.amount_mismatches(open_tables(spark, tables_dir).ledger)
 
 
 def run_admission(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=ADMISSION_END) -> DataFrame:
     """For each date of a range, whether a run may start under both admission rules."""
-    return runs.run_admission(spark, Tables(spark, tables_dir).run_log, start, end)
+    return runs.run_admission(spark, open_tables(spark, tables_dir).run_log, start, end)
 
 
 # ---------------------------------------------------------------------------------------
@@ -415,42 +435,48 @@ def run_admission(spark: SparkSession, tables_dir: str, start=HISTORY_START, end
 # ---------------------------------------------------------------------------------------
 def distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card of the ledger with its number of rows."""
-    return cards.distinct_cards(Tables(spark, tables_dir).ledger)
+    return cards.distinct_cards(open_tables(spark, tables_dir).ledger)
 
 
 def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's rows with their position in card order."""
-    return cards.card_history(Tables(spark, tables_dir).ledger)
+    return cards.card_history(open_tables(spark, tables_dir).ledger)
 
 
 def balance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose opening balance differs from the card's previous closing balance."""
-    return cards.balance_breaks(Tables(spark, tables_dir).ledger)
+    return cards.balance_breaks(open_tables(spark, tables_dir).ledger)
 
 
 def first_break_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's earliest break and its number of breaks."""
-    return cards.first_break_per_card(Tables(spark, tables_dir).ledger)
+    return cards.first_break_per_card(open_tables(spark, tables_dir).ledger)
 
 
 def flagged_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole history of every card with a balance break."""
-    return cards.flagged_card_history(Tables(spark, tables_dir).ledger)
+    return cards.flagged_card_history(open_tables(spark, tables_dir).ledger)
 
 
 def fraud_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of each flagged card labelled before, break or after its first break."""
-    return cards.fraud_trail(Tables(spark, tables_dir).ledger)
+    return cards.fraud_trail(open_tables(spark, tables_dir).ledger)
+
+
+def terminal_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminal with balance breaks: how many, on how many cards, and the cents gained and lost."""
+    t = open_tables(spark, tables_dir)
+    return cards.terminal_breaks(t.ledger, t.terminals)
 
 
 def card_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's latest known balance."""
-    return cards.card_balances(Tables(spark, tables_dir).ledger)
+    return cards.card_balances(open_tables(spark, tables_dir).ledger)
 
 
 def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, parts: int = 1) -> DataFrame:
     """The fraud report over the whole ledger, optionally split into ``parts`` files."""
-    return documents.fraud_report(spark, cards.fraud_trail(Tables(spark, tables_dir).ledger), report_date, parts=parts)
+    return documents.fraud_report(spark, cards.fraud_trail(open_tables(spark, tables_dir).ledger), report_date, parts=parts)
 
 
 # ---------------------------------------------------------------------------------------
@@ -458,16 +484,18 @@ def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, par
 # ---------------------------------------------------------------------------------------
 def settlement_replay(spark: SparkSession, tables_dir: str, start=REPLAY_START, end=REPLAY_END) -> DataFrame:
     """Every payment daily runs from ``start`` to ``end`` would make, computed in one job."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     dmin = config.resolve_run_settings(t, need_organisation=False).dmin_cents
     return replay.settlement_replay(t.feed, t.ledger, t.terminals, t.merchants, dmin, start, end)
 
 
 def _replay_files(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     sources = [t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr")]
     settings = config.resolve_run_settings(t, counter_sources=sources)
     payments = replay.settlement_replay(t.feed, t.ledger, t.terminals, t.merchants, settings.dmin_cents, start, end)
+    # One row per payment; header, details and footer read one result.
+    payments = checkpointed(payments)
     return replay.replay_bank_files(payments, t.merchants, settings, settings.offset)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faresettle.functions.dates import as_date, utc_date, utc_instant
 from faresettle.operators.attribution import lacking, pending_transactions, terminal_owners
+from faresettle.operators.ingest import in_key_range
 from faresettle.operators.settle import CREDIT_CODE, CREDIT_FLAG, DEBIT_CODE
 
 import datetime as dt
@@ -40,7 +41,7 @@ def feed_quality(feed: DataFrame, ledger: DataFrame, terminals: DataFrame) -> Da
         .agg(F.sum("_n").alias("unknown_terminal"))
     )
     keys = f.select("download_date", "txn_nr").distinct()
-    known_keys = ledger.select("txn_nr", F.lit(1).alias("_known"))
+    known_keys = in_key_range(ledger.select("txn_nr"), feed).withColumn("_known", F.lit(1))
     txns = keys.join(known_keys, "txn_nr", "left").groupBy("download_date").agg(
         F.count(F.lit(1)).alias("distinct_txn"), F.count("_known").alias("known_txn")
     )
@@ -319,12 +320,16 @@ GROUP BY terminal_id
 """
 
 
+def created_between(settlements: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Settlement records created on the UTC days from ``start`` to ``end``."""
+    created = F.col("created_ts")
+    return settlements.filter((created >= utc_instant(start)) & (created < utc_instant(end + dt.timedelta(days=1))))
+
+
 def settlements_on_date(settlements: DataFrame, report_date) -> DataFrame:
     """Settlement records created on one UTC day, ranked by lodgement number."""
     day = as_date(report_date)
-    rows = settlements.filter(
-        (F.col("created_ts") >= utc_instant(day)) & (F.col("created_ts") < utc_instant(day + dt.timedelta(days=1)))
-    )
+    rows = created_between(settlements, day, day)
     return rows.select(
         "lodgement_nr",
         "merchant_id",
@@ -351,7 +356,7 @@ def summary_totals(spark: SparkSession, settlements: DataFrame, start, end) -> D
     start, end = as_date(start), as_date(end)
     days = spark.range(0, (end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("report_date"))
     credit = F.col("tran_code") == CREDIT_CODE
-    per_day = settlements.groupBy(_day("created_ts").alias("report_date")).agg(
+    per_day = created_between(settlements, start, end).groupBy(_day("created_ts").alias("report_date")).agg(
         F.sum(F.when(credit, F.col("settle_cents"))).alias("_credit"),
         F.sum(F.when(~credit | F.col("tran_code").isNull(), F.col("settle_cents"))).alias("_debit"),
         F.count(F.lit(1)).alias("_records"),

@@ -85,6 +85,39 @@ FROM o WHERE position > 1 AND old_cents <> prev_new_cents
 """
 
 
+def terminal_breaks(ledger: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Per terminal with balance breaks: its owner, rows, breaks, cards, and cents gained and lost.
+
+    A break belongs to the terminal of its own row. Cents are gained where a card opens higher than
+    it had closed, and lost where it opens lower.
+    """
+    slim = ledger.select("card_id", "txn_nr", "txn_ts", "old_cents", "new_cents", "terminal_id")
+    jump = F.col("old_cents") - F.col("prev_new_cents")
+    per_card = card_order(slim).filter("is_break").groupBy("terminal_id", "card_id").agg(
+        F.count(F.lit(1)).alias("_breaks"), F.sum(F.greatest(jump, F.lit(0))).alias("_gained"), F.sum(F.greatest(-jump, F.lit(0))).alias("_lost")
+    )
+    broken = per_card.groupBy("terminal_id").agg(
+        F.sum("_breaks").alias("breaks"), F.count(F.lit(1)).alias("cards"), F.sum("_gained").alias("gained_cents"), F.sum("_lost").alias("lost_cents")
+    )
+    used = ledger.groupBy("terminal_id").agg(F.count(F.lit(1)).alias("txn_count"))
+    owners = terminals.groupBy("terminal_id").agg(F.min("merchant_id").alias("merchant_id"))
+    same_terminal = broken["terminal_id"].eqNullSafe(used["terminal_id"])
+    return broken.join(used, same_terminal).drop(used["terminal_id"]).join(owners, "terminal_id", "left").select(
+        "terminal_id", "merchant_id", "txn_count", "breaks", "cards", "gained_cents", "lost_cents"
+    )
+
+
+TERMINAL_BREAKS_SQL = f"""
+SELECT l.terminal_id, (SELECT min(t.merchant_id) FROM terminal_map t WHERE t.terminal_id = l.terminal_id) AS merchant_id,
+       (SELECT count(*) FROM txn_ledger a WHERE a.terminal_id IS NOT DISTINCT FROM l.terminal_id) AS txn_count,
+       count(*) AS breaks, count(DISTINCT b.card_id) AS cards,
+       CAST(sum(greatest(b.old_cents - b.prev_new_cents, 0)) AS BIGINT) AS gained_cents,
+       CAST(sum(greatest(b.prev_new_cents - b.old_cents, 0)) AS BIGINT) AS lost_cents
+FROM ({BALANCE_BREAKS_SQL}) b JOIN txn_ledger l ON l.txn_nr = b.txn_nr
+GROUP BY l.terminal_id
+"""
+
+
 def first_break_per_card(ledger: DataFrame) -> DataFrame:
     """Each card's earliest break and its number of breaks."""
     breaks = balance_breaks(ledger)

@@ -49,6 +49,14 @@ def ingest_new(feed: DataFrame, ledger: DataFrame, as_of=None) -> DataFrame:
     return _fail_on_conflicts(unknown_to(versions, ledger)).select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_nr"))
 
 
+def in_key_range(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Ledger rows between the lowest and the highest transaction number of ``feed``."""
+    low, high = feed.agg(F.min("txn_nr"), F.max("txn_nr")).first()
+    if low is None:
+        return ledger.filter(F.lit(False))
+    return ledger.filter(F.col("txn_nr").between(F.lit(low), F.lit(high)))
+
+
 def unknown_to(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Distinct feed rows whose txn_nr the ledger lacks.
 
@@ -60,13 +68,7 @@ def unknown_to(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     aggregate over the feed's key column). The bounds are literals, so they reach the Parquet
     scan, and row groups of old, unrelated transactions are skipped instead of shuffled.
     """
-    low, high = versions.agg(F.min("txn_nr"), F.max("txn_nr")).first()
-    keys = ledger.select("txn_nr")
-    if low is None:
-        keys = keys.limit(0)
-    else:
-        keys = keys.filter(F.col("txn_nr").between(F.lit(low), F.lit(high)))
-    known = keys.select("txn_nr", F.lit(True).alias("_known"))
+    known = in_key_range(ledger.select("txn_nr"), versions).withColumn("_known", F.lit(True))
     return versions.join(known, "txn_nr", "left").filter(F.col("_known").isNull()).drop("_known")
 
 
@@ -112,7 +114,7 @@ def ignored_corrections(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Feed rows re-delivering a known transaction with different values, which ingest ignores."""
     versions = feed.select(*FEED_COLUMNS).dropDuplicates()
     f = versions.select(*[F.col(c).alias(f"f_{c}") for c in FEED_COLUMNS])
-    known = ledger.select(*FEED_COLUMNS).join(f, F.col("txn_nr") == F.col("f_txn_nr"))
+    known = in_key_range(ledger.select(*FEED_COLUMNS), feed).join(f, F.col("txn_nr") == F.col("f_txn_nr"))
     flags = {c: ~F.col(c).eqNullSafe(F.col(f"f_{c}")) for c in FEED_COLUMNS}
     any_diff = flags[FEED_COLUMNS[0]]
     for c in FEED_COLUMNS[1:]:

@@ -87,7 +87,7 @@ FROM d LEFT JOIN a ON d.run_date = a.run_date
 """
 
 
-def date_labels(history: DataFrame, suffix: str = "_AWP.dat") -> DataFrame:
+def date_labels(history: DataFrame, suffix: str = "_AWP.dat", report_suffix: str = ".txt") -> DataFrame:
     """Texts and file names a run prints for its date, for every date a run started on.
 
     ``date_text`` heads both reports, ``dispatch_text`` closes them; the three file names are
@@ -102,6 +102,6 @@ def date_labels(history: DataFrame, suffix: str = "_AWP.dat") -> DataFrame:
         F.date_format(d, "ddMMyy").alias("header_date"),
         F.date_format(d, "yyyyMMdd").alias("lodgement_prefix"),
         F.concat(F.lit("DS_"), stamp, F.lit(suffix)).alias("bank_file_name"),
-        F.concat(F.lit("DailyBankingSummary_"), stamp, F.lit(suffix)).alias("summary_file_name"),
-        F.concat(F.lit("FR_"), stamp, F.lit(suffix)).alias("fraud_file_name"),
+        F.concat(F.lit("BankingSummary_"), stamp, F.lit(report_suffix)).alias("summary_file_name"),
+        F.concat(F.lit("FraudReport_"), stamp, F.lit(report_suffix)).alias("fraud_file_name"),
     )

@@ -232,6 +232,12 @@ def stamp_transactions(ledger: DataFrame, credits: DataFrame, terminals: DataFra
     )
 
 
+def unpaid_rows(ledger: DataFrame, credits: DataFrame, terminals: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The pending rows a run leaves: those of terminals whose merchant it does not pay."""
+    paid = terminal_lodgements(credits, terminals, merchants).select("terminal_id")
+    return pending_transactions(ledger).join(paid, "terminal_id", "left_anti").select(*LEDGER_COLUMNS)
+
+
 def apply_stamps(ledger: DataFrame, credits: DataFrame, terminals: DataFrame, merchants: DataFrame) -> DataFrame:
     """The ledger with the run's stamps: existing lodgement numbers never change."""
     stamps = terminal_lodgements(credits, terminals, merchants).select("terminal_id", "stamp")

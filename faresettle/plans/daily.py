@@ -7,12 +7,16 @@ only see output of runs with a ``SUCCESS`` event, so a run stopped part way leav
 visible, and a retry pays every transaction exactly once. The store assumes one writer at a
 time; run ids are never reused, so nothing is ever overwritten or deleted.
 
+A run starts from the open rows that the run before it left, so its cost follows what is still
+to be paid and not the age of the store.
+
 Layout under the store folder::
 
     events/<uuid>/                run events (start, end), appended
     ingested/run_id=N/            feed rows the run appended to the ledger
     settlements/run_id=N/         the run's batch: credits then the debit
     stamps/run_id=N/              (txn_nr, lodgement_nr) links of the rows it paid
+    open/run_id=N/                ledger rows still to be paid after the run
     documents/run_id=N/<file>     bank file and banking summary
 """
 
@@ -41,10 +45,12 @@ from faresettle.operators.settle import (
     settlement_batch,
     settlement_records,
     stamp_transactions,
+    unpaid_rows,
 )
 from faresettle.plans.documents import bank_file, banking_summary, with_file
 from faresettle.session import checkpointed
 from faresettle.sources.documents import list_files, path_exists, read_documents, write_documents
+from faresettle.sources.tables import Tables
 
 BATCH = T.StructType(schemas.SETTLEMENTS.fields + [T.StructField("seq", T.LongType())])
 STAMP_ROWS = T.StructType(
@@ -55,7 +61,7 @@ STAMP_ROWS = T.StructType(
         T.StructField("lodgement_nr", T.StringType()),
     ]
 )
-KIND_SCHEMAS = {"ingested": schemas.LEDGER, "settlements": BATCH, "stamps": STAMP_ROWS}
+KIND_SCHEMAS = {"ingested": schemas.LEDGER, "settlements": BATCH, "stamps": STAMP_ROWS, "open": schemas.LEDGER}
 
 
 class RunRefused(RuntimeError):
@@ -83,7 +89,7 @@ class SettlementStore:
         return self.spark.read.schema(schemas.RUN_EVENTS).option("recursiveFileLookup", "true").parquet(path)
 
     def append_event(self, run_id: int, start_ts: dt.datetime, end_ts: dt.datetime, outcome: str, remarks: str) -> None:
-        row = [(run_id, start_ts, end_ts, outcome, remarks[:255])]
+        row = [(run_id, start_ts, end_ts, outcome, remarks)]
         self.spark.createDataFrame(row, schemas.RUN_EVENTS).coalesce(1).write.parquet(f"{self._path('events')}/{uuid.uuid4().hex}")
 
     def published_runs(self) -> DataFrame:
@@ -102,7 +108,10 @@ class SettlementStore:
 
     def run_output(self, kind: str, run_id: int) -> DataFrame:
         """What one run wrote, published or not."""
-        return self._all(kind).filter(F.col("run_id") == run_id).drop("run_id")
+        path = f"{self._path(kind)}/run_id={run_id}"
+        if not path_exists(self.spark, path):
+            return self._empty(KIND_SCHEMAS[kind])
+        return self.spark.read.schema(KIND_SCHEMAS[kind]).parquet(path)
 
     def published(self, kind: str) -> DataFrame:
         """Output of successful runs only."""
@@ -115,6 +124,17 @@ class SettlementStore:
         return read_documents(self.spark, list_files(self.spark, self.documents_dir(run_id)))
 
     # current state --------------------------------------------------------------------
+    def open_rows(self, base_ledger: DataFrame) -> DataFrame:
+        """Rows still to be paid: what the latest published run left, or at first the pending base rows."""
+        latest = self.published_runs().agg(F.max("run_id")).first()[0]
+        if latest is None:
+            return base_ledger.filter(F.col("lodgement_nr").isNull()).select(*schemas.LEDGER_COLUMNS)
+        return self.run_output("open", latest)
+
+    def known_transactions(self, base_ledger: DataFrame) -> DataFrame:
+        """``txn_nr`` of every row of the current ledger."""
+        return base_ledger.select("txn_nr").unionByName(self.published("ingested").select("txn_nr"))
+
     def ledger(self, base_ledger: DataFrame) -> DataFrame:
         """Base ledger plus published ingested rows, with published stamps applied.
 
@@ -134,6 +154,30 @@ class SettlementStore:
         return base_events.unionByName(self.events())
 
 
+class SettledTables(Tables):
+    """The tables of ``base`` as the runs published in ``store`` have left them.
+
+    Every job takes them in place of a folder, and then sees and continues that state.
+    """
+
+    def __init__(self, base: Tables, store: SettlementStore):
+        super().__init__(base.spark, base.folder)
+        self.base = base
+        self.store = store
+
+    @property
+    def ledger(self) -> DataFrame:
+        return self.store.ledger(self.base.ledger)
+
+    @property
+    def settlements(self) -> DataFrame:
+        return self.store.settlements(self.base.settlements)
+
+    @property
+    def run_log(self) -> DataFrame:
+        return self.store.run_events(self.base.run_log)
+
+
 def next_run_id(events: DataFrame) -> int:
     value = events.agg(F.max("run_id")).first()[0]
     return int(value or 0) + 1
@@ -187,17 +231,16 @@ def daily_settlement(
         if check_admission and not _admits(same_day, run_id, retry_failed):
             store.append_event(run_id, run_ts, run_ts, "FAILURE", run_ops.REFUSED_REMARKS)
             return empty
-        ledger_before = store.ledger(tables.ledger)
         history = store.settlements(tables.settlements)
-        sources = [history.select("lodgement_nr"), ledger_before.select("lodgement_nr")]
+        sources = [history.select("lodgement_nr"), tables.ledger.select("lodgement_nr")]
         settings = resolve_run_settings(tables, counter_sources=sources)
 
-        store.write("ingested", run_id, ingest_new(tables.feed, ledger_before, as_of=day))
-        ledger = with_ingested(ledger_before, store.run_output("ingested", run_id))
+        store.write("ingested", run_id, ingest_new(tables.feed, store.known_transactions(tables.ledger), as_of=day))
+        pending = with_ingested(store.open_rows(tables.ledger), store.run_output("ingested", run_id))
 
         offset = settings.offset
         # One row per due merchant; checkpointed so credits and the debit read one result.
-        due = checkpointed(merchant_totals(ledger, tables.terminals, tables.merchants, settings.minimum_for(day)))
+        due = checkpointed(merchant_totals(pending, tables.terminals, tables.merchants, settings.minimum_for(day)))
         check_capacity(due)
         numbers = lodgement_numbers(due, offset, day, int(settings.organisation.org_id))
         credits = settlement_records(due, numbers, settings.variables, run_ts)
@@ -206,7 +249,8 @@ def daily_settlement(
         batch = store.run_output("settlements", run_id)
 
         paid = batch.filter(F.col("tran_code") == CREDIT_CODE)
-        store.write("stamps", run_id, stamp_transactions(ledger, paid, tables.terminals, tables.merchants))
+        store.write("stamps", run_id, stamp_transactions(pending, paid, tables.terminals, tables.merchants))
+        store.write("open", run_id, unpaid_rows(pending, paid, tables.terminals, tables.merchants))
 
         documents = bank_file(with_file(batch, day), settings.variables, settings.organisation).unionByName(
             banking_summary(spark, history.unionByName(batch.select(*schemas.SETTLEMENT_COLUMNS)), day)
@@ -222,3 +266,53 @@ def daily_settlement(
 
 def last_run_id(store: SettlementStore) -> int:
     return int(store.events().agg(F.max("run_id")).first()[0])
+
+
+def settlement_series(tables, store: SettlementStore, run_dates) -> DataFrame:
+    """Run the daily settlement for each date in turn against one store; one row per run.
+
+    A refused or failed run changes only the run events: its counts and sums are 0, and the next
+    run still starts.
+    """
+    spark = tables.spark
+    runs, parts = [], []
+    for run_no, run_date in enumerate(map(as_date, run_dates), 1):
+        try:
+            daily_settlement(tables, store, run_date)
+        except Exception as exc:
+            # The run has recorded its error; one that could not even start stops the series.
+            if not runs_on(store.events(), run_date)[1]:
+                raise exc
+        run_id = last_run_id(store)
+        runs.append((run_no, run_date, run_id))
+        published = store.published_runs().filter(F.col("run_id") == run_id).count() > 0
+        if published:
+            batch = store.run_output("settlements", run_id)
+            credit = F.col("tran_code") == CREDIT_CODE
+            parts += [
+                store.run_output("ingested", run_id).agg(F.lit(run_no).alias("run_no"), F.count(F.lit(1)).alias("ingested_rows")),
+                store.run_output("stamps", run_id).agg(F.lit(run_no).alias("run_no"), F.count(F.lit(1)).alias("stamped_rows")),
+                batch.agg(
+                    F.lit(run_no).alias("run_no"),
+                    F.count(F.when(credit, 1)).alias("credits"),
+                    F.sum(F.when(credit, F.col("settle_cents"))).alias("credit_cents"),
+                    F.max(F.when(~credit, F.col("lodgement_nr"))).alias("debit_lodgement_nr"),
+                ),
+            ]
+        parts.append(store.open_rows(tables.ledger).agg(F.lit(run_no).alias("run_no"), F.count(F.lit(1)).alias("pending_rows")))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part, allowMissingColumns=True)
+    names = ["ingested_rows", "stamped_rows", "credits", "credit_cents", "pending_rows"]
+    missing = [n for n in [*names, "debit_lodgement_nr"] if n not in counts.columns]
+    counts = counts.select("*", *[F.lit(None).alias(n) for n in missing])
+    per_run = counts.groupBy("run_no").agg(
+        *[F.coalesce(F.max(n), F.lit(0)).cast("long").alias(n) for n in names],
+        F.max("debit_lodgement_nr").cast("string").alias("debit_lodgement_nr"),
+    )
+    outcomes = run_ops.run_history(store.events()).select("run_id", "outcome", "remarks")
+    listed = spark.createDataFrame(runs, "run_no bigint, run_date date, run_id bigint")
+    return listed.join(outcomes, "run_id").join(per_run, "run_no").select(
+        "run_no", "run_date", "outcome", "remarks", "ingested_rows", "stamped_rows", "credits", "credit_cents",
+        "debit_lodgement_nr", "pending_rows",
+    )

@@ -29,23 +29,26 @@ from faresettle.session import checkpointed
 
 FILE_SUFFIX = "_AWP.dat"
 
-# Fixed report text: titles, column headings and their rules, totals label and trailer.
-SYSTEM_TITLE = " " * 30 + "SMARTCARD SETTLEMENT SYSTEM"
-SUMMARY_TITLE = " " * 33 + "DAILY DESKBANK SUMMARY"
-FRAUD_TITLE = " " * 45 + "FRAUD REPORT"
-SUMMARY_HEADINGS = "Merchant ID  Merchant Name                  Account Number     Debit         Credit"
-SUMMARY_RULE = "-----------  -----------------------------  -----------------  ------------  ------------"
-FRAUD_HEADINGS = (
-    "Status            Transaction NR  Card ID            Download Date  Terminal ID  Old Amount  Value    New Amount  Transaction SEQ"
-)
-FRAUD_RULE = (
-    "----------------  --------------  -----------------  -------------  -----------  ----------  -------  ----------  ---------------"
-)
-TOTALS_RULE = " " * 63 + "------------  ------------"
-TOTALS_LABEL = "BALANCE TOTAL"
-END_OF_REPORT = " " * 41 + "***** End of Report *****"
-FRAUD_MARK = "FRAUD DETECTED >"
-AFTER_MARK = " " * 15 + ">"
+REPORT_SUFFIX = ".txt"
+
+# Columns of both reports: heading and width.
+SUMMARY_COLUMNS = [("Account", 17), ("Account name", 29), ("Merchant", 11), ("Debited", 12), ("Credited", 12)]
+FRAUD_COLUMNS = [
+    ("Card", 17), ("Transaction", 14), ("Downloaded", 10), ("Terminal", 11), ("Opening", 10), ("Taken", 9),
+    ("Closing", 10), ("Lodgement", 15), ("Chain", 6),
+]
+SUMMARY_TITLE = "Bank credits and debits of the day"
+FRAUD_TITLE = "Cards whose balances do not follow on"
+TOTALS_LABEL = "Sum of the day"
+LAST_LINE = "(end)"
+CHAIN_MARKS = {"break": "BROKEN", "after": "later"}
+
+
+def _table_head(title: str, day, columns: list[tuple[str, int]]) -> list[tuple[int, str]]:
+    """The numbered first lines of a report: title, date, and headings over a rule."""
+    names = "  ".join(name.ljust(width) for name, width in columns)
+    rule = "  ".join("-" * width for _, width in columns)
+    return list(enumerate([title, dd_mon_yyyy_upper(day), "", names, rule], 1))
 
 
 def bank_file_name(run_date, suffix: str = FILE_SUFFIX) -> str:
@@ -56,12 +59,12 @@ def bank_file_name_col(run_date: F.Column, suffix: str = FILE_SUFFIX) -> F.Colum
     return F.concat(F.lit("DS_"), F.date_format(run_date, "ddMMyyyy"), F.lit(suffix))
 
 
-def summary_file_name(report_date, suffix: str = FILE_SUFFIX) -> str:
-    return f"DailyBankingSummary_{ddmmyyyy(as_date(report_date))}{suffix}"
+def summary_file_name(report_date, suffix: str = REPORT_SUFFIX) -> str:
+    return f"BankingSummary_{ddmmyyyy(as_date(report_date))}{suffix}"
 
 
-def fraud_file_name(report_date, suffix: str = FILE_SUFFIX) -> str:
-    return f"FR_{ddmmyyyy(as_date(report_date))}{suffix}"
+def fraud_file_name(report_date, suffix: str = REPORT_SUFFIX) -> str:
+    return f"FraudReport_{ddmmyyyy(as_date(report_date))}{suffix}"
 
 
 def _doc(file_name: F.Column, line_no: F.Column, line: F.Column) -> list[F.Column]:
@@ -148,7 +151,7 @@ def _literal_lines(spark: SparkSession, file_name: str, numbered: list[tuple[int
     return spark.createDataFrame([(file_name, n, text) for n, text in numbered], "file_name string, line_no bigint, line string")
 
 
-def banking_summary(spark: SparkSession, settlements: DataFrame, report_date, suffix: str = FILE_SUFFIX) -> DataFrame:
+def banking_summary(spark: SparkSession, settlements: DataFrame, report_date) -> DataFrame:
     """The daily banking summary of ``report_date`` over the given settlement records.
 
     Code 50 is a credit; any other code, NULL included, is a debit. Lines are listed by
@@ -157,45 +160,36 @@ def banking_summary(spark: SparkSession, settlements: DataFrame, report_date, su
     from faresettle.operators.audit import settlements_on_date
 
     day = as_date(report_date)
-    name = summary_file_name(day, suffix)
-    banner = _literal_lines(
-        spark,
-        name,
-        [(1, ""), (2, SYSTEM_TITLE), (3, SUMMARY_TITLE), (4, "Date " + dd_mon_yyyy_upper(day)), (5, SUMMARY_HEADINGS), (6, SUMMARY_RULE)],
-    )
+    name = summary_file_name(day)
+    head = _table_head(SUMMARY_TITLE, day, SUMMARY_COLUMNS)
+    banner = _literal_lines(spark, name, head)
     rows = settlements_on_date(settlements, day)
     credit = F.col("tran_code") == CREDIT_CODE
-    account = fit_left(F.col("account_nr"), 10)
-    bsb = F.coalesce(format_bsb(F.col("bsb")), blanks(7))
+    gap = blanks(2)
+    account = F.concat(F.coalesce(format_bsb(F.col("bsb")), blanks(7)), fit_left(F.col("account_nr"), 10))
     amount = fit_right(cents_to_dollars(F.col("settle_cents")), 12)
-    credit_line = F.concat(
-        fit_left(F.col("merchant_id").cast("string"), 11), blanks(2), fit_left(F.col("account_title"), 29), blanks(2),
-        bsb, account, blanks(2), blanks(14), amount,
-    )
-    debit_line = F.concat(
-        blanks(11), blanks(2), fit_left(F.col("account_title"), 29), blanks(2), bsb, account, blanks(2), amount,
+    line = F.concat(
+        account, gap, fit_left(F.col("account_title"), 29), gap,
+        F.when(credit, fit_left(F.col("merchant_id").cast("string"), 11)).otherwise(blanks(11)), gap,
+        F.when(credit, blanks(12)).otherwise(amount), gap, F.when(credit, amount).otherwise(blanks(12)),
     )
-    body = rows.select(*_doc(F.lit(name), F.col("line_order") + 6, F.when(credit, credit_line).otherwise(debit_line)))
+    body = rows.select(*_doc(F.lit(name), F.col("line_order") + len(head), line))
     totals = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.when(credit, F.col("settle_cents"))), F.lit(0)).alias("credit"),
         F.coalesce(F.sum(F.when(~credit | F.col("tran_code").isNull(), F.col("settle_cents"))), F.lit(0)).alias("debit"),
     )
-    balance = F.concat(
-        F.lit(TOTALS_LABEL), blanks(50), fit_right(cents_to_dollars(F.col("debit")), 12), blanks(2), fit_right(cents_to_dollars(F.col("credit")), 12)
-    )
     trailer_lines = [
-        F.lit(TOTALS_RULE),
-        balance,
-        F.lit(" "),
-        F.lit(" "),
-        F.lit("Deskbank file Name : " + bank_file_name(day, suffix)),
-        F.lit("Dispatch Date      : " + dd_mon_yyyy(day)),
-        F.lit(END_OF_REPORT),
+        F.lit("  ".join("-" * width for _, width in SUMMARY_COLUMNS)),
+        F.concat(
+            F.lit(TOTALS_LABEL.ljust(63)), fit_right(cents_to_dollars(F.col("debit")), 12), gap, fit_right(cents_to_dollars(F.col("credit")), 12)
+        ),
+        F.lit(f"Bank file {bank_file_name(day)}, sent on {dd_mon_yyyy(day)}"),
+        F.lit(LAST_LINE),
     ]
     trailer = totals.select(
         F.posexplode(F.array(*trailer_lines)).alias("_i", "line"), "n"
-    ).select(*_doc(F.lit(name), F.col("n") + 7 + F.col("_i"), F.col("line")))
+    ).select(*_doc(F.lit(name), F.col("n") + len(head) + 1 + F.col("_i"), F.col("line")))
     return banner.unionByName(body).unionByName(trailer)
 
 
@@ -219,28 +213,30 @@ def ordered_offsets(keys: DataFrame, key: str, size: str, group: str | None = No
     return local.join(F.broadcast(bases), part_by).select(*cols, (F.col("_base") + F.col("_local")).cast("long").alias("offset"))
 
 
-def fraud_part_names(report_date, parts: int, suffix: str = FILE_SUFFIX) -> list[str]:
+def fraud_part_names(report_date, parts: int) -> list[str]:
     """File names of a fraud report split into ``parts`` files (one name when not split)."""
-    name = fraud_file_name(report_date, suffix)
+    name = fraud_file_name(report_date)
     if parts == 1:
         return [name]
     stem, dot, ext = name.rpartition(".")
     return [f"{stem}_{k + 1:04d}of{parts:04d}{dot}{ext}" for k in range(parts)]
 
 
-def fraud_report(spark: SparkSession, trail: DataFrame, report_date, suffix: str = FILE_SUFFIX, parts: int = 1) -> DataFrame:
+def fraud_report(spark: SparkSession, trail: DataFrame, report_date, parts: int = 1) -> DataFrame:
     """The fraud report: banner, every row of each flagged card in card order, trailer.
 
-    Cards are listed by card id. Fields use the headings' widths (129 characters in all);
+    Cards are listed by card id. Fields use the headings' widths;
     a value wider than its column widens the line instead of being cut. The report grows
     with the ledger, so ``parts`` > 1 splits it by a hash of the card id into that many
     complete reports, each written by its own task.
     """
     day = as_date(report_date)
-    names = fraud_part_names(day, parts, suffix)
-    header = [(1, ""), (2, SYSTEM_TITLE), (3, FRAUD_TITLE), (4, "Date " + dd_mon_yyyy_upper(day)), (5, FRAUD_HEADINGS), (6, FRAUD_RULE)]
+    names = fraud_part_names(day, parts)
+    head = _table_head(FRAUD_TITLE, day, FRAUD_COLUMNS)
+    # Sizes, lines and totals read one result, so cards are put in order once.
+    trail = checkpointed(trail)
     banner = spark.createDataFrame(
-        [(name, n, text) for name in names for n, text in header], "file_name string, line_no bigint, line string"
+        [(name, n, text) for name in names for n, text in head], "file_name string, line_no bigint, line string"
     )
     if parts == 1:
         part_name = F.lit(names[0])
@@ -249,40 +245,27 @@ def fraud_report(spark: SparkSession, trail: DataFrame, report_date, suffix: str
     tagged = trail.withColumn("file_name", part_name)
     sizes = tagged.groupBy("file_name", "card_id").agg(F.count(F.lit(1)).alias("_n"))
     offsets = ordered_offsets(sizes, "card_id", "_n", group="file_name")
-    marker = (
-        F.when(F.col("label") == "break", F.lit(FRAUD_MARK))
-        .when(F.col("label") == "after", F.lit(AFTER_MARK))
-        .otherwise(blanks(16))
-    )
-    sep = blanks(2)
-    line = F.concat(
-        marker,
-        sep,
-        fit_right(F.col("txn_nr").cast("string"), 14),
-        sep,
+    fields = [
         pad_left_wide(F.col("card_id"), 17),
-        sep,
-        fit_right(dd_mon_yy_upper(utc_date(F.col("download_ts"))), 13),
-        sep,
+        fit_right(F.col("txn_nr").cast("string"), 14),
+        fit_right(dd_mon_yy_upper(utc_date(F.col("download_ts"))), 10),
         fit_right(F.col("terminal_id"), 11),
-        sep,
         fit_right(cents_to_dollars(F.col("old_cents")), 10),
-        sep,
-        fit_right(cents_to_dollars(F.col("amount_cents")), 7),
-        sep,
+        fit_right(cents_to_dollars(F.col("amount_cents")), 9),
         fit_right(cents_to_dollars(F.col("new_cents")), 10),
-        sep,
         pad_left_wide(F.col("lodgement_nr"), 15),
-    )
+        fit_left(F.when(F.col("label") == "break", CHAIN_MARKS["break"]).when(F.col("label") == "after", CHAIN_MARKS["after"]), 6),
+    ]
+    line = F.concat_ws("  ", *fields)
     body = tagged.join(offsets, ["file_name", "card_id"]).select(
-        *_doc(F.col("file_name"), F.col("offset") + F.col("position") + 6, line)
+        *_doc(F.col("file_name"), F.col("offset") + F.col("position") + len(head), line)
     )
     counts = tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("_c"))
     totals = spark.createDataFrame([(n,) for n in names], "file_name string").join(counts, "file_name", "left").select(
         "file_name", F.coalesce(F.col("_c"), F.lit(0)).alias("n")
     )
-    trailer_lines = [F.lit("-" * 129), F.lit(" "), F.lit(" "), F.lit("Dispatch Date      : " + dd_mon_yyyy(day)), F.lit(END_OF_REPORT)]
+    trailer_lines = [F.lit("  ".join("-" * width for _, width in FRAUD_COLUMNS)), F.lit(f"Sent on {dd_mon_yyyy(day)}"), F.lit(LAST_LINE)]
     trailer = totals.select("file_name", "n", F.posexplode(F.array(*trailer_lines)).alias("_i", "line")).select(
-        *_doc(F.col("file_name"), F.col("n") + 7 + F.col("_i"), F.col("line"))
+        *_doc(F.col("file_name"), F.col("n") + len(head) + 1 + F.col("_i"), F.col("line"))
     )
     return banner.unionByName(body).unionByName(trailer)

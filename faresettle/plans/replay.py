@@ -111,6 +111,8 @@ def replay_batches(payments: DataFrame, merchants: DataFrame, settings, offset:
     org = settings.organisation
     variables = settings.variables
     per_date = payments.groupBy("run_date").agg(F.count(F.lit(1)).alias("_m"), F.sum("settle_cents").alias("_total"))
+    fits = F.when(F.col("_m") >= MAX_RECORDS, F.raise_error(F.lit("bank file exceeds 999999 records"))).otherwise(F.lit(True))
+    per_date = per_date.filter(fits)
     # One row per run date: a bounded window over the range.
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_date.select(
@@ -158,8 +160,7 @@ def replay_batches(payments: DataFrame, merchants: DataFrame, settings, offset:
         (F.col("_m") + 1).cast("long").alias("seq"),
         "run_date",
     )
-    capacity = F.when(F.col("seq") > MAX_RECORDS, F.raise_error(F.lit("bank file exceeds 999999 records"))).otherwise(F.lit(True))
-    batch = credit_rows.unionByName(debit_rows).filter(capacity)
+    batch = credit_rows.unionByName(debit_rows)
     return batch.withColumn("file_name", bank_file_name_col(F.col("run_date")))
 
 

@@ -70,6 +70,11 @@ def scan_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "card_feed")
 
 
+def open_tables(spark: SparkSession, source) -> Tables:
+    """``source`` itself if it is a :class:`Tables` already, else the tables of that folder."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
+
+
 class Tables:
     """Lazily loaded tables of one input folder; each is read at most once per instance."""
 

@@ -62,25 +62,40 @@ def test_unparseable_numbers_read_as_null(spark, tmp_path):
     assert row.settle_cents is None and row.tran_code == 50 and row.account_title == "ALPHA CAFE"
 
 
+def test_summary_lists_credits_and_debits(spark, small_dir):
+    records = jobs.settlements_on_date(spark, small_dir).orderBy("line_order").collect()
+    lines = [r.line for r in jobs.banking_summary(spark, small_dir).orderBy("line_no").collect()]
+    assert records and len(lines) == len(records) + 9
+    dollars = lambda cents: "" if cents is None else f"{cents / 100:.2f}"
+    for record, line in zip(records, lines[5:]):
+        sides = (line[63:75].strip(), line[77:].strip())
+        credit = record.tran_code == 50
+        assert sides == (("", dollars(record.settle_cents)) if credit else (dollars(record.settle_cents), ""))
+    sums = [sum(r.settle_cents or 0 for r in records if (r.tran_code == 50) == credit) for credit in (False, True)]
+    total = lines[5 + len(records) + 1]
+    assert [total[63:75].strip(), total[77:].strip()] == [dollars(c) for c in sums]
+
+
 def test_fraud_report_lines_are_numbered_densely(spark, small_dir):
     lines = jobs.fraud_report(spark, small_dir).collect()
     numbers = sorted(r.line_no for r in lines)
     assert numbers == list(range(1, len(lines) + 1))
-    body = [r for r in lines if 6 < r.line_no <= len(lines) - 5]
-    assert body and all(len(r.line) == 129 for r in body)
+    body = [r for r in lines if 5 < r.line_no <= len(lines) - 3]
+    rule = next(r.line for r in lines if r.line_no == 5)
+    assert body and all(len(r.line) == len(rule) for r in body)
 
 
 def test_fraud_report_split_by_card_hash(spark, small_dir):
     whole = jobs.fraud_report(spark, small_dir).collect()
     split = jobs.fraud_report(spark, small_dir, parts=3).collect()
     names = sorted({r.file_name for r in split})
-    assert names == ["FR_02122025_AWP_0001of0003.dat", "FR_02122025_AWP_0002of0003.dat", "FR_02122025_AWP_0003of0003.dat"]
+    assert names == [f"FraudReport_02122025_{k:04d}of0003.txt" for k in (1, 2, 3)]
     for name in names:
         lines = sorted((r for r in split if r.file_name == name), key=lambda r: r.line_no)
         assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
-        assert lines[-1].line.endswith("***** End of Report *****")
+        assert lines[-1].line == documents.LAST_LINE
     def body(rows, n):
-        return sorted(r.line for r in rows if 6 < r.line_no <= n - 5)
+        return sorted(r.line for r in rows if 5 < r.line_no <= n - 3)
 
     split_body = []
     for name in names:

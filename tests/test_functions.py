@@ -33,7 +33,7 @@ def test_date_labels(spark):
     row = date_labels(history).first()
     assert (row.date_text, row.dispatch_text, row.header_date, row.lodgement_prefix) == ("14-NOV-2025", "14 Nov 2025", "141125", "20251114")
     assert (row.bank_file_name, row.summary_file_name, row.fraud_file_name) == (
-        "DS_14112025_AWP.dat", "DailyBankingSummary_14112025_AWP.dat", "FR_14112025_AWP.dat")
+        "DS_14112025_AWP.dat", "BankingSummary_14112025.txt", "FraudReport_14112025.txt")
 
 
 def test_dollars_to_cents(spark):

@@ -121,9 +121,9 @@ def test_second_attempt_same_day_is_refused(runs):
 def test_day_without_dues_writes_only_a_zero_summary(runs):
     assert runs["16"] == []
     names = {r.file_name for r in runs["16_docs"]}
-    assert names == {"DailyBankingSummary_16012024_AWP.dat"}
-    balance = [r.line for r in runs["16_docs"] if r.line.startswith("BALANCE TOTAL")]
-    assert balance == ["BALANCE TOTAL" + " " * 50 + "0.00".rjust(12) + "  " + "0.00".rjust(12)]
+    assert names == {"BankingSummary_16012024.txt"}
+    balance = [r.line for r in runs["16_docs"] if r.line.startswith("Sum of the day")]
+    assert balance == ["Sum of the day".ljust(63) + "0.00".rjust(12) + "  " + "0.00".rjust(12)]
 
 
 def test_month_end_flushes_small_positive_totals(runs):

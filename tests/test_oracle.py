@@ -26,6 +26,7 @@ CASES = {
     "first_break_per_card": cards.FIRST_BREAK_PER_CARD_SQL,
     "flagged_card_history": cards.FLAGGED_CARD_HISTORY_SQL,
     "card_balances": cards.CARD_BALANCES_SQL,
+    "terminal_breaks": cards.TERMINAL_BREAKS_SQL,
     "ingest_new": ingest.INGEST_NEW_SQL,
     "run_history": runs.RUN_HISTORY_SQL,
     "run_admission": runs.RUN_ADMISSION_SQL,

@@ -70,3 +70,8 @@ def test_card_windows_are_partitioned(spark, small_dir):
     text = plan_text(jobs.fraud_trail(spark, small_dir))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\]", text)
     assert windows and all("card_id" in w for w in windows)
+
+
+def test_report_range_reaches_the_scan(spark, small_dir):
+    assert "GreaterThanOrEqual(created_ts" in plan_text(jobs.summary_totals(spark, small_dir))
+    assert "GreaterThanOrEqual(txn_nr" in plan_text(jobs.ignored_corrections(spark, small_dir))

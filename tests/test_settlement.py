@@ -68,8 +68,8 @@ def test_conflicting_copies_and_null_keys_fail(spark, small_dir):
 
 
 def test_published_run_conserves_cents(spark, small_dir):
-    store, run_id, batch = jobs.run_published(spark, small_dir, MONTH_END)
-    t = Tables(spark, small_dir)
+    tables, run_id, batch = jobs.run_published(spark, small_dir, MONTH_END)
+    store, t = tables.store, tables.base
     ledger = store.ledger(t.ledger)
     before = t.ledger.agg(F.sum("amount_cents")).first()[0]
     ingested = store.published("ingested").agg(F.sum("amount_cents")).first()[0] or 0
@@ -79,7 +79,28 @@ def test_published_run_conserves_cents(spark, small_dir):
     settled_before = t.ledger.filter("lodgement_nr IS NOT NULL").agg(F.sum("amount_cents")).first()[0]
     assert stamped == settled_before + run_credits
     names = {r.file_name for r in store.documents(run_id).collect()}
-    assert names == {"DS_31122025_AWP.dat", "DailyBankingSummary_31122025_AWP.dat"}
+    assert names == {"DS_31122025_AWP.dat", "BankingSummary_31122025.txt"}
+
+
+def test_series_continues_one_store(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    store = daily.SettlementStore(spark, str(tmp_path / "series"))
+    dates = [MONTH_END, MONTH_END, "2026-01-31"]
+    first, refused, last = daily.settlement_series(t, store, dates).orderBy("run_no").collect()
+    assert (first.outcome, refused.outcome, last.outcome) == ("SUCCESS", "FAILURE", "SUCCESS")
+    assert refused.remarks == "Run has already been run today"
+    assert (refused.ingested_rows, refused.stamped_rows, refused.credits, refused.credit_cents) == (0, 0, 0, 0)
+    assert refused.debit_lodgement_nr is None and refused.pending_rows == first.pending_rows
+    assert last.pending_rows == first.pending_rows + last.ingested_rows - last.stamped_rows
+    # Counters continue without a gap, no row is paid twice, and the open rows are the ledger's.
+    counters = sorted(int(r.lodgement_nr[8:]) for r in store.published("settlements").collect())
+    assert counters == list(range(counters[0], counters[0] + first.credits + last.credits + (last.credits > 0) + 1))
+    stamps = store.published("stamps")
+    assert stamps.count() == stamps.select("txn_nr").distinct().count() == first.stamped_rows + last.stamped_rows
+    after = daily.SettledTables(t, store)
+    assert after.ledger.filter("lodgement_nr IS NULL").count() == last.pending_rows
+    # A later run starts from the open rows alone.
+    assert "stamps" not in store.open_rows(t.ledger)._jdf.queryExecution().toString()
 
 
 def test_stopped_run_leaves_nothing_and_retry_pays_once(spark, small_dir, tmp_path):
