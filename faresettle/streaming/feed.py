@@ -74,12 +74,23 @@ class CommittedOutputs:
         return marks.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
     def is_committed(self, epoch: int) -> bool:
-        """Whether a finished commit marker for ``epoch`` exists (a file listing, no job)."""
-        prefix = f"{epoch + 1:012d}-"
-        for folder in list_folders(self.spark, f"{self.root}/commits"):
-            if folder.rsplit("/", 1)[-1].startswith(prefix) and path_exists(self.spark, f"{folder}/_SUCCESS"):
-                return True
-        return False
+        return self.committed_attempt(f"{epoch + 1:012d}") is not None
+
+    def committed_attempt(self, marks: str) -> str | None:
+        """The attempt that the epoch with the marker folder ``marks`` committed (a file listing, no job)."""
+        for folder in list_folders(self.spark, f"{self.root}/commits/{marks}"):
+            if path_exists(self.spark, f"{folder}/_SUCCESS"):
+                return folder.rsplit("/", 1)[-1]
+        return None
+
+    def latest(self, kind: str, schema: T.StructType) -> DataFrame:
+        """Rows of ``kind`` from the last committed attempt alone."""
+        for marks in reversed(list_folders(self.spark, f"{self.root}/commits")):
+            attempt = self.committed_attempt(marks.rsplit("/", 1)[-1])
+            path = f"{self.root}/{kind}/attempt={attempt}"
+            if attempt and path_exists(self.spark, path):
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def new_attempt(self, epoch: int) -> str:
         return f"{epoch + 1:012d}-{uuid.uuid4().hex[:12]}"
@@ -89,7 +100,7 @@ class CommittedOutputs:
 
     def commit(self, epoch: int, attempt: str) -> None:
         marker = self.spark.createDataFrame([(epoch, attempt)], COMMITS).coalesce(1)
-        marker.write.parquet(f"{self.root}/commits/{attempt}")
+        marker.write.parquet(f"{self.root}/commits/{epoch + 1:012d}/{attempt}")
 
     def read(self, kind: str, schema: T.StructType) -> DataFrame:
         """Rows of ``kind`` from committed attempts, with their ``epoch``."""
@@ -201,9 +212,7 @@ class FeedIngest:
 
     def totals(self) -> DataFrame:
         """Per-merchant totals of all rows ingested so far, from the latest committed batch."""
-        snapshots = self.outputs.read("totals", TOTALS)
-        latest = snapshots.agg(F.max("epoch").alias("epoch"))
-        return snapshots.join(latest, "epoch").select(*TOTALS.fieldNames())
+        return self.outputs.latest("totals", TOTALS)
 
     def breaks(self) -> DataFrame:
         """Current balance breaks: per card, those of the latest committed batch touching it."""

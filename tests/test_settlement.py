@@ -146,3 +146,18 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert first == second
+
+
+def test_control_totals_of_a_run(spark, small_dir, plan):
+    totals = jobs.control_totals(spark, small_dir, MONTH_END).collect()
+    credits = [r.settle_cents for r in plan.batch.collect() if r.tran_code == 50]
+    assert [tuple(r) for r in totals] == [(0, sum(credits), sum(credits), len(credits) + 1)]
+
+
+def test_estimated_cards_are_close(spark, small_dir):
+    feed = Tables(spark, small_dir).feed
+    days = feed.groupBy(F.to_date("download_ts").alias("download_date"))
+    exact = {r.download_date: r.n for r in days.agg(F.count_distinct("card_id").alias("n")).collect()}
+    estimated = {r[0]: r.cards_estimate for r in jobs.approx_distinct_cards(spark, small_dir).collect()}
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[day] - n) <= max(1, 0.05 * n) for day, n in exact.items())
