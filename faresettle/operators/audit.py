@@ -14,6 +14,7 @@ from faresettle.functions.dates import as_date, utc_date, utc_instant
 from faresettle.operators.attribution import lacking, pending_transactions, terminal_owners
 from faresettle.operators.ingest import in_key_range
 from faresettle.operators.settle import CREDIT_CODE, CREDIT_FLAG, DEBIT_CODE
+from faresettle.session import checkpointed
 
 import datetime as dt
 
@@ -327,10 +328,21 @@ def created_between(settlements: DataFrame, start: dt.date, end: dt.date) -> Dat
 
 
 def settlements_on_date(settlements: DataFrame, report_date) -> DataFrame:
-    """Settlement records created on one UTC day, ranked by lodgement number."""
+    """Settlement records created on one UTC day, ranked by lodgement number.
+
+    Each range of lodgement numbers is ranked on its own and starts after the records of the ranges
+    before it, so no task gets the whole day.
+    """
     day = as_date(report_date)
-    rows = created_between(settlements, day, day)
-    return rows.select(
+    records = created_between(settlements, day, day).repartitionByRange("lodgement_nr")
+    rows = checkpointed(records.withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    starts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
+    )
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy("lodgement_nr"))
+    return rows.withColumn("_rank", rank).join(F.broadcast(starts), "_range").select(
         "lodgement_nr",
         "merchant_id",
         "tran_code",
@@ -338,7 +350,7 @@ def settlements_on_date(settlements: DataFrame, report_date) -> DataFrame:
         "bsb",
         "account_nr",
         F.substring("account_title", 1, 29).alias("account_title"),
-        F.row_number().over(Window.orderBy("lodgement_nr")).cast("long").alias("line_order"),
+        (F.col("_start") + F.col("_rank")).cast("long").alias("line_order"),
     )
 
 
