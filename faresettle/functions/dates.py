@@ -9,7 +9,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
@@ -44,6 +44,12 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
+def dates_between(spark: SparkSession, start, end, name: str) -> DataFrame:
+    """One row per date from ``start`` to ``end``, both included, in the column ``name``."""
+    start, end = as_date(start), as_date(end)
+    return spark.range(0, (end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
+
+
 def is_month_end(d: Column) -> Column:
     return d == F.last_day(d)
 

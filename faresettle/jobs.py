@@ -15,12 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresettle.functions.dates import as_date, epoch_seconds as epoch_seconds_expr
+from faresettle.functions.dates import as_date, dates_between, epoch_seconds as epoch_seconds_expr
 from faresettle.functions.money import cents_to_dollars as cents_to_dollars_expr
 from faresettle.functions.money import dollars_to_cents as dollars_to_cents_expr
 from faresettle.functions.text import fit_left, format_bsb as format_bsb_expr, zero_pad_text
-from faresettle.operators import attribution, audit, cards, config, ingest, runs, settle
-from faresettle.plans import daily, documents, replay
+from faresettle.operators import attribution, audit, blockers, cards, config, ingest, runs, settle
+from faresettle.plans import daily, documents, replay, statements
+from faresettle.schemas import SETTLEMENT_COLUMNS
 from faresettle.session import checkpointed, scratch_path
 from faresettle.sources import documents as docio
 from faresettle.sources.tables import open_tables
@@ -37,6 +38,8 @@ HISTORY_END = dt.date(2025, 11, 30)
 ADMISSION_END = dt.date(2025, 12, 31)
 # A day, a second attempt on it, the day after, and two month ends.
 SERIES_DATES = (RUN_DATE, RUN_DATE, dt.date(2025, 12, 3), MONTH_END_DATE, dt.date(2026, 1, 31))
+# Size of one file of a long fraud report.
+FRAUD_FILE_ROWS = 1_000_000
 
 
 # ---------------------------------------------------------------------------------------
@@ -296,6 +299,15 @@ HAVING sum(p.amount_cents) > 0
 """
 
 
+def payment_blockers(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """What would stop the bank file of a run: bank details of due merchants and the payer, and settings."""
+    t = open_tables(spark, tables_dir)
+    minimum = config.resolve_run_settings(t, need_organisation=False).minimum_for(run_date)
+    ledger = ingest.with_ingested(t.ledger, ingest.ingest_new(t.feed, t.ledger, as_of=run_date))
+    due = checkpointed(settle.merchant_totals(ledger, t.terminals, t.merchants, minimum))
+    return blockers.payment_blockers(due, t.settings, t.organisations)
+
+
 # ---------------------------------------------------------------------------------------
 # The published daily run
 # ---------------------------------------------------------------------------------------
@@ -476,7 +488,41 @@ def card_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, parts: int = 1) -> DataFrame:
     """The fraud report over the whole ledger, optionally split into ``parts`` files."""
-    return documents.fraud_report(spark, cards.fraud_trail(open_tables(spark, tables_dir).ledger), report_date, parts=parts)
+    trail = checkpointed(cards.fraud_trail(open_tables(spark, tables_dir).ledger))
+    return documents.fraud_report(spark, trail, report_date, parts=parts)
+
+
+def report_files(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, folder: str | None = None) -> DataFrame:
+    """Write the banking summary of every past settlement day and the fraud report; list what each holds.
+
+    The files go to ``folder``, where they replace reports of the same name, or to a fresh one. A long fraud
+    report spans several files.
+    """
+    t = open_tables(spark, tables_dir)
+    ranked = audit.ranked_by_day(t.settlements)
+    lines = checkpointed(audit.summary_lines(ranked, ranked.select("report_date").distinct()))
+    trail = checkpointed(cards.fraud_trail(t.ledger))
+    held = trail.agg(F.count(F.lit(1)).alias("record_lines"), F.countDistinct("card_id").alias("flagged_cards"))
+    parts = 1 + held.first()["record_lines"] // FRAUD_FILE_ROWS
+    reports = documents.banking_summaries(lines).unionByName(documents.fraud_report(spark, trail, report_date, parts=parts))
+    docio.write_documents(reports, folder or scratch_path(spark, "reports"))
+    summaries = lines.filter(F.col("line_kind") == "total").select(
+        F.lit("summary").alias("kind"),
+        "report_date",
+        (F.col("line_order") - 1).alias("record_lines"),
+        "debit_cents",
+        "credit_cents",
+        F.lit(None).cast("long").alias("flagged_cards"),
+    )
+    fraud = held.select(
+        F.lit("fraud").alias("kind"),
+        F.lit(as_date(report_date)).alias("report_date"),
+        "record_lines",
+        F.lit(None).cast("long").alias("debit_cents"),
+        F.lit(None).cast("long").alias("credit_cents"),
+        "flagged_cards",
+    )
+    return summaries.unionByName(fraud)
 
 
 # ---------------------------------------------------------------------------------------
@@ -489,14 +535,46 @@ def settlement_replay(spark: SparkSession, tables_dir: str, start=REPLAY_START,
     return replay.settlement_replay(t.feed, t.ledger, t.terminals, t.merchants, dmin, start, end)
 
 
-def _replay_files(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+def merchant_statements(spark: SparkSession, tables_dir: str, start=REPLAY_START, end=REPLAY_END) -> DataFrame:
+    """Every merchant's monthly statement over the daily runs from ``start`` to ``end``."""
     t = open_tables(spark, tables_dir)
+    dmin = config.resolve_run_settings(t, need_organisation=False).dmin_cents
+    # One row per merchant and active day; new amounts and payments read one result.
+    sums = checkpointed(replay.daily_merchant_sums(t.feed, t.ledger, t.terminals, t.merchants, start, end))
+    return statements.merchant_statements(sums, t.merchants, dmin, start, end)
+
+
+def _replayed(t, start, end) -> tuple[DataFrame, config.RunSettings]:
+    """The numbered batches of every run date with payments, and the settings behind them."""
     sources = [t.settlements.select("lodgement_nr"), t.ledger.select("lodgement_nr")]
     settings = config.resolve_run_settings(t, counter_sources=sources)
     payments = replay.settlement_replay(t.feed, t.ledger, t.terminals, t.merchants, settings.dmin_cents, start, end)
     # One row per payment; header, details and footer read one result.
     payments = checkpointed(payments)
-    return replay.replay_bank_files(payments, t.merchants, settings, settings.offset)
+    return replay.replay_batches(payments, t.merchants, settings, settings.offset), settings
+
+
+def _replay_files(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+    batches, settings = _replayed(open_tables(spark, tables_dir), start, end)
+    return documents.bank_file(batches, settings.variables, settings.organisation)
+
+
+def settlement_replay_documents(
+    spark: SparkSession, tables_dir: str, start=REPLAY_START, end=REPLAY_END, folder: str | None = None
+) -> DataFrame:
+    """Write the bank files and the banking summary of every run date of the range; returns the summaries' content.
+
+    A summary lists the day's earlier settlement records too. The files go to ``folder``, where they
+    replace those of the same name, or to a fresh one.
+    """
+    t = open_tables(spark, tables_dir)
+    batches, settings = _replayed(t, start, end)
+    earlier = audit.created_between(t.settlements, as_date(start), as_date(end))
+    ranked = audit.ranked_by_day(earlier.select(*SETTLEMENT_COLUMNS).unionByName(batches.select(*SETTLEMENT_COLUMNS)))
+    lines = checkpointed(audit.summary_lines(ranked, dates_between(spark, start, end, "report_date")))
+    files = documents.bank_file(batches, settings.variables, settings.organisation).unionByName(documents.banking_summaries(lines))
+    docio.write_documents(files, folder or scratch_path(spark, "replay-documents"))
+    return lines
 
 
 def replay_bank_files(spark: SparkSession, tables_dir: str, start=REPLAY_START, end=REPLAY_END) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresettle.functions.dates import as_date, utc_date, utc_instant
+from faresettle.functions.dates import as_date, dates_between, utc_date, utc_instant
+from faresettle.functions.text import format_bsb
 from faresettle.operators.attribution import lacking, pending_transactions, terminal_owners
 from faresettle.operators.ingest import in_key_range
 from faresettle.operators.settle import CREDIT_CODE, CREDIT_FLAG, DEBIT_CODE
@@ -327,22 +328,22 @@ def created_between(settlements: DataFrame, start: dt.date, end: dt.date) -> Dat
     return settlements.filter((created >= utc_instant(start)) & (created < utc_instant(end + dt.timedelta(days=1))))
 
 
-def settlements_on_date(settlements: DataFrame, report_date) -> DataFrame:
-    """Settlement records created on one UTC day, ranked by lodgement number.
+def ranked_by_day(settlements: DataFrame) -> DataFrame:
+    """Settlement records with ``report_date``, their UTC day, and ``line_order``, their rank in it by lodgement number.
 
-    Each range of lodgement numbers is ranked on its own and starts after the records of the ranges
-    before it, so no task gets the whole day.
+    Each range of lodgement numbers is ranked on its own and starts after the day's records in the ranges
+    before it, so no task gets a whole day. Records without a time belong to no day and are left out.
     """
-    day = as_date(report_date)
-    records = created_between(settlements, day, day).repartitionByRange("lodgement_nr")
-    rows = checkpointed(records.withColumn("_range", F.spark_partition_id()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition.
-    starts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
+    dated = settlements.withColumn("report_date", _day("created_ts")).repartitionByRange("report_date", "lodgement_nr")
+    rows = checkpointed(dated.withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("report_date").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Ranges follow the days, so there are at most as many rows as partitions and days together.
+    starts = rows.groupBy("report_date", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "report_date", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
     )
-    rank = F.row_number().over(Window.partitionBy("_range").orderBy("lodgement_nr"))
-    return rows.withColumn("_rank", rank).join(F.broadcast(starts), "_range").select(
+    rank = F.row_number().over(Window.partitionBy("report_date", "_range").orderBy("lodgement_nr"))
+    return rows.withColumn("_rank", rank).join(F.broadcast(starts), ["report_date", "_range"]).select(
+        "report_date",
         "lodgement_nr",
         "merchant_id",
         "tran_code",
@@ -354,6 +355,45 @@ def settlements_on_date(settlements: DataFrame, report_date) -> DataFrame:
     )
 
 
+def settlements_on_date(settlements: DataFrame, report_date) -> DataFrame:
+    """Settlement records created on one UTC day, ranked by lodgement number."""
+    day = as_date(report_date)
+    return ranked_by_day(created_between(settlements, day, day)).drop("report_date")
+
+
+def summary_lines(ranked: DataFrame, days: DataFrame) -> DataFrame:
+    """What the banking summary of every date in ``days`` shows: its records in order, then its totals.
+
+    ``ranked`` comes from :func:`ranked_by_day` and holds no other dates. Code 50 is a credit; any other
+    code, NULL included, is a debit. A date without records has just its totals, both 0.
+    """
+    credit = F.col("tran_code").eqNullSafe(F.lit(CREDIT_CODE))
+    records = ranked.select(
+        "report_date",
+        "line_order",
+        F.when(credit, "credit").otherwise("debit").alias("line_kind"),
+        F.when(credit, F.col("merchant_id")).alias("merchant_id"),
+        "account_title",
+        F.concat_ws("", format_bsb(F.col("bsb")), F.col("account_nr")).alias("account"),
+        F.when(~credit, F.col("settle_cents")).alias("debit_cents"),
+        F.when(credit, F.col("settle_cents")).alias("credit_cents"),
+    )
+    sums = records.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("debit_cents").alias("_debit"), F.sum("credit_cents").alias("_credit")
+    )
+    totals = days.join(sums, "report_date", "left").select(
+        "report_date",
+        (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("long").alias("line_order"),
+        F.lit("total").alias("line_kind"),
+        F.lit(None).cast("long").alias("merchant_id"),
+        F.lit(None).cast("string").alias("account_title"),
+        F.lit(None).cast("string").alias("account"),
+        F.coalesce(F.col("_debit"), F.lit(0)).cast("long").alias("debit_cents"),
+        F.coalesce(F.col("_credit"), F.lit(0)).cast("long").alias("credit_cents"),
+    )
+    return records.unionByName(totals)
+
+
 SETTLEMENTS_ON_DATE_SQL = """
 SELECT lodgement_nr, merchant_id, tran_code, settle_cents, bsb, account_nr,
        substr(account_title, 1, 29) AS account_title,
@@ -366,7 +406,7 @@ WHERE created_ts >= TIMESTAMPTZ '2025-11-14 00:00:00+00' AND created_ts < TIMEST
 def summary_totals(spark: SparkSession, settlements: DataFrame, start, end) -> DataFrame:
     """Per date: debit and credit totals as the banking summary prints them, and record count."""
     start, end = as_date(start), as_date(end)
-    days = spark.range(0, (end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("report_date"))
+    days = dates_between(spark, start, end, "report_date")
     credit = F.col("tran_code") == CREDIT_CODE
     per_day = created_between(settlements, start, end).groupBy(_day("created_ts").alias("report_date")).agg(
         F.sum(F.when(credit, F.col("settle_cents"))).alias("_credit"),

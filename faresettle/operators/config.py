@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresettle.functions.dates import as_date
+from faresettle.functions.dates import as_date, dates_between
 from faresettle.functions.money import dollars_text_to_cents
 
 class ConfigurationError(ValueError):
@@ -125,11 +125,7 @@ def minimum_cents_for(day, dmin_cents: int) -> int:
 def minimum_settlement(spark: SparkSession, references: DataFrame, start, end) -> DataFrame:
     """Threshold in cents for every run date from ``start`` to ``end`` inclusive."""
     dmin = dollars_text_to_cents(resolve_reference(references, "DMIN"))
-    start, end = as_date(start), as_date(end)
-    days = spark.range(0, (end - start).days + 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_date")
-    )
-    return days.select(
+    return dates_between(spark, start, end, "run_date").select(
         "run_date",
         F.when(F.col("run_date") == F.last_day("run_date"), F.lit(0)).otherwise(F.lit(dmin)).cast("long").alias("minimum_cents"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresettle.functions.dates import as_date, dd_mon_yy_upper, dd_mon_yyyy, dd_mon_yyyy_upper, ddmmyyyy, utc_date
+from faresettle.functions.dates import as_date, dates_between, dd_mon_yy_upper, dd_mon_yyyy, dd_mon_yyyy_upper, ddmmyyyy, utc_date
 from faresettle.functions.money import cents_to_dollars
 from faresettle.functions.text import (
     blanks,
@@ -24,6 +24,7 @@ from faresettle.functions.text import (
     zero_pad_number,
     zero_pad_text_strict,
 )
+from faresettle.operators.audit import created_between, ranked_by_day, summary_lines
 from faresettle.operators.settle import CREDIT_CODE, DEBIT_CODE
 from faresettle.session import checkpointed
 
@@ -44,11 +45,11 @@ LAST_LINE = "(end)"
 CHAIN_MARKS = {"break": "BROKEN", "after": "later"}
 
 
-def _table_head(title: str, day, columns: list[tuple[str, int]]) -> list[tuple[int, str]]:
-    """The numbered first lines of a report: title, date, and headings over a rule."""
+def _table_head(title: str, day, columns: list[tuple[str, int]]) -> list:
+    """The first lines of a report: title, date (text or column), and headings over a rule."""
     names = "  ".join(name.ljust(width) for name, width in columns)
     rule = "  ".join("-" * width for _, width in columns)
-    return list(enumerate([title, dd_mon_yyyy_upper(day), "", names, rule], 1))
+    return [title, day, "", names, rule]
 
 
 def bank_file_name(run_date, suffix: str = FILE_SUFFIX) -> str:
@@ -59,8 +60,8 @@ def bank_file_name_col(run_date: F.Column, suffix: str = FILE_SUFFIX) -> F.Colum
     return F.concat(F.lit("DS_"), F.date_format(run_date, "ddMMyyyy"), F.lit(suffix))
 
 
-def summary_file_name(report_date, suffix: str = REPORT_SUFFIX) -> str:
-    return f"BankingSummary_{ddmmyyyy(as_date(report_date))}{suffix}"
+def summary_file_name_col(report_date: F.Column) -> F.Column:
+    return F.concat(F.lit("BankingSummary_"), F.date_format(report_date, "ddMMyyyy"), F.lit(REPORT_SUFFIX))
 
 
 def fraud_file_name(report_date, suffix: str = REPORT_SUFFIX) -> str:
@@ -147,50 +148,43 @@ def with_file(batch: DataFrame, run_date, suffix: str = FILE_SUFFIX) -> DataFram
     return batch.withColumn("file_name", F.lit(bank_file_name(d, suffix))).withColumn("run_date", F.lit(d))
 
 
-def _literal_lines(spark: SparkSession, file_name: str, numbered: list[tuple[int, str]]) -> DataFrame:
-    return spark.createDataFrame([(file_name, n, text) for n, text in numbered], "file_name string, line_no bigint, line string")
-
-
 def banking_summary(spark: SparkSession, settlements: DataFrame, report_date) -> DataFrame:
     """The daily banking summary of ``report_date`` over the given settlement records.
 
-    Code 50 is a credit; any other code, NULL included, is a debit. Lines are listed by
-    lodgement number. The report is produced even when the day has no records.
+    The report is produced even when the day has no records.
     """
-    from faresettle.operators.audit import settlements_on_date
-
     day = as_date(report_date)
-    name = summary_file_name(day)
-    head = _table_head(SUMMARY_TITLE, day, SUMMARY_COLUMNS)
-    banner = _literal_lines(spark, name, head)
-    rows = settlements_on_date(settlements, day)
-    credit = F.col("tran_code") == CREDIT_CODE
+    ranked = ranked_by_day(created_between(settlements, day, day))
+    return banking_summaries(summary_lines(ranked, dates_between(spark, day, day, "report_date")))
+
+
+def banking_summaries(lines: DataFrame) -> DataFrame:
+    """One banking summary per date of ``lines``, the rows of :func:`summary_lines`.
+
+    A record becomes one line; the totals row brings the lines above and below the records.
+    """
+    day = F.col("report_date")
     gap = blanks(2)
-    account = F.concat(F.coalesce(format_bsb(F.col("bsb")), blanks(7)), fit_left(F.col("account_nr"), 10))
-    amount = fit_right(cents_to_dollars(F.col("settle_cents")), 12)
-    line = F.concat(
-        account, gap, fit_left(F.col("account_title"), 29), gap,
-        F.when(credit, fit_left(F.col("merchant_id").cast("string"), 11)).otherwise(blanks(11)), gap,
-        F.when(credit, blanks(12)).otherwise(amount), gap, F.when(credit, amount).otherwise(blanks(12)),
-    )
-    body = rows.select(*_doc(F.lit(name), F.col("line_order") + len(head), line))
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.when(credit, F.col("settle_cents"))), F.lit(0)).alias("credit"),
-        F.coalesce(F.sum(F.when(~credit | F.col("tran_code").isNull(), F.col("settle_cents"))), F.lit(0)).alias("debit"),
+    debit, credit = (fit_right(cents_to_dollars(F.col(side)), 12) for side in ("debit_cents", "credit_cents"))
+    record = F.concat(
+        fit_left(F.col("account"), 17), gap, fit_left(F.col("account_title"), 29), gap,
+        fit_left(F.col("merchant_id").cast("string"), 11), gap, debit, gap, credit,
     )
-    trailer_lines = [
-        F.lit("  ".join("-" * width for _, width in SUMMARY_COLUMNS)),
-        F.concat(
-            F.lit(TOTALS_LABEL.ljust(63)), fit_right(cents_to_dollars(F.col("debit")), 12), gap, fit_right(cents_to_dollars(F.col("credit")), 12)
-        ),
-        F.lit(f"Bank file {bank_file_name(day)}, sent on {dd_mon_yyyy(day)}"),
-        F.lit(LAST_LINE),
+    head = _table_head(SUMMARY_TITLE, F.upper(F.date_format(day, "dd-MMM-yyyy")), SUMMARY_COLUMNS)
+    tail = [
+        head[-1],
+        F.concat(F.lit(TOTALS_LABEL.ljust(63)), debit, gap, credit),
+        F.concat(F.lit("Bank file "), bank_file_name_col(day), F.lit(", sent on "), F.date_format(day, "dd MMM yyyy")),
+        LAST_LINE,
     ]
-    trailer = totals.select(
-        F.posexplode(F.array(*trailer_lines)).alias("_i", "line"), "n"
-    ).select(*_doc(F.lit(name), F.col("n") + len(head) + 1 + F.col("_i"), F.col("line")))
-    return banner.unionByName(body).unionByName(trailer)
+
+    def numbered(texts: list, before: F.Column) -> list[F.Column]:
+        return [F.struct((before + n).cast("long").alias("line_no"), F.lit(text).alias("line")) for n, text in enumerate(texts, 1)]
+
+    above = F.lit(len(head))
+    frame = numbered(head, F.lit(0)) + numbered(tail, above + F.col("line_order") - 1)
+    texts = F.when(F.col("line_kind") == "total", F.array(*frame)).otherwise(F.array(*numbered([record], above + F.col("line_order") - 1)))
+    return lines.select(summary_file_name_col(day).alias("file_name"), F.inline(texts))
 
 
 def ordered_offsets(keys: DataFrame, key: str, size: str, group: str | None = None) -> DataFrame:
@@ -228,15 +222,14 @@ def fraud_report(spark: SparkSession, trail: DataFrame, report_date, parts: int
     Cards are listed by card id. Fields use the headings' widths;
     a value wider than its column widens the line instead of being cut. The report grows
     with the ledger, so ``parts`` > 1 splits it by a hash of the card id into that many
-    complete reports, each written by its own task.
+    complete reports, each written by its own task. ``trail`` is read several times, so it
+    should be stored first.
     """
     day = as_date(report_date)
     names = fraud_part_names(day, parts)
-    head = _table_head(FRAUD_TITLE, day, FRAUD_COLUMNS)
-    # Sizes, lines and totals read one result, so cards are put in order once.
-    trail = checkpointed(trail)
+    head = _table_head(FRAUD_TITLE, dd_mon_yyyy_upper(day), FRAUD_COLUMNS)
     banner = spark.createDataFrame(
-        [(name, n, text) for name in names for n, text in head], "file_name string, line_no bigint, line string"
+        [(name, n, text) for name in names for n, text in enumerate(head, 1)], "file_name string, line_no bigint, line string"
     )
     if parts == 1:
         part_name = F.lit(names[0])

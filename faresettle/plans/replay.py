@@ -28,39 +28,54 @@ from faresettle.operators.settle import (
     RECORD_TYPE,
     RUN_HOUR,
 )
-from faresettle.plans.documents import bank_file, bank_file_name_col
+from faresettle.plans.documents import bank_file_name_col
 from faresettle.schemas import FEED_COLUMNS
 
 
 def arrivals(feed: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
-    """``(terminal_id, amount_cents, arrival)`` of every row that is pending on some run date.
+    """``(terminal_id, amount_cents, arrival, ingested)`` of every row that is pending on some run date.
 
     Pending ledger rows are there from the first run date. A feed row the ledger lacks joins
     at the first run date on or after its download day; copies collapse, and copies of one
-    transaction that disagree within the run that would ingest them fail the job.
+    transaction that disagree within the run that would ingest them fail the job. ``ingested``
+    tells feed rows from ledger rows.
     """
     start, end = as_date(start), as_date(end)
-    base = pending_transactions(ledger).select("terminal_id", "amount_cents", F.lit(start).alias("arrival"))
+    base = pending_transactions(ledger).select("terminal_id", "amount_cents", F.lit(start).alias("arrival"), F.lit(False).alias("ingested"))
     versions = unknown_to(feed.select(*FEED_COLUMNS).dropDuplicates(), ledger)
     arrival = F.greatest(utc_date(F.col("download_ts")), F.lit(start))
     versions = versions.withColumn("arrival", arrival).filter(F.col("arrival") <= F.lit(end))
     first = F.min("arrival").over(Window.partitionBy("txn_nr"))
     first_versions = versions.withColumn("_first", first).filter(F.col("arrival") == F.col("_first")).drop("_first")
-    new = _fail_on_conflicts(first_versions).select("terminal_id", "amount_cents", "arrival")
+    new = _fail_on_conflicts(first_versions).select("terminal_id", "amount_cents", "arrival", F.lit(True).alias("ingested"))
     return base.unionByName(new)
 
 
 def daily_merchant_sums(feed: DataFrame, ledger: DataFrame, terminals: DataFrame, merchants: DataFrame, start, end) -> DataFrame:
-    """``(merchant_id, arrival, cents, rows)``: newly pending cents per merchant and run date."""
+    """Newly pending rows and cents per merchant and run date.
+
+    ``cents`` and ``rows`` count all of them, ``new_cents`` and ``new_rows`` those from the feed.
+    """
+    ingested = F.col("ingested")
     per_terminal = (
         arrivals(feed, ledger, start, end)
         .groupBy("terminal_id", "arrival")
-        .agg(F.sum("amount_cents").alias("_c"), F.count(F.lit(1)).alias("_n"))
+        .agg(
+            F.sum("amount_cents").alias("_c"),
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.when(ingested, F.col("amount_cents"))).alias("_new_c"),
+            F.count(F.when(ingested, 1)).alias("_new_n"),
+        )
     )
     return (
         per_terminal.join(terminal_owners(terminals, merchants), "terminal_id")
         .groupBy("merchant_id", "arrival")
-        .agg(F.sum("_c").alias("cents"), F.sum("_n").alias("rows"))
+        .agg(
+            F.sum("_c").alias("cents"),
+            F.sum("_n").alias("rows"),
+            F.sum("_new_c").alias("new_cents"),
+            F.sum("_new_n").alias("new_rows"),
+        )
     )
 
 
@@ -70,8 +85,12 @@ def settlement_replay(feed: DataFrame, ledger: DataFrame, terminals: DataFrame,
     Equals running the daily settlement on each date from ``start`` to ``end`` in order with
     no refusals.
     """
+    return payments_of(daily_merchant_sums(feed, ledger, terminals, merchants, start, end), dmin_cents, start, end)
+
+
+def payments_of(daily: DataFrame, dmin_cents: int, start, end) -> DataFrame:
+    """The payments that follow from the sums of :func:`daily_merchant_sums`."""
     start, end = as_date(start), as_date(end)
-    daily = daily_merchant_sums(feed, ledger, terminals, merchants, start, end)
     per_merchant = daily.groupBy("merchant_id").agg(
         F.map_from_entries(F.collect_list(F.struct("arrival", F.struct("cents", "rows")))).alias("by_day")
     )
@@ -162,10 +181,3 @@ def replay_batches(payments: DataFrame, merchants: DataFrame, settings, offset:
     )
     batch = credit_rows.unionByName(debit_rows)
     return batch.withColumn("file_name", bank_file_name_col(F.col("run_date")))
-
-
-def replay_bank_files(payments: DataFrame, merchants: DataFrame, settings, offset: int) -> DataFrame:
-    """One bank file per run date with payments, as ``(file_name, line_no, line)``."""
-    batches = replay_batches(payments, merchants, settings, offset)
-    return bank_file(batches, settings.variables, settings.organisation)
-

@@ -3,7 +3,7 @@
 import pytest
 
 from faresettle import jobs
-from faresettle.operators import attribution, audit, cards, config, ingest, runs, settle
+from faresettle.operators import attribution, audit, blockers, cards, config, ingest, runs, settle
 
 from conftest import duck
 from helpers import canon
@@ -43,6 +43,7 @@ CASES = {
     "paying_organisation": config.PAYING_ORGANISATION_SQL,
     "minimum_settlement": config.MINIMUM_SETTLEMENT_SQL,
     "amount_mismatches": audit.AMOUNT_MISMATCHES_SQL,
+    "payment_blockers": blockers.PAYMENT_BLOCKERS_SQL,
     "month_end_settlement": jobs.MONTH_END_SETTLEMENT_SQL,
 }
 
