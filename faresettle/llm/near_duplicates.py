@@ -3,12 +3,13 @@
 Shingles are runs of five words, weighted by their frequency in the text and, mildly, by their
 rarity in the corpus. Improved consistent weighted sampling draws the same shingle from two texts
 with a probability equal to their weighted Jaccard similarity. Bands of samples put likely copies
-into common buckets; members of a bucket are linked to a neighbour each, never all to all; and links
-count only if the weighted Jaccard similarity of the whole texts is ``SIMILARITY`` or more.
+into common buckets, and two texts of a bucket are linked if the weighted Jaccard similarity of the
+whole texts is ``SIMILARITY`` or more.
 
-Texts with equal words are settled first, by their hash. Links are verified in two steps: one link
-for each document, and then those that would still join two groups. So no text is compared in vain
-inside a group that already holds together.
+Texts with equal words are settled first, by their hash. Then each text is compared with one other,
+the text around it that shares most buckets with others: edited copies are closer to their original
+than to each other. At last all texts of a bucket that are still in different groups are compared, in
+blocks of bounded size. So every pair of a bucket is either compared or already in one group.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from faresettle.llm.components import components
 from faresettle.llm.sums import tree_sum
@@ -36,8 +39,10 @@ FREQUENCIES = 1 << 18
 RARITY = 0.1
 #: Random draws that shingles share, for each sample.
 DRAWS = 1 << 14
-#: Parts of a bucket that are linked on their own before their first members are.
+#: Parts of a bucket that are summed up on their own, so that no task gets a large bucket whole.
 PARTS = 256
+#: Words of the texts that are compared at once, on either side.
+BLOCK_WORDS = 1 << 18
 #: Ids that are sent to every task to pick out their texts; beyond, texts are joined.
 SENT_IDS = 2_000_000
 PAIRS = 64
@@ -139,10 +144,10 @@ def _signatures(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                         batch.column(0).slice(row, end - row),
                         pa.array(shingles.keys[0].view(np.int64)),
                         pa.array(shingles.keys[1].view(np.int64)),
-                        pa.array(shingles.n_words > 0),
+                        pa.array(shingles.n_words, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1) * BANDS, pa.int32()), pa.array(bands.ravel())),
                     ],
-                    ["id", "key", "key2", "has_words", "bands"],
+                    ["id", "key", "key2", "n_words", "bands"],
                 )
 
     return run
@@ -172,35 +177,126 @@ def _verified(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of neighbours in the buckets of ``members`` (id, bands), each pair once.
+def with_totals(members: DataFrame, **totals: tuple[Callable, Column]) -> DataFrame:
+    """``members`` with totals over each one's bucket: by name, a sum or the like and what it is taken of."""
+    parts = members.groupBy("band", "bucket", "part").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
+    bucket = Window.partitionBy("band", "bucket")
+    whole = parts.select("band", "bucket", "part", *[total(F.col(name)).over(bucket).alias(name) for name, (total, _) in totals.items()])
+    return members.join(whole, ["band", "bucket", "part"])
 
-    A bucket is split into parts by id. Members of a part are linked in order of their next band, which
-    brings the likeliest copies together; the first members of the parts are linked in the same way. So
-    a bucket of n members gives n - 1 links, and no task gets a large bucket whole.
+
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """A row for each text of ``texts`` (id, n_words, bands) and each bucket that it shares with others.
+
+    ``size`` is the number of texts in the bucket, ``shared`` the sum of the sizes of all buckets of the text.
     """
-    following = F.element_at("bands", (F.col("band") + 1) % BANDS + 1)
-    buckets = members.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select(
-        "id", "band", "bucket", following.alias("next"), F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part")
+    buckets = texts.select(
+        "id", "n_words", F.posexplode("bands").alias("band", "bucket"), F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part")
     )
-    part = Window.partitionBy("band", "bucket", "part").orderBy("next", "id")
-    linked = buckets.withColumn("other", F.lag("id").over(part))
-    heads = linked.where("other is null").withColumn("other", F.lag("id").over(Window.partitionBy("band", "bucket").orderBy("next", "id")))
-    pairs = linked.union(heads).where("other is not null")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    members = with_totals(buckets, size=(F.sum, F.lit(1))).where("size > 1")
+    return checkpointed(members.withColumn("shared", F.sum("size").over(Window.partitionBy("id"))))
+
+
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b): each text b with the text a of its buckets that shares most with others."""
+    centred = with_totals(members, centre=(F.max, F.struct("shared", "id")))
+    return centred.where("centre.id <> id").groupBy(F.col("id").alias("b")).agg(F.max("centre")["id"].alias("a")).select("a", "b")
 
 
 def verified_pairs(pairs: DataFrame, texts: DataFrame, shared) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are similar enough; ``texts`` has (id, text)."""
-    wanted = checkpointed(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    if wanted.count() <= SENT_IDS:
-        texts = texts.join(F.broadcast(wanted), "id", "left_semi")
-    left, right = texts.select(F.col("id").alias("a"), F.col("text").alias("left")), texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    """Those of ``pairs`` (a, b) whose texts are similar enough; ``texts`` has (id, text).
+
+    A text may be the ``a`` of any number of pairs: it is copied for each part of them.
+    """
+    texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), texts)
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    left = pairs.select("a", "part").distinct().join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+    right = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+    joined = right.join(left, ["a", "part"]).select("a", "b", "left", "right")
     id_type = pairs.schema["a"].dataType.simpleString()
     return checkpointed(joined.mapInArrow(_verified(shared), f"a {id_type}, b {id_type}"))
 
 
+def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``texts`` (id, text) without most of those that are not among ``ids``."""
+    wanted = checkpointed(ids.distinct())
+    return texts.join(F.broadcast(wanted), "id", "left_semi") if wanted.count() <= SENT_IDS else texts
+
+
+def joining_links(shingles: Shingles, weights: np.ndarray, groups: np.ndarray, asks: np.ndarray, answers: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar texts that join all groups which any such link would join.
+
+    Every text that ``asks`` is compared with all that ``answers`` and are not yet in its group.
+    """
+    groups, links = groups.copy(), []
+    _, name, times = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+    places = np.argsort(name, kind="stable")
+    begins = np.cumsum(times) - times
+    total = np.bincount(shingles.text, weights, len(groups))
+    first = np.searchsorted(shingles.text, np.arange(len(groups) + 1))
+    # Originals have no shingles of their own, unlike edited copies; asked first, they settle the most.
+    common = np.bincount(shingles.text, weights * times[name], len(groups)) / np.maximum(total, 1e-300)
+    asking = np.flatnonzero(asks)
+    for i in asking[np.argsort(-common[asking], kind="stable")]:
+        open_ones = answers & (groups != groups[i])
+        if not open_ones.any():
+            continue
+        own = name[first[i] : first[i + 1]]
+        n = times[own]
+        at = places[np.repeat(begins[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        both = np.bincount(shingles.text[at], np.minimum(weights[at], np.repeat(weights[first[i] : first[i + 1]], n)), len(groups))
+        alike = np.flatnonzero(open_ones & (both >= (SIMILARITY - 1e-9) * (total[i] + total - both)))
+        joined, sample = np.unique(groups[alike], return_index=True)
+        links += [(i, j) for j in alike[sample]]
+        groups[np.isin(groups, joined)] = groups[i]
+    return links
+
+
+def _compared(shared, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
+    def run(block: pa.Table) -> pa.Table:
+        shingles = find_shingles(*text_bytes(block["text"].combine_chunks()))
+        groups = block["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        asks, answers = (block[x].to_numpy() == block[y].to_numpy() for x, y in (("row", "own_row"), ("column", "own_column")))
+        links = np.array(joining_links(shingles, weights_of(shingles, shared.value), groups, asks, answers), dtype=np.int64).reshape(-1, 2)
+        ids = block["id"].combine_chunks()
+        return pa.Table.from_arrays([ids.take(pa.array(x)) for x in links.T], schema=schema)
+
+    return run
+
+
+def remaining_links(members: DataFrame, compared: DataFrame, groups: DataFrame, texts: DataFrame, shared) -> DataFrame:
+    """Links (a, b) that join all ``groups`` (id, component) with similar texts in a common bucket.
+
+    Texts outside the group of their bucket's central text ask all texts of the bucket. Both sides are
+    dealt into blocks, and each block of askers meets each block of the bucket in a task of its own.
+    """
+    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = with_totals(checkpointed(grouped), centre=(F.max, F.struct("shared", "id", "component")))
+    # The only pair of a bucket of two may have been compared before.
+    grouped = grouped.join(compared.select(F.col("b").alias("id"), "a"), "id", "left")
+    asks = (F.col("component") != F.col("centre.component")) & ~((F.col("size") == 2) & F.col("a").eqNullSafe(F.col("centre.id")))
+    grouped = checkpointed(grouped.withColumn("asking", F.when(asks, F.col("n_words")).otherwise(0)))
+    grouped = with_totals(
+        grouped, all_asking=(F.sum, F.col("asking")), all_words=(F.sum, F.col("n_words")), set=(F.bit_xor, F.xxhash64("id"))
+    ).where("all_asking > 0")
+    # Equal buckets of several bands are compared once.
+    grouped = grouped.withColumn("first_band", F.min("band").over(Window.partitionBy("id", "size", "set"))).where("band = first_band")
+    blocks = lambda words: F.ceil(F.col(words) / BLOCK_WORDS).cast("int")
+    deal = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), n).cast("int")
+    dealt = grouped.select(
+        "id", "component", "band", "bucket", blocks("all_asking").alias("rows"), blocks("all_words").alias("columns"), "asking"
+    ).withColumn("own_row", F.when(F.col("asking") > 0, deal(F.col("rows"), "row")).otherwise(-1)).withColumn("own_column", deal(F.col("columns"), "column"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    met = F.transform(every("rows"), lambda r: F.struct(r.alias("row"), F.col("own_column").alias("column")))
+    asked = F.transform(every("columns"), lambda c: F.struct(F.col("own_row").alias("row"), c.alias("column")))
+    places = F.when(F.col("own_row") >= 0, F.array_union(met, asked)).otherwise(met)
+    dealt = checkpointed(dealt.withColumn("place", F.explode(places)).select("id", "component", "band", "bucket", "own_row", "own_column", "place.*"))
+    id_type = members.schema["id"].dataType
+    schema = to_arrow_schema(StructType([StructField("a", id_type), StructField("b", id_type)]))
+    blocks_of_texts = dealt.join(texts_of(dealt.select("id"), texts), "id").groupBy("band", "bucket", "row", "column")
+    return checkpointed(blocks_of_texts.applyInArrow(_compared(shared, schema), f"a {id_type.simpleString()}, b {id_type.simpleString()}"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, ``group_id`` (the smallest id of its group) and ``kept`` (it is that one).
 
@@ -212,22 +308,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = source.schema["id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(rarity_weights(source))
     signed = checkpointed(
-        source.mapInArrow(_signatures(shared), f"id {id_type}, key long, key2 long, has_words boolean, bands array<long>")
+        source.mapInArrow(_signatures(shared), f"id {id_type}, key long, key2 long, n_words long, bands array<long>")
     )
-    comparable = F.col("has_words") & F.col("id").isNotNull()
-    texts = signed.where(comparable).groupBy("key", "key2").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
+    comparable = (F.col("n_words") > 0) & F.col("id").isNotNull()
+    texts = signed.where(comparable).groupBy("key", "key2").agg(F.min("id").alias("id"), F.min("n_words").alias("n_words"), F.min("bands").alias("bands"))
     texts = checkpointed(texts)
-    pairs = checkpointed(candidate_pairs(texts))
-    one_each = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = verified_pairs(one_each, source, shared)
-    groups = components(links)
-    side = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    open_pairs = (
-        pairs.join(links, ["a", "b"], "left_anti").join(one_each, ["a", "b"], "left_anti")
-        .join(side("a"), "a", "left").join(side("b"), "b", "left")
-        .where(~F.coalesce("a_group", "a").eqNullSafe(F.coalesce("b_group", "b")))
-    )
-    links = links.union(verified_pairs(checkpointed(open_pairs.select("a", "b")), source, shared))
+    members = bucket_members(texts)
+    pairs = checkpointed(central_pairs(members))
+    links = verified_pairs(pairs, source, shared)
+    groups = components(links).withColumnRenamed("node", "id")
+    links = links.union(remaining_links(members, pairs, groups, source, shared))
     groups = components(links).select(F.col("node").alias("id"), "component")
     named = texts.join(groups, "id", "left").select("key", "key2", F.coalesce("component", "id").alias("group_id"))
     found = signed.select("id", "key", "key2", comparable.alias("comparable")).join(named, ["key", "key2"], "left")

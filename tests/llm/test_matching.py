@@ -6,6 +6,7 @@ import sys
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -13,6 +14,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from texts import odd_documents, sentence
 
 from faresettle.llm import components, html_text, near_duplicates, top_products, url_rules
+from faresettle.llm.words import text_bytes
 
 
 def test_components_of_paths_and_stars(spark):
@@ -35,6 +37,36 @@ def test_copies_are_grouped_and_others_left_alone(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == 40
 
 
+def test_copies_edited_in_different_places_join_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 5000)  # so that a bucket needs several blocks
+    text = sentence(5, 200).split()
+    rows = [(1000, " ".join(text))]
+    for i in range(300):  # each is about 0.85 like the original and 0.73 like most other copies
+        copy = list(text)
+        for j in range(3):
+            copy[5 + (i * 7 + j * 61) % 190] = f"edit{i}x{j}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = pa.array([t for _, t in rows])
+    rarity = near_duplicates.rarity_weights(docs)
+    bands = near_duplicates.band_hashes(near_duplicates.find_shingles(*text_bytes(texts)), rarity, len(rows))
+    met = (bands[1:] == bands[0]).any(axis=1)
+    assert met.sum() > 250
+    assert (near_duplicates.weighted_jaccard(pa.array([texts[0].as_py()] * 300), texts[1:], rarity) >= near_duplicates.SIMILARITY).all()
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert all(groups[i] == groups[1000] for i in range(300) if met[i])
+
+
+def test_every_pair_of_a_bucket_is_compared():
+    text = sentence(6, 120).split()
+    # A chain: each text is like the next one only.
+    texts = pa.array([" ".join([f"new{i}" for i in range(4 * n)] + text[4 * n :]) for n in range(12)])
+    shingles = near_duplicates.find_shingles(*text_bytes(texts))
+    every = np.ones(12, dtype=bool)
+    links = near_duplicates.joining_links(shingles, shingles.counts.astype(float), np.arange(12), every, every)
+    assert len(links) == 11
+
+
 def test_odd_documents_have_groups(spark):
     got = near_duplicates.near_duplicate_groups(odd_documents(spark)).collect()
     assert sorted((str(r.doc_id), str(r.group_id)) for r in got) == sorted(
