@@ -3,7 +3,8 @@
 Pages of one host share a layout. Every page scores its own containers by the text that they hold
 outside links; Spark adds up these votes for each host and generalised path (tags and classes,
 with numbers left out). The host's winning path then says where each of its pages keeps the main
-text. A page without that path uses its own best container.
+text: in the article around it, with its title and all its parts. A page that keeps most of its text
+elsewhere uses its own best container.
 """
 
 from __future__ import annotations
@@ -118,17 +119,38 @@ def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     return scores
 
 
+def whole_container(path: str, blocks: list[tuple[str, str, int]]) -> str:
+    """The outermost article around ``path``; without one, the nearest container around it that holds all text outside links."""
+    names = path.split("/")
+    for i, name in enumerate(names):
+        if name.partition(".")[0] == "article":
+            return "/".join(names[: i + 1])
+    for own, text, linked in blocks:
+        if 2 * linked <= len(text):
+            while not _holds(path, own):
+                path = path.rpartition("/")[0]
+    return path
+
+
+def _holds(path: str, own: str) -> bool:
+    return not path or own == path or own.startswith(f"{path}/")
+
+
 def main_text(page: str, path: str | None) -> str:
-    """Blocks of the container at ``path`` (or of the page's own best one), a line each."""
+    """Blocks of the container around ``path``, or around the page's own best one if that has over twice the text; a line each."""
     blocks = text_blocks(page)
-    for wanted in (path, None):
-        if wanted is None and blocks:
-            scores = container_scores(blocks)
-            wanted = max(scores, key=lambda p: (scores[p], p))
-        found = [text for own, text, _ in blocks if own == wanted or own.startswith(f"{wanted}/")]
-        if found:
-            return "\n".join(found)
-    return ""
+    if not blocks:
+        return ""
+    scores = container_scores(blocks)
+    best = max(scores, key=lambda p: (scores[p], p))
+    inside = lambda wanted: [b for b in blocks if _holds(wanted, b[0])]
+    size = lambda found: sum(len(text) - linked for _, text, linked in found)
+    found = inside(whole_container(best, blocks))
+    if path is not None and any(_holds(path, own) for own, _, _ in blocks):
+        agreed = inside(whole_container(path, blocks))
+        if 2 * size(agreed) >= size(found):
+            found = agreed
+    return "\n".join(text for _, text, _ in found)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,3 +128,20 @@ def test_main_text_without_page_furniture(spark):
     text = "Title & more\nFirst paragraph. Next line\nSecond link."
     assert got == [*[(i, text, len(text)) for i in range(3)], (10, "", 0), (11, "no markup", 9), (12, "", 0), (12, "", 0)]
     assert html_text.extract_text(docs.limit(0)).count() == 0
+
+
+def test_articles_are_taken_whole():
+    def text(page, path=None):
+        if path is None:
+            scores = html_text.container_scores(html_text.text_blocks(page))
+            path = max(scores, key=scores.get)
+        return html_text.main_text(page, path).split("\n")
+
+    long, longer = "Some words. " * 40, "Other words. " * 60
+    long, longer = long.strip(), longer.strip()
+    assert text(f"<body><article><h1>Title</h1><div class=content><p>{long}</div></article>") == ["Title", long]
+    assert text(f"<body><div class=post><h1>Title</h1><div class=content><p>{long}</div></div>") == ["Title", long]
+    assert text(f"<body><article><div class=intro>{long}</div><div class=details>{longer}</div></article>") == [long, longer]
+    # The path that most pages of the host use is only a small box here.
+    mixed = f"<body><article class=teaser>Read on</article><article class=story><p>{long}</article>"
+    assert text(mixed, "/body/article.teaser") == [long]
