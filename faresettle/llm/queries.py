@@ -14,6 +14,7 @@ from faresettle.llm import (
     language_model,
     near_duplicates,
     packing,
+    phrases,
     quality_model,
     quality_rules,
     top_products,
@@ -126,3 +127,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of each language of the documents."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))

@@ -110,9 +110,9 @@ class Words:
         return at, mix(total)
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """Split a chunk into words; ``lower`` hashes A-Z like a-z."""
-    inside = ~_BLANK[data]
+def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, blank: np.ndarray = _BLANK) -> Words:
+    """Split a chunk into words at the bytes that ``blank`` marks; ``lower`` hashes A-Z like a-z."""
+    inside = ~blank[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
     after = np.zeros(len(data) + 1, dtype=bool)
