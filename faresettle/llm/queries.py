@@ -17,6 +17,7 @@ from faresettle.llm import (
     phrases,
     quality_model,
     quality_rules,
+    shingle_join,
     top_products,
     url_rules,
 )
@@ -132,3 +133,8 @@ def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best phrases of each language of the documents."""
     return phrases.mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents by links between their sets of shingles."""
+    return shingle_join.shingle_groups(table(spark, tables_dir, "documents"))
