@@ -38,7 +38,7 @@ END = MIN_LETTERS // 2
 #: Residents of one task; a part with more is dealt into blocks, each visited by all who visit the part.
 BLOCK_WORDS = 20_000
 #: Different words that a task counts before it hands them on, and pairs that are compared at once.
-HELD_WORDS = 200_000
+HELD_WORDS = 100_000
 COMPARED = 1 << 18
 
 
