@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faresettle.llm.bit_table import bit_table, marked
 from faresettle.llm.words import GRAM_FACTORS, Words, chunks, find_words, mix
 from faresettle.session import checkpointed
 
@@ -32,10 +33,9 @@ CONTAINED = 80
 TOP = 2000
 SCALE = 2_000_000
 #: Bytes of text in a shard.
-SHARD_BYTES = 1 << 23
-#: Bits for each frequent word or pair, and for the whole table at most (64 MB).
-BITS_EACH, MOST_BITS = 16, 1 << 29
-SEGMENT_BITS = 1 << 20
+SHARD_BYTES = 1 << 21
+#: Bits of the table for each frequent word or pair.
+BITS_EACH = 16
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -145,30 +145,11 @@ def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranges, live = index.extended(ranges, live)
 
 
-def _bits(segment: pa.Table) -> pa.Table:
-    marks = np.zeros(SEGMENT_BITS, dtype=np.uint8)
-    marks[segment["bit"].to_numpy() % SEGMENT_BITS] = 1
-    return pa.table({"segment": segment["segment"][:1], "bits": pa.array([np.packbits(marks).tobytes()], pa.binary())})
-
-
 def frequent_bits(texts: DataFrame) -> np.ndarray:
     """A bit table in which all words and pairs of ``texts`` (lang, text) with ``MIN_COUNT`` occurrences are marked."""
     counts = texts.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = checkpointed(counts.where(F.col("n") >= MIN_COUNT).select("hash"))
-    n_bits = SEGMENT_BITS
-    while n_bits < min(MOST_BITS, BITS_EACH * frequent.count()):
-        n_bits *= 2
-    bits = frequent.select(F.pmod("hash", F.lit(n_bits)).alias("bit")).distinct()
-    parts = bits.withColumn("segment", F.floor(F.col("bit") / SEGMENT_BITS)).groupBy("segment").applyInArrow(_bits, "segment long, bits binary")
-    table = np.zeros(n_bits // 8, dtype=np.uint8)
-    for segment, marks in parts.collect():
-        table[segment * SEGMENT_BITS // 8 :][: len(marks)] = np.frombuffer(marks, dtype=np.uint8)
-    return table
-
-
-def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = (hashes & np.uint64(len(table) * 8 - 1)).astype(np.int64)
-    return (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+    return bit_table(frequent, BITS_EACH)
 
 
 def _phrase_counts(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -180,10 +161,10 @@ def _phrase_counts(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for shard, langs in _shards(batches):
             text = shard.words.text
             yield rows(langs, 0, pa.array([""] * len(langs), pa.string()), shard.words.counts)
-            known = np.flatnonzero(_marked(shared.value, shard.hashes))
+            known = np.flatnonzero(marked(shared.value, shard.hashes))
             _, first, count = np.unique(shard.hashes[known], return_index=True, return_counts=True)
             yield rows(langs.take(pa.array(text[known[first]])), 1, shard.texts(known[first], 1), count)
-            goes_on = shard.goes_on & _marked(shared.value, shard.pairs)
+            goes_on = shard.goes_on & marked(shared.value, shard.pairs)
             kept = np.flatnonzero(goes_on | np.append(False, goes_on[:-1])[: len(goes_on)])
             index, word_at = shard.index(kept, goes_on, LONGEST)
             # A pair counts where its first word goes on; longer phrases where all their pairs do.

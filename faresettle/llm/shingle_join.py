@@ -14,7 +14,7 @@ more. All such links count, without sampling or thresholds on the way:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faresettle.llm.bit_table import bit_table, marked
 from faresettle.llm.components import components
 from faresettle.llm.words import chunks, find_words, mix, segment_hashes
 from faresettle.session import checkpointed
@@ -32,6 +33,8 @@ PERCENT = 80
 FIRST_LOOK = 25
 #: Shingles in one block of a neighbourhood; larger neighbourhoods are split into blocks.
 BLOCK_SHINGLES = 4_000_000
+#: Bits for each shingle in the table of those that several sets have.
+BITS_EACH = 8
 
 
 @dataclass
@@ -63,49 +66,70 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> Sets:
     return Sets(hashes, limits, mix(total[limits[1:]] - total[limits[:-1]] + np.diff(limits).astype(np.uint64)))
 
 
-def _lists(sets: Sets, sizes: np.ndarray) -> pa.Array:
-    """The first ``sizes`` members of each set."""
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    at = np.repeat(sets.bounds[:-1] - ends[:-1], sizes) + np.arange(ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sets.members[at].view(np.int64)))
+def _lists(members: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(members.view(np.int64)))
 
 
-def _first_looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, bounds in chunks(batch.column(1)):
-            sets = shingle_sets(data, bounds)
-            first = np.minimum(sets.sizes, sets.sizes * FIRST_LOOK // 100 + 1)
-            keys = pa.array(sets.keys.view(np.int64), mask=sets.sizes == 0)
-            columns = [batch.column(0).slice(row, end - row), keys, pa.array(sets.sizes, pa.int64()), _lists(sets, first)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "size", "shingles"])
+def _first_looks(shared=None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Id, key, size and first look of each text's set; with a table ``shared``, only the shingles that it marks."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, bounds in chunks(batch.column(1)):
+                sets = shingle_sets(data, bounds)
+                sizes = np.minimum(sets.sizes, sets.sizes * FIRST_LOOK // 100 + 1)
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                members = sets.members[np.repeat(sets.bounds[:-1] - ends[:-1], sizes) + np.arange(ends[-1])]
+                if shared:
+                    kept = marked(shared.value, members)
+                    members, ends = members[kept], np.concatenate([[0], np.cumsum(kept)])[ends]
+                keys = pa.array(sets.keys.view(np.int64), mask=sets.sizes == 0)
+                columns = [batch.column(0).slice(row, end - row), keys, pa.array(sets.sizes, pa.int32()), _lists(members, ends)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "size", "shingles"])
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, bounds in chunks(batch.column(0)):
-            sets = shingle_sets(data, bounds)
-            columns = [pa.array(sets.keys.view(np.int64)), pa.array(sets.sizes, pa.int64()), _lists(sets, sets.sizes)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "shingles"])
+    return run
 
 
-def likely_sets(looked: DataFrame) -> DataFrame:
-    """Keys of the sets in ``looked`` (key, size, shingles) that share enough of their first look with others."""
-    rows = looked.where("key IS NOT NULL").select("key", "size", F.explode("shingles").alias("shingle"))
-    others = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    found = rows.select("key", "shingle").join(others.select("shingle"), "shingle").groupBy("key").agg(F.count(F.lit(1)).alias("found"))
-    # Equal sets count together.
-    sizes = looked.groupBy("key").agg(F.sum("size").alias("sizes"))
+def _whole_sets(chosen) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Key, size and shingles of the texts whose hashed id is in the table ``chosen``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).filter(pa.array(marked(chosen.value, batch.column(0).to_numpy())))
+            for _, _, data, bounds in chunks(texts):
+                sets = shingle_sets(data, bounds)
+                columns = [pa.array(sets.keys.view(np.int64)), pa.array(sets.sizes, pa.int32()), _lists(sets.members, sets.bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "size", "shingles"])
+
+    return run
+
+
+def likely_sets(source: DataFrame, known: DataFrame) -> DataFrame:
+    """Keys of the sets of ``source`` (id, text) that share enough of their first look with others.
+
+    ``known`` (key, size) has a row for each text. Equal sets count together.
+    """
+    context, id_type = source.sparkSession.sparkContext, source.schema["id"].dataType.simpleString()
+
+    def rows(shared=None) -> DataFrame:
+        looked = source.mapInArrow(_first_looks(shared), f"id {id_type}, key long, size int, shingles array<long>")
+        return looked.where("key IS NOT NULL").select("key", F.explode("shingles").alias("hash"))
+
+    common = rows().groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("hash")
+    common = checkpointed(common)
+    found = rows(context.broadcast(bit_table(common, BITS_EACH))).join(common, "hash").groupBy("key").agg(F.count(F.lit(1)).alias("found"))
+    sizes = known.groupBy("key").agg(F.sum("size").alias("sizes"))
     return found.join(sizes, "key").where(100 * F.col("found") >= (FIRST_LOOK + PERCENT - 100) * F.col("sizes")).select("key")
 
 
 def ordered_sets(sets: DataFrame) -> DataFrame:
     """Of ``sets`` (key, size, shingles): the shingles that other sets have too, and the first ones that decide.
 
-    The global order is by frequency; shingles that no other set has come first and are only counted.
+    The global order is by frequency; shingles that no other row has come first and are only counted.
     """
     rows = sets.select("key", "size", F.explode("shingles").alias("shingle"))
     times = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    shared = rows.join(times, "shingle").groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    shared = rows.join(times, "shingle").groupBy("key", "size").agg(F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("shared"))
     lone = F.col("size") - F.size("shared")
     deciding = F.col("size") - F.ceil(PERCENT * F.col("size") / 100) + 1 - lone
     ordered = shared.withColumn("lone", lone).withColumn("deciding", deciding.cast("int")).where("deciding > 0")
@@ -274,17 +298,20 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    looked = checkpointed(source.mapInArrow(_first_looks, f"id {id_type}, key long, size long, shingles array<long>"))
-    likely = checkpointed(likely_sets(looked))
-    # One document for each set; others with its id are left out again by their keys.
-    chosen = looked.join(likely, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id")).select("id").distinct()
-    sets = source.join(chosen, "id", "left_semi").select("text").mapInArrow(_whole_sets, "key long, size long, shingles array<long>")
-    ordered = checkpointed(ordered_sets(sets.join(likely, "key", "left_semi").dropDuplicates(["key"])))
+    known = source.mapInArrow(_first_looks(), f"id {id_type}, key long, size int, shingles array<long>").select("id", "key", "size")
+    known = checkpointed(known)
+    likely = likely_sets(source, known)
+    # One document for each set; a few others that the table lets through do no harm.
+    chosen = known.join(likely, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
+    chosen = bit_table(checkpointed(chosen.select(F.xxhash64("id").alias("hash"))), 4 * BITS_EACH)
+    table = docs.sparkSession.sparkContext.broadcast(chosen)
+    sets = source.select(F.xxhash64("id"), "text").mapInArrow(_whole_sets(table), "key long, size int, shingles array<long>")
+    ordered = checkpointed(ordered_sets(sets.where("size > 0")))
     groups = components(linked_sets(ordered)).select(F.col("node").alias("key"), F.col("component").alias("group"))
-    named = looked.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("least")).join(groups, "key", "left")
+    named = known.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("least")).join(groups, "key", "left")
     named = named.withColumn("group", F.coalesce("group", "key"))
     least = named.groupBy("group").agg(F.min("least").alias("component_id"))
     named = named.join(least, "group").select("key", "component_id")
-    found = looked.select("id", "key", "size").join(named, "key", "left")
+    found = known.select("id", "key", "size").join(named, "key", "left")
     component = F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id"))
+    return found.select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), component.alias("component_id"))
