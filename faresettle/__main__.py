@@ -27,7 +27,6 @@ def job_names() -> list[str]:
         for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
-        and name != "run_published"
     )
 
 

@@ -134,21 +134,14 @@ def unattributed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
     return attribution.unattributed_transactions(t.ledger, t.terminals, t.merchants)
 
 
-def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, additions: str | None = None) -> DataFrame:
+def ingest_new(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Append the feed rows downloaded by ``as_of`` that the ledger lacks, once each, as pending rows.
 
-    They go to the folder ``additions``, which holds what earlier calls appended and counts as part of the
-    ledger; without one, to a fresh folder. Returns the rows that this call appended.
+    Returns the rows that this call appended. In a lasting store all jobs see them, and the next run pays them.
     """
-    t = open_tables(spark, tables_dir)
-    folder = additions or scratch_path(spark, "ledger-additions")
-    runs = docio.list_folders(spark, folder)
-    ledger = t.ledger
-    for path in runs:
-        ledger = ledger.unionByName(spark.read.schema(ledger.schema).parquet(path))
-    path = f"{folder}/{len(runs):06d}"
-    ingest.ingest_new(t.feed, ledger, as_of=as_of).write.parquet(path)
-    return spark.read.schema(t.ledger.schema).parquet(path)
+    tables, _ = _with_store(spark, tables_dir)
+    known = tables.store.known_transactions(tables.base.ledger)
+    return tables.store.add_rows(ingest.ingest_new(tables.feed, known, as_of=as_of))
 
 
 def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,22 +304,6 @@ def payment_blockers(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 # ---------------------------------------------------------------------------------------
 # The published daily run
 # ---------------------------------------------------------------------------------------
-def run_published(
-    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, retry_failed: bool = False, check_admission: bool = True
-):
-    """Run the daily settlement into the tables' own store or a fresh one; returns (tables, run_id, batch).
-
-    Jobs that return a run's documents or whole batch obey the run log. Those that return one of its
-    parts answer what the run would pay, stamp or leave, and pass ``check_admission=False``; in a
-    lasting store the run is real, and the log is always obeyed.
-    """
-    tables, lasting = _with_store(spark, tables_dir)
-    batch = daily.daily_settlement(
-        tables.base, tables.store, run_date, retry_failed=retry_failed, check_admission=check_admission or lasting
-    )
-    return tables, daily.last_run_id(tables.store), batch
-
-
 def _with_store(spark: SparkSession, tables_dir) -> tuple[daily.SettledTables, bool]:
     """The tables with their store, and whether it is a lasting one."""
     tables = open_tables(spark, tables_dir)
@@ -335,6 +312,20 @@ def _with_store(spark: SparkSession, tables_dir) -> tuple[daily.SettledTables, b
     return daily.SettledTables(tables, daily.SettlementStore(spark, scratch_path(spark, "daily"))), False
 
 
+def _settled(spark: SparkSession, tables_dir, run_date, check_admission: bool = True) -> tuple[daily.SettledTables, int | None]:
+    """The tables after the run of ``run_date``, and that run's id.
+
+    In a lasting store this is the run that was published on that day, or none: looking at a run never
+    starts one. Tables without a store have no runs to show, so the day is settled in a fresh one. There,
+    jobs that show one part of the run answer what it would be and pass ``check_admission=False``.
+    """
+    tables, lasting = _with_store(spark, tables_dir)
+    if lasting:
+        return tables, tables.store.run_on(run_date)
+    daily.daily_settlement(tables.base, tables.store, run_date, check_admission=check_admission)
+    return tables, daily.last_run_id(tables.store)
+
+
 def settlement_series(spark: SparkSession, tables_dir: str, run_dates=SERIES_DATES) -> DataFrame:
     """Run the daily settlement for each of ``run_dates`` against one store; one row per run."""
     tables, _ = _with_store(spark, tables_dir)
@@ -343,29 +334,30 @@ def settlement_series(spark: SparkSession, tables_dir: str, run_dates=SERIES_DAT
 
 def daily_settlement(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Run and publish the daily settlement for ``run_date``; returns the published batch."""
-    return run_published(spark, tables_dir, run_date)[2]
+    tables, _ = _with_store(spark, tables_dir)
+    return daily.daily_settlement(tables.base, tables.store, run_date)
 
 
 def settlement_records(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Run the daily settlement; returns the credits it appended to the settlement table."""
-    _, _, batch = run_published(spark, tables_dir, run_date, check_admission=False)
-    return batch.filter(F.col("tran_code") == settle.CREDIT_CODE)
+    """The credits that the run of ``run_date`` appended to the settlement table."""
+    tables, run_id = _settled(spark, tables_dir, run_date, check_admission=False)
+    return tables.store.run_output("settlements", run_id).filter(F.col("tran_code") == settle.CREDIT_CODE).select(*SETTLEMENT_COLUMNS)
 
 
 def stamp_transactions(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Run the daily settlement; returns the ledger rows it stamped and their numbers."""
-    tables, run_id, _ = run_published(spark, tables_dir, run_date, check_admission=False)
+    """The ledger rows that the run of ``run_date`` stamped, and their numbers."""
+    tables, run_id = _settled(spark, tables_dir, run_date, check_admission=False)
     return tables.store.run_output("stamps", run_id)
 
 
 def current_ledger(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Run the daily settlement; returns the ledger as published after the run."""
-    return run_published(spark, tables_dir, run_date, check_admission=False)[0].ledger
+    """The ledger as it stands: in a lasting store as left by all runs, otherwise after one run on ``run_date``."""
+    return _settled(spark, tables_dir, run_date, check_admission=False)[0].ledger
 
 
 def bank_file(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Run the daily settlement; returns its bank file as written, line by line."""
-    tables, run_id, _ = run_published(spark, tables_dir, run_date)
+    """The bank file of the run of ``run_date`` as written, line by line."""
+    tables, run_id = _settled(spark, tables_dir, run_date)
     return tables.store.documents(run_id).filter(F.col("file_name") == documents.bank_file_name(run_date))
 
 
@@ -505,7 +497,9 @@ def report_files(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, fol
     held = trail.agg(F.count(F.lit(1)).alias("record_lines"), F.countDistinct("card_id").alias("flagged_cards"))
     parts = 1 + held.first()["record_lines"] // FRAUD_FILE_ROWS
     reports = documents.banking_summaries(lines).unionByName(documents.fraud_report(spark, trail, report_date, parts=parts))
-    docio.write_documents(reports, folder or scratch_path(spark, "reports"))
+    folder = folder or scratch_path(spark, "reports")
+    present = [path.rsplit("/", 1)[-1] for path in docio.list_files(spark, folder)]
+    docio.write_documents(reports.unionByName(documents.replaced_parts(spark, report_date, parts, present)), folder)
     summaries = lines.filter(F.col("line_kind") == "total").select(
         F.lit("summary").alias("kind"),
         "report_date",

@@ -21,42 +21,46 @@ UNTIMED_DAY = 1 << 30
 def card_order(ledger: DataFrame) -> DataFrame:
     """Ledger rows with a card id, plus ``position`` in card order, ``prev_new_cents`` and ``is_break``.
 
-    Rows are ordered within each card and UTC day, and a second window over one row per card and day
-    carries positions and closing balances from day to day. So a card with a large share of all rows
-    is spread over as many tasks as it has days, at every size of the ledger.
+    Rows are ordered within each card and UTC day. The last row of a day tells how many rows the day has and
+    with what balance it closes, and a second window over one row per card and day carries both from day to
+    day. So a card with a large share of all rows is spread over as many tasks as it has days, at every size
+    of the ledger. A ledger without balances only gets positions.
     """
     timed = F.col("txn_ts").isNotNull()
+    balanced = "new_cents" in ledger.columns
     rows = ledger.filter(F.col("card_id").isNotNull()).select(
         *ledger.columns,
-        F.when(timed, F.unix_date(utc_date(F.col("txn_ts")))).otherwise(UNTIMED_DAY).alias("_day"),
-        F.when(timed, 0).otherwise(F.floor(F.col("txn_nr") / UNTIMED_SPAN)).cast("long").alias("_span"),
+        # Never NULL, also by type: a test for NULL on one side of the join would keep both sides from sharing the shuffle.
+        F.coalesce(F.unix_date(utc_date(F.col("txn_ts"))), F.lit(UNTIMED_DAY)).alias("_day"),
+        F.coalesce(F.when(~timed, F.floor(F.col("txn_nr") / UNTIMED_SPAN)), F.lit(0)).cast("long").alias("_span"),
     )
     group = ["card_id", "_day", "_span"]
-    last = F.max_by(F.struct("new_cents"), F.struct("txn_ts", "txn_nr"))
-    days = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"), last.alias("_last"))
+    within = Window.partitionBy(*group).orderBy("txn_ts", "txn_nr")
+    closing = F.col("new_cents") if balanced else F.lit(None).cast("long")
+    ordered = rows.withColumn("_position", F.row_number().over(within)).withColumn("_previous", F.lag(closing).over(within))
+    # Looking at the whole next row makes both uses need the same columns, so the ledger is read and shuffled once.
+    last = ordered.withColumn("_next", F.lead(F.struct(*ledger.columns)).over(within)).where("_next IS NULL")
     by_day = Window.partitionBy("card_id").orderBy("_day", "_span")
-    carried = days.select(
+    carried = last.select(
         *group,
-        F.coalesce(F.sum("_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.lag("_last").over(by_day)["new_cents"].alias("_carried"),
+        F.coalesce(F.sum("_position").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag(closing).over(by_day).alias("_carried"),
     )
-    within = Window.partitionBy(*group).orderBy("txn_ts", "txn_nr")
-    ordered = rows.withColumn("_position", F.row_number().over(within)).withColumn("_previous", F.lag("new_cents").over(within))
-    position = (F.col("_before") + F.col("_position")).cast("long")
+    found = ordered.join(carried, group).withColumn("position", (F.col("_before") + F.col("_position")).cast("long"))
+    if not balanced:
+        return found.select(*ledger.columns, "position")
     previous = F.when(F.col("_position") == 1, F.col("_carried")).otherwise(F.col("_previous"))
-    return ordered.join(carried, group).select(
+    return found.select(
         *ledger.columns,
-        position.alias("position"),
+        "position",
         previous.alias("prev_new_cents"),
-        ((position > 1) & F.coalesce(F.col("old_cents") != previous, F.lit(False))).alias("is_break"),
+        ((F.col("position") > 1) & F.coalesce(F.col("old_cents") != previous, F.lit(False))).alias("is_break"),
     )
 
 
 def card_history(ledger: DataFrame) -> DataFrame:
     """Each card's rows with their 1-based position in card order."""
-    return card_order(ledger.select("card_id", "txn_nr", "txn_ts", "old_cents", "new_cents")).select(
-        "card_id", "txn_nr", "txn_ts", "position"
-    )
+    return card_order(ledger.select("card_id", "txn_nr", "txn_ts"))
 
 
 CARD_HISTORY_SQL = """
@@ -149,27 +153,17 @@ WHERE card_id IN (SELECT card_id FROM ({BALANCE_BREAKS_SQL}) b)
 
 def fraud_trail(ledger: DataFrame) -> DataFrame:
     """Every row of each flagged card labelled before, break or after its first break."""
-    ordered = card_order(ledger)
-    firsts = ordered.filter("is_break").groupBy("card_id").agg(F.min("position").alias("_first"))
-    labelled = ordered.join(firsts, "card_id")
+    shown = ["download_ts", "terminal_id", "txn_ts", "old_cents", "amount_cents", "new_cents", "lodgement_nr"]
+    ordered = card_order(ledger.select("card_id", "txn_nr", *shown))
+    # The first breaks are taken as whole rows, so that finding them shares the ordered rows' shuffle.
+    first = F.min(F.struct("position", "txn_nr", *shown))["position"]
+    firsts = ordered.filter("is_break").groupBy("card_id").agg(first.alias("_first"))
     label = (
         F.when(F.col("position") < F.col("_first"), F.lit("before"))
         .when(F.col("position") == F.col("_first"), F.lit("break"))
         .otherwise(F.lit("after"))
     )
-    return labelled.select(
-        "card_id",
-        "txn_nr",
-        "position",
-        label.alias("label"),
-        "download_ts",
-        "terminal_id",
-        "txn_ts",
-        "old_cents",
-        "amount_cents",
-        "new_cents",
-        "lodgement_nr",
-    )
+    return ordered.join(firsts, "card_id").select("card_id", "txn_nr", "position", label.alias("label"), *shown)
 
 
 FRAUD_TRAIL_SQL = """

@@ -17,6 +17,7 @@ Layout under the store folder::
     settlements/run_id=N/         the run's batch: credits then the debit
     stamps/run_id=N/              (txn_nr, lodgement_nr) links of the rows it paid
     open/run_id=N/                ledger rows still to be paid after the run
+    added/after_run=N/<uuid>/     feed rows ingested between run N and the next one
     documents/run_id=N/<file>     bank file and banking summary
 """
 
@@ -49,7 +50,7 @@ from faresettle.operators.settle import (
 )
 from faresettle.plans.documents import bank_file, banking_summary, with_file
 from faresettle.session import checkpointed
-from faresettle.sources.documents import list_files, path_exists, read_documents, write_documents
+from faresettle.sources.documents import list_files, list_folders, path_exists, read_documents, write_documents
 from faresettle.sources.tables import Tables
 
 BATCH = T.StructType(schemas.SETTLEMENTS.fields + [T.StructField("seq", T.LongType())])
@@ -95,6 +96,15 @@ class SettlementStore:
     def published_runs(self) -> DataFrame:
         return self.events().filter(F.col("outcome") == "SUCCESS").select("run_id").distinct()
 
+    def last_published(self) -> int:
+        """The latest successful run; 0 before the first."""
+        return int(self.published_runs().agg(F.max("run_id")).first()[0] or 0)
+
+    def run_on(self, run_date) -> int | None:
+        """The successful run of ``run_date``, if there was one."""
+        runs = run_ops.run_history(self.events()).filter((F.col("run_date") == F.lit(as_date(run_date))) & (F.col("outcome") == "SUCCESS"))
+        return runs.agg(F.max("run_id")).first()[0]
+
     # run outputs ----------------------------------------------------------------------
     def write(self, kind: str, run_id: int, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self._path(kind)}/run_id={run_id}")
@@ -106,8 +116,8 @@ class SettlementStore:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def run_output(self, kind: str, run_id: int) -> DataFrame:
-        """What one run wrote, published or not."""
+    def run_output(self, kind: str, run_id: int | None) -> DataFrame:
+        """What one run wrote, published or not; no rows for no run."""
         path = f"{self._path(kind)}/run_id={run_id}"
         if not path_exists(self.spark, path):
             return self._empty(KIND_SCHEMAS[kind])
@@ -123,17 +133,34 @@ class SettlementStore:
     def documents(self, run_id: int) -> DataFrame:
         return read_documents(self.spark, list_files(self.spark, self.documents_dir(run_id)))
 
+    # rows ingested between runs -------------------------------------------------------
+    def add_rows(self, rows: DataFrame) -> DataFrame:
+        """Append pending ledger rows, for the next run to pay; returns them as stored."""
+        path = f"{self._path('added')}/after_run={self.last_published()}/{uuid.uuid4().hex}"
+        rows.select(*schemas.LEDGER_COLUMNS).write.parquet(path)
+        return self.spark.read.schema(schemas.LEDGER).parquet(path)
+
+    def added_rows(self, after_run: int | None = None) -> DataFrame:
+        """Rows ingested on their own: all, or those that came after a given run. A broken-off write doesn't count."""
+        root = self._path("added")
+        runs = list_folders(self.spark, root) if after_run is None else [f"{root}/after_run={after_run}"]
+        paths = [p for run in runs for p in list_folders(self.spark, run) if path_exists(self.spark, f"{p}/_SUCCESS")]
+        return self.spark.read.schema(schemas.LEDGER).parquet(*paths) if paths else self._empty(schemas.LEDGER)
+
     # current state --------------------------------------------------------------------
     def open_rows(self, base_ledger: DataFrame) -> DataFrame:
-        """Rows still to be paid: what the latest published run left, or at first the pending base rows."""
-        latest = self.published_runs().agg(F.max("run_id")).first()[0]
-        if latest is None:
-            return base_ledger.filter(F.col("lodgement_nr").isNull()).select(*schemas.LEDGER_COLUMNS)
-        return self.run_output("open", latest)
+        """Rows still to be paid: what the latest run left (at first the pending base rows), and those added since."""
+        latest = self.last_published()
+        left = self.run_output("open", latest) if latest else base_ledger.filter(F.col("lodgement_nr").isNull())
+        return with_ingested(left, self.added_rows(latest))
+
+    def ingested_rows(self) -> DataFrame:
+        """Every row that runs and separate ingests appended to the ledger."""
+        return with_ingested(self.published("ingested"), self.added_rows())
 
     def known_transactions(self, base_ledger: DataFrame) -> DataFrame:
         """``txn_nr`` of every row of the current ledger."""
-        return base_ledger.select("txn_nr").unionByName(self.published("ingested").select("txn_nr"))
+        return base_ledger.select("txn_nr").unionByName(self.ingested_rows().select("txn_nr"))
 
     def ledger(self, base_ledger: DataFrame) -> DataFrame:
         """Base ledger plus published ingested rows, with published stamps applied.
@@ -142,7 +169,7 @@ class SettlementStore:
         (pending base rows and ingested rows) are joined with the stamp links.
         """
         settled = base_ledger.filter(F.col("lodgement_nr").isNotNull()).select(*schemas.LEDGER_COLUMNS)
-        open_rows = with_ingested(base_ledger.filter(F.col("lodgement_nr").isNull()), self.published("ingested"))
+        open_rows = with_ingested(base_ledger.filter(F.col("lodgement_nr").isNull()), self.ingested_rows())
         stamped = apply_stamp_links(open_rows, self.published("stamps").select("txn_nr", "lodgement_nr"))
         return settled.unionByName(stamped)
 

@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresettle.functions.dates import as_date, dates_between, dd_mon_yy_upper, dd_mon_yyyy, dd_mon_yyyy_upper, ddmmyyyy, utc_date
+from faresettle.functions.dates import as_date, dates_between, ddmmyyyy
 from faresettle.functions.money import cents_to_dollars
 from faresettle.functions.text import (
     blanks,
     fit_left,
-    fit_right,
     fit_text_strict,
     format_bsb,
-    pad_left_wide,
     six_digit_bsb,
     zero_pad_number,
     zero_pad_text_strict,
@@ -32,24 +30,32 @@ FILE_SUFFIX = "_AWP.dat"
 
 REPORT_SUFFIX = ".txt"
 
-# Columns of both reports: heading and width.
-SUMMARY_COLUMNS = [("Account", 17), ("Account name", 29), ("Merchant", 11), ("Debited", 12), ("Credited", 12)]
-FRAUD_COLUMNS = [
-    ("Card", 17), ("Transaction", 14), ("Downloaded", 10), ("Terminal", 11), ("Opening", 10), ("Taken", 9),
-    ("Closing", 10), ("Lodgement", 15), ("Chain", 6),
-]
-SUMMARY_TITLE = "Bank credits and debits of the day"
-FRAUD_TITLE = "Cards whose balances do not follow on"
-TOTALS_LABEL = "Sum of the day"
-LAST_LINE = "(end)"
-CHAIN_MARKS = {"break": "BROKEN", "after": "later"}
 
 
-def _table_head(title: str, day, columns: list[tuple[str, int]]) -> list:
-    """The first lines of a report: title, date (text or column), and headings over a rule."""
-    names = "  ".join(name.ljust(width) for name, width in columns)
-    rule = "  ".join("-" * width for _, width in columns)
-    return [title, day, "", names, rule]
+def _printed(name: str, kind: str) -> F.Column:
+    """A column as report text: cents as dollars, times to the second, NULL as nothing."""
+    value = F.col(name)
+    if name.endswith("_cents"):
+        value = cents_to_dollars(value)
+    elif kind == "timestamp":
+        value = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
+def with_table_lines(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, str]:
+    """``rows`` with ``line``, their ``columns`` as a line of a table; and the line of headings.
+
+    Headings are the names of the columns, which are as wide as their longest value. Numbers stand to the
+    right. ``rows`` is read twice, so it should be stored first.
+    """
+    kinds = dict(rows.dtypes)
+    texts = {name: _printed(name, kinds[name]) for name in columns}
+    longest = rows.agg(*[F.max(F.length(text)).alias(name) for name, text in texts.items()]).first()
+    widths = {name: max(longest[name] or 0, len(name)) for name in columns}
+    pads = {name: F.lpad if kinds[name] == "bigint" else F.rpad for name in columns}
+    line = F.rtrim(F.concat_ws("  ", *[pads[name](text, widths[name], " ") for name, text in texts.items()]))
+    heading = "  ".join(name.rjust(widths[name]) if pads[name] is F.lpad else name.ljust(widths[name]) for name in columns)
+    return rows.withColumn("line", line), heading.rstrip()
 
 
 def bank_file_name(run_date, suffix: str = FILE_SUFFIX) -> str:
@@ -155,36 +161,26 @@ def banking_summary(spark: SparkSession, settlements: DataFrame, report_date) ->
     """
     day = as_date(report_date)
     ranked = ranked_by_day(created_between(settlements, day, day))
-    return banking_summaries(summary_lines(ranked, dates_between(spark, day, day, "report_date")))
+    return banking_summaries(checkpointed(summary_lines(ranked, dates_between(spark, day, day, "report_date"))))
 
 
 def banking_summaries(lines: DataFrame) -> DataFrame:
-    """One banking summary per date of ``lines``, the rows of :func:`summary_lines`.
+    """One banking summary per date of ``lines``, the stored rows of :func:`summary_lines`, totals last.
 
-    A record becomes one line; the totals row brings the lines above and below the records.
+    The totals row also brings the lines above the table and the one below it.
     """
     day = F.col("report_date")
-    gap = blanks(2)
-    debit, credit = (fit_right(cents_to_dollars(F.col(side)), 12) for side in ("debit_cents", "credit_cents"))
-    record = F.concat(
-        fit_left(F.col("account"), 17), gap, fit_left(F.col("account_title"), 29), gap,
-        fit_left(F.col("merchant_id").cast("string"), 11), gap, debit, gap, credit,
-    )
-    head = _table_head(SUMMARY_TITLE, F.upper(F.date_format(day, "dd-MMM-yyyy")), SUMMARY_COLUMNS)
-    tail = [
-        head[-1],
-        F.concat(F.lit(TOTALS_LABEL.ljust(63)), debit, gap, credit),
-        F.concat(F.lit("Bank file "), bank_file_name_col(day), F.lit(", sent on "), F.date_format(day, "dd MMM yyyy")),
-        LAST_LINE,
+    printed, heading = with_table_lines(lines, [c for c in lines.columns if c != "report_date"])
+    at = F.col("line_order") + 2
+    own = F.struct(at.alias("line_no"), F.col("line"))
+    frame = [
+        F.struct(F.lit(1).cast("long").alias("line_no"), F.concat(F.lit("banking_summary "), day.cast("string")).alias("line")),
+        F.struct(F.lit(2).cast("long").alias("line_no"), F.lit(heading).alias("line")),
+        own,
+        F.struct((at + 1).alias("line_no"), F.concat(F.lit("bank_file "), bank_file_name_col(day)).alias("line")),
     ]
-
-    def numbered(texts: list, before: F.Column) -> list[F.Column]:
-        return [F.struct((before + n).cast("long").alias("line_no"), F.lit(text).alias("line")) for n, text in enumerate(texts, 1)]
-
-    above = F.lit(len(head))
-    frame = numbered(head, F.lit(0)) + numbered(tail, above + F.col("line_order") - 1)
-    texts = F.when(F.col("line_kind") == "total", F.array(*frame)).otherwise(F.array(*numbered([record], above + F.col("line_order") - 1)))
-    return lines.select(summary_file_name_col(day).alias("file_name"), F.inline(texts))
+    texts = F.when(F.col("line_kind") == "total", F.array(*frame)).otherwise(F.array(own))
+    return printed.select(summary_file_name_col(day).alias("file_name"), F.inline(texts))
 
 
 def ordered_offsets(keys: DataFrame, key: str, size: str, group: str | None = None) -> DataFrame:
@@ -219,46 +215,33 @@ def fraud_part_names(report_date, parts: int) -> list[str]:
 def fraud_report(spark: SparkSession, trail: DataFrame, report_date, parts: int = 1) -> DataFrame:
     """The fraud report: banner, every row of each flagged card in card order, trailer.
 
-    Cards are listed by card id. Fields use the headings' widths;
-    a value wider than its column widens the line instead of being cut. The report grows
-    with the ledger, so ``parts`` > 1 splits it by a hash of the card id into that many
-    complete reports, each written by its own task. ``trail`` is read several times, so it
-    should be stored first.
+    The table shows the columns of the fraud trail, cards by card id. The report grows with the ledger, so
+    ``parts`` > 1 splits it by a hash of the card id into that many complete reports, each written by its
+    own task. ``trail`` is read several times, so it should be stored first.
     """
-    day = as_date(report_date)
-    names = fraud_part_names(day, parts)
-    head = _table_head(FRAUD_TITLE, dd_mon_yyyy_upper(day), FRAUD_COLUMNS)
-    banner = spark.createDataFrame(
-        [(name, n, text) for name in names for n, text in enumerate(head, 1)], "file_name string, line_no bigint, line string"
-    )
-    if parts == 1:
-        part_name = F.lit(names[0])
-    else:
-        part_name = F.element_at(F.array(*[F.lit(n) for n in names]), (F.pmod(F.xxhash64("card_id"), F.lit(parts)) + 1).cast("int"))
-    tagged = trail.withColumn("file_name", part_name)
-    sizes = tagged.groupBy("file_name", "card_id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = ordered_offsets(sizes, "card_id", "_n", group="file_name")
-    fields = [
-        pad_left_wide(F.col("card_id"), 17),
-        fit_right(F.col("txn_nr").cast("string"), 14),
-        fit_right(dd_mon_yy_upper(utc_date(F.col("download_ts"))), 10),
-        fit_right(F.col("terminal_id"), 11),
-        fit_right(cents_to_dollars(F.col("old_cents")), 10),
-        fit_right(cents_to_dollars(F.col("amount_cents")), 9),
-        fit_right(cents_to_dollars(F.col("new_cents")), 10),
-        pad_left_wide(F.col("lodgement_nr"), 15),
-        fit_left(F.when(F.col("label") == "break", CHAIN_MARKS["break"]).when(F.col("label") == "after", CHAIN_MARKS["after"]), 6),
-    ]
-    line = F.concat_ws("  ", *fields)
+    names = fraud_part_names(report_date, parts)
+    printed, heading = with_table_lines(trail, trail.columns)
+    part = F.pmod(F.xxhash64("card_id"), F.lit(parts)) + 1
+    tagged = printed.withColumn("file_name", F.element_at(F.array(*map(F.lit, names)), part.cast("int")))
+    offsets = ordered_offsets(tagged.groupBy("file_name", "card_id").agg(F.count(F.lit(1)).alias("_n")), "card_id", "_n", group="file_name")
+    head = [f"fraud_report {as_date(report_date)}", heading]
     body = tagged.join(offsets, ["file_name", "card_id"]).select(
-        *_doc(F.col("file_name"), F.col("offset") + F.col("position") + len(head), line)
-    )
-    counts = tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("_c"))
-    totals = spark.createDataFrame([(n,) for n in names], "file_name string").join(counts, "file_name", "left").select(
-        "file_name", F.coalesce(F.col("_c"), F.lit(0)).alias("n")
-    )
-    trailer_lines = [F.lit("  ".join("-" * width for _, width in FRAUD_COLUMNS)), F.lit(f"Sent on {dd_mon_yyyy(day)}"), F.lit(LAST_LINE)]
-    trailer = totals.select("file_name", "n", F.posexplode(F.array(*trailer_lines)).alias("_i", "line")).select(
-        *_doc(F.col("file_name"), F.col("n") + len(head) + 1 + F.col("_i"), F.col("line"))
+        *_doc(F.col("file_name"), F.col("offset") + F.col("position") + len(head), F.col("line"))
     )
-    return banner.unionByName(body).unionByName(trailer)
+    held = tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("card_id").alias("cards"))
+    files = spark.createDataFrame([(n,) for n in names], "file_name string").join(held, "file_name", "left").na.fill(0)
+    last = F.concat(F.col("rows").cast("string"), F.lit(" rows of "), F.col("cards").cast("string"), F.lit(" cards"))
+    numbers = [F.lit(n) for n in range(1, len(head) + 1)] + [F.col("rows") + len(head) + 1]
+    frame = [F.struct(n.cast("long").alias("line_no"), text.alias("line")) for n, text in zip(numbers, [*map(F.lit, head), last])]
+    return body.unionByName(files.select("file_name", F.inline(F.array(*frame))))
+
+
+def replaced_parts(spark: SparkSession, report_date, parts: int, present: list[str]) -> DataFrame:
+    """A line for each file of an earlier fraud report of that date that the new one has no content for.
+
+    ``present`` names the files of the folder. So a report may grow or shrink, and shows each record once.
+    """
+    names = fraud_part_names(report_date, parts)
+    stem = fraud_file_name(report_date).rpartition(".")[0]
+    old = [n for n in present if n.startswith(stem) and n not in names]
+    return spark.createDataFrame([(n, 1, f"replaced by {names[0]}") for n in old], "file_name string, line_no bigint, line string")

@@ -6,7 +6,6 @@ from faresettle import __main__ as cli
 def test_job_names_cover_the_jobs():
     names = cli.job_names()
     assert {"daily_settlement", "fraud_report", "settlement_replay", "scan_feed"} <= set(names)
-    assert "run_published" not in names
 
 
 def test_run_a_job_to_parquet(spark, small_dir, tmp_path):
@@ -33,4 +32,4 @@ def test_runs_share_a_store(spark, small_dir, tmp_path):
 
 def test_write_a_report_as_text(spark, small_dir, tmp_path):
     cli.main(["banking_summary", "--tables", small_dir, "--files", str(tmp_path)])
-    assert (tmp_path / "BankingSummary_14112025.txt").read_text().endswith("(end)\n")
+    assert (tmp_path / "BankingSummary_14112025.txt").read_text().endswith("bank_file DS_14112025_AWP.dat\n")

@@ -40,13 +40,6 @@ def test_paying_organisation_must_match_once(spark, ids):
         paying_organisation(organisations, settings)
 
 
-def test_ingest_appends_once(spark, small_dir, tmp_path):
-    folder = str(tmp_path / "additions")
-    first = jobs.ingest_new(spark, small_dir, additions=folder)
-    assert first.count() > 0
-    assert jobs.ingest_new(spark, small_dir, additions=folder).count() == 0
-
-
 def test_cluster_needs_shared_storage():
     class Conf:
         def get(self, key, default=None):

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from faresettle import jobs
@@ -64,41 +66,28 @@ def test_unparseable_numbers_read_as_null(spark, tmp_path):
 
 def test_summary_lists_credits_and_debits(spark, small_dir):
     records = jobs.settlements_on_date(spark, small_dir).orderBy("line_order").collect()
-    lines = [r.line for r in jobs.banking_summary(spark, small_dir).orderBy("line_no").collect()]
-    assert records and len(lines) == len(records) + 9
+    banner, heading, *lines, trailer = [r.line for r in jobs.banking_summary(spark, small_dir).orderBy("line_no").collect()]
+    assert records and len(lines) == len(records) + 1 and banner == "banking_summary 2025-11-14" and trailer.startswith("bank_file ")
+    end = {side: heading.index(side) + len(side) for side in ("debit_cents", "credit_cents")}
     dollars = lambda cents: "" if cents is None else f"{cents / 100:.2f}"
-    for record, line in zip(records, lines[5:]):
-        sides = (line[63:75].strip(), line[77:].strip())
-        credit = record.tran_code == 50
-        assert sides == (("", dollars(record.settle_cents)) if credit else (dollars(record.settle_cents), ""))
-    sums = [sum(r.settle_cents or 0 for r in records if (r.tran_code == 50) == credit) for credit in (False, True)]
-    total = lines[5 + len(records) + 1]
-    assert [total[63:75].strip(), total[77:].strip()] == [dollars(c) for c in sums]
-
-
-def test_fraud_report_lines_are_numbered_densely(spark, small_dir):
-    lines = jobs.fraud_report(spark, small_dir).collect()
-    numbers = sorted(r.line_no for r in lines)
-    assert numbers == list(range(1, len(lines) + 1))
-    body = [r for r in lines if 5 < r.line_no <= len(lines) - 3]
-    rule = next(r.line for r in lines if r.line_no == 5)
-    assert body and all(len(r.line) == len(rule) for r in body)
-
-
-def test_fraud_report_split_by_card_hash(spark, small_dir):
-    whole = jobs.fraud_report(spark, small_dir).collect()
-    split = jobs.fraud_report(spark, small_dir, parts=3).collect()
-    names = sorted({r.file_name for r in split})
-    assert names == [f"FraudReport_02122025_{k:04d}of0003.txt" for k in (1, 2, 3)]
-    for name in names:
-        lines = sorted((r for r in split if r.file_name == name), key=lambda r: r.line_no)
-        assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
-        assert lines[-1].line == documents.LAST_LINE
-    def body(rows, n):
-        return sorted(r.line for r in rows if 5 < r.line_no <= n - 3)
-
-    split_body = []
-    for name in names:
-        part = [r for r in split if r.file_name == name]
-        split_body += body(part, len(part))
-    assert sorted(split_body) == body(whole, len(whole))
+    sides = [(line[end["debit_cents"] - 11 : end["debit_cents"]].strip(), line[end["debit_cents"] :].strip()) for line in lines]
+    for record, printed in zip(records, sides):
+        assert printed == (("", dollars(record.settle_cents)) if record.tran_code == 50 else (dollars(record.settle_cents), ""))
+    assert sides[-1] == tuple(dollars(sum(r.settle_cents or 0 for r in records if (r.tran_code == 50) == credit)) for credit in (False, True))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_fraud_report_shows_every_row_of_the_trail(spark, small_dir, parts):
+    files = {}
+    for r in sorted(jobs.fraud_report(spark, small_dir, parts=parts).collect(), key=lambda r: r.line_no):
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    assert sorted(files) == documents.fraud_part_names("2025-12-02", parts)
+    shown = []
+    for lines in files.values():
+        assert [n for n, _ in lines] == list(range(1, len(lines) + 1))
+        table = [line.split()[:4] for _, line in lines[2:-1]]
+        assert lines[-1][1] == f"{len(table)} rows of {len({r[0] for r in table})} cards"
+        assert table == sorted(table, key=lambda r: (r[0], int(r[2])))
+        shown += table
+    trail = jobs.fraud_trail(spark, small_dir).collect()
+    assert sorted(shown) == sorted([r.card_id, str(r.txn_nr), str(r.position), r.label] for r in trail)

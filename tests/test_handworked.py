@@ -122,8 +122,8 @@ def test_day_without_dues_writes_only_a_zero_summary(runs):
     assert runs["16"] == []
     names = {r.file_name for r in runs["16_docs"]}
     assert names == {"BankingSummary_16012024.txt"}
-    balance = [r.line for r in runs["16_docs"] if r.line.startswith("Sum of the day")]
-    assert balance == ["Sum of the day".ljust(63) + "0.00".rjust(12) + "  " + "0.00".rjust(12)]
+    lines = [r.line.split() for r in sorted(runs["16_docs"], key=lambda r: r.line_no)]
+    assert lines[0] == ["banking_summary", "2024-01-16"] and lines[2] == ["1", "total", "0.00", "0.00"] and len(lines) == 4
 
 
 def test_month_end_flushes_small_positive_totals(runs):

@@ -75,3 +75,12 @@ def test_card_windows_are_partitioned(spark, small_dir):
 def test_report_range_reaches_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(created_ts" in plan_text(jobs.summary_totals(spark, small_dir))
     assert "GreaterThanOrEqual(txn_nr" in plan_text(jobs.ignored_corrections(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.card_history, jobs.balance_breaks, jobs.fraud_trail])
+def test_card_order_reads_and_shuffles_the_ledger_once(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(card_id#\d+, _day#", plan)) == 1

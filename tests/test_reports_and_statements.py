@@ -32,16 +32,26 @@ def test_report_files_hold_what_the_list_says(spark, small_dir, tmp_path):
     for r in listed:
         stamp = r.report_date.strftime("%d%m%Y")
         if r.kind == "fraud":
-            assert len(files[f"FraudReport_{stamp}.txt"]) == r.record_lines + 5 + 3
+            assert len(files[f"FraudReport_{stamp}.txt"]) == r.record_lines + 3
             assert r.flagged_cards == jobs.first_break_per_card(spark, small_dir).count()
             continue
         lines = files[f"BankingSummary_{stamp}.txt"]
-        assert len(lines) == r.record_lines + 5 + 4
-        printed = [round(float(x) * 100) for x in lines[-3].split()[-2:]]
+        assert len(lines) == r.record_lines + 4
+        printed = [round(float(x) * 100) for x in lines[-2].split()[-2:]]
         day = totals[r.report_date]
         assert printed == [r.debit_cents, r.credit_cents] == [day.debit_cents, day.credit_cents]
 
 
+def test_a_fraud_report_grows_and_shrinks_in_place(spark, small_dir, tmp_path, monkeypatch):
+    trail = sorted(r.txn_nr for r in jobs.fraud_trail(spark, small_dir).collect())
+    for rows in (10**6, len(trail) // 3, len(trail) // 2, 10**6):
+        monkeypatch.setattr(jobs, "FRAUD_FILE_ROWS", rows)
+        jobs.report_files(spark, small_dir, folder=str(tmp_path))
+        tables = [p.read_text().splitlines() for p in tmp_path.glob("FraudReport_*.txt")]
+        assert sorted(int(line.split()[1]) for lines in tables for line in lines[2:-1]) == trail
+    assert len(tables) > 3
+
+
 def test_every_replayed_date_has_a_summary(spark, small_dir, tmp_path):
     rows = jobs.settlement_replay_documents(spark, small_dir, folder=str(tmp_path)).collect()
     dates = {r.report_date for r in rows}

@@ -67,9 +67,11 @@ def test_conflicting_copies_and_null_keys_fail(spark, small_dir):
     assert ingest.ingest_new(same, t.ledger).count() == 1
 
 
-def test_published_run_conserves_cents(spark, small_dir):
-    tables, run_id, batch = jobs.run_published(spark, small_dir, MONTH_END)
-    store, t = tables.store, tables.base
+def test_published_run_conserves_cents(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    store = daily.SettlementStore(spark, str(tmp_path / "store"))
+    batch = jobs.daily_settlement(spark, daily.SettledTables(t, store), MONTH_END)
+    run_id = store.run_on(MONTH_END)
     ledger = store.ledger(t.ledger)
     before = t.ledger.agg(F.sum("amount_cents")).first()[0]
     ingested = store.published("ingested").agg(F.sum("amount_cents")).first()[0] or 0
@@ -161,3 +163,26 @@ def test_estimated_cards_are_close(spark, small_dir):
     estimated = {r[0]: r.cards_estimate for r in jobs.approx_distinct_cards(spark, small_dir).collect()}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[day] - n) <= max(1, 0.05 * n) for day, n in exact.items())
+
+
+def test_looking_at_a_store_pays_nobody(spark, small_dir, tmp_path):
+    tables = daily.SettledTables(Tables(spark, small_dir), daily.SettlementStore(spark, str(tmp_path / "store")))
+
+    def shown():
+        parts = [jobs.bank_file, jobs.write_documents, jobs.settlement_records, jobs.stamp_transactions, jobs.current_ledger]
+        return [canon(part(spark, tables, run_date=MONTH_END).collect()) for part in parts]
+
+    assert [len(rows) for rows in shown()] == [0, 0, 0, 0, tables.base.ledger.count()]
+    added = jobs.ingest_new(spark, tables, as_of=MONTH_END)
+    assert added.count() > 0 and jobs.ingest_new(spark, tables, as_of=MONTH_END).count() == 0
+    assert jobs.current_ledger(spark, tables).count() == tables.base.ledger.count() + added.count()
+
+    batch = jobs.daily_settlement(spark, tables, MONTH_END)
+    direct = jobs.daily_settlement(spark, small_dir, MONTH_END)
+    assert canon(batch.collect()) == canon(direct.collect())  # the run pays the rows that were added before it
+    before = shown()
+    lines, written, records, stamps, ledger = before
+    assert len(lines) == batch.count() + 2 and written == lines and len(records) == batch.count() - 1
+    assert len(stamps) == sum(r[-1] is not None for r in ledger) - tables.base.ledger.filter("lodgement_nr IS NOT NULL").count()
+    assert shown() == before and len(tables.store.published_runs().collect()) == 1
+    assert tables.store.added_rows(tables.store.last_published()).count() == 0
