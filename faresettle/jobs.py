@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresettle.functions.dates import as_date, dates_between, epoch_seconds as epoch_seconds_expr
 from faresettle.functions.money import cents_to_dollars as cents_to_dollars_expr
 from faresettle.functions.money import dollars_to_cents as dollars_to_cents_expr
 from faresettle.functions.text import fit_left, format_bsb as format_bsb_expr, zero_pad_text
-from faresettle.operators import attribution, audit, blockers, cards, config, ingest, runs, settle
-from faresettle.plans import daily, documents, replay, statements
+from faresettle.operators import alerts, attribution, audit, blockers, cards, config, explanations, ingest, runs, settle, usage
+from faresettle.plans import daily, documents, reissue, replay, statements
 from faresettle.schemas import SETTLEMENT_COLUMNS
 from faresettle.session import checkpointed, scratch_path
 from faresettle.sources import documents as docio
@@ -434,6 +434,27 @@ def run_admission(spark: SparkSession, tables_dir: str, start=HISTORY_START, end
     return runs.run_admission(spark, open_tables(spark, tables_dir).run_log, start, end)
 
 
+def reissue_bank_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Print the bank file of every past settlement day again, from the stored records alone.
+
+    The files go to ``folder``, where they replace those of the same name, or to a fresh one. Beside them,
+    ``without_bank_file.txt`` lists the dates that get none, with the reason.
+    """
+    t = open_tables(spark, tables_dir)
+    records = checkpointed(reissue.repaired_records(t.settlements, t.ledger))
+    dates = checkpointed(reissue.file_dates(records))
+    lines = checkpointed(reissue.reissued_files(records, dates, config.resolve_run_settings(t, need_organisation=False).variables))
+    # One row per date.
+    left_out = dates.filter(F.col("reason").isNotNull()).select(
+        F.lit("without_bank_file.txt").alias("file_name"),
+        (F.row_number().over(Window.orderBy("run_date")) + 1).cast("long").alias("line_no"),
+        F.concat_ws("  ", F.col("run_date").cast("string"), "reason").alias("line"),
+    )
+    heading = spark.createDataFrame([("without_bank_file.txt", 1, "run_date    reason")], left_out.schema)
+    docio.write_documents(lines.unionByName(heading).unionByName(left_out), folder or scratch_path(spark, "reissued"))
+    return lines
+
+
 # ---------------------------------------------------------------------------------------
 # Cards and fraud
 # ---------------------------------------------------------------------------------------
@@ -478,6 +499,53 @@ def card_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.card_balances(open_tables(spark, tables_dir).ledger)
 
 
+def break_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each balance break of the ledger is there: late rows, unreadable ones, or missing money."""
+    t = open_tables(spark, tables_dir)
+    # Read for the running totals and for rows without card or time.
+    return explanations.break_explanations(t.ledger, checkpointed(ingest.ingest_new(t.feed, t.ledger)))
+
+
+def card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses of a card at three or more terminals within ten minutes, over ledger and feed."""
+    t = open_tables(spark, tables_dir)
+    return alerts.card_alerts(ingest.full_ledger(t.feed, t.ledger))
+
+
+def fraud_cases(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The cards to investigate: those with breaks that nothing explains, or with alerts.
+
+    The history of each such card, in card order and with the rows in question marked, is written as Parquet
+    to ``histories`` in ``folder``, which must not hold any yet, or in a fresh one.
+    """
+    t = open_tables(spark, tables_dir)
+    full = checkpointed(ingest.full_ledger(t.feed, t.ledger))
+    suspicious = checkpointed(explanations.suspicious_rows(full))
+    histories = explanations.case_histories(full, suspicious)
+    histories.repartitionByRange("card_id", "position").sortWithinPartitions("card_id", "position").write.parquet(
+        f"{folder or scratch_path(spark, 'fraud-cases')}/histories"
+    )
+    return explanations.fraud_cases(full, suspicious)
+
+
+def card_float(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day, how much money the scheme's cards hold and what changed it."""
+    t = open_tables(spark, tables_dir)
+    return usage.card_float(ingest.full_ledger(t.feed, t.ledger))
+
+
+def terminal_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a terminal recorded nothing although it would normally have been used."""
+    t = open_tables(spark, tables_dir)
+    return usage.terminal_outages(ingest.full_ledger(t.feed, t.ledger), t.terminals)
+
+
+def correction_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each merchant was over- or underpaid because corrections of known transactions are ignored."""
+    t = open_tables(spark, tables_dir)
+    return usage.correction_adjustments(t.feed, t.ledger, attribution.terminal_owners(t.terminals, t.merchants))
+
+
 def fraud_report(spark: SparkSession, tables_dir: str, report_date=RUN_DATE, parts: int = 1) -> DataFrame:
     """The fraud report over the whole ledger, optionally split into ``parts`` files."""
     trail = checkpointed(cards.fraud_trail(open_tables(spark, tables_dir).ledger))

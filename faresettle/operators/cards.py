@@ -18,13 +18,16 @@ UNTIMED_SPAN = 1 << 20
 UNTIMED_DAY = 1 << 30
 
 
-def card_order(ledger: DataFrame) -> DataFrame:
+def card_order(ledger: DataFrame, previous: tuple = ("new_cents",), running: tuple = ()) -> DataFrame:
     """Ledger rows with a card id, plus ``position`` in card order, ``prev_new_cents`` and ``is_break``.
 
     Rows are ordered within each card and UTC day. The last row of a day tells how many rows the day has and
     with what balance it closes, and a second window over one row per card and day carries both from day to
     day. So a card with a large share of all rows is spread over as many tasks as it has days, at every size
     of the ledger. A ledger without balances only gets positions.
+
+    ``previous`` names the columns to take from the card's previous row, as ``prev_`` columns; those in
+    ``running`` become sums over the card's rows up to the row itself.
     """
     timed = F.col("txn_ts").isNotNull()
     balanced = "new_cents" in ledger.columns
@@ -36,25 +39,30 @@ def card_order(ledger: DataFrame) -> DataFrame:
     )
     group = ["card_id", "_day", "_span"]
     within = Window.partitionBy(*group).orderBy("txn_ts", "txn_nr")
-    closing = F.col("new_cents") if balanced else F.lit(None).cast("long")
+    closing = F.struct(*previous) if balanced else F.lit(None).cast("long")
     ordered = rows.withColumn("_position", F.row_number().over(within)).withColumn("_previous", F.lag(closing).over(within))
+    for name in running:
+        ordered = ordered.withColumn(f"_{name}", F.sum(name).over(within.rowsBetween(Window.unboundedPreceding, 0)))
     # Looking at the whole next row makes both uses need the same columns, so the ledger is read and shuffled once.
     last = ordered.withColumn("_next", F.lead(F.struct(*ledger.columns)).over(within)).where("_next IS NULL")
     by_day = Window.partitionBy("card_id").orderBy("_day", "_span")
+    so_far = lambda total: F.coalesce(F.sum(total).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     carried = last.select(
         *group,
-        F.coalesce(F.sum("_position").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        so_far("_position").alias("_before"),
         F.lag(closing).over(by_day).alias("_carried"),
+        *[so_far(f"_{name}").alias(f"_before_{name}") for name in running],
     )
     found = ordered.join(carried, group).withColumn("position", (F.col("_before") + F.col("_position")).cast("long"))
     if not balanced:
         return found.select(*ledger.columns, "position")
-    previous = F.when(F.col("_position") == 1, F.col("_carried")).otherwise(F.col("_previous"))
+    before = F.when(F.col("_position") == 1, F.col("_carried")).otherwise(F.col("_previous"))
     return found.select(
-        *ledger.columns,
+        *[c for c in ledger.columns if c not in running],
         "position",
-        previous.alias("prev_new_cents"),
-        ((F.col("position") > 1) & F.coalesce(F.col("old_cents") != previous, F.lit(False))).alias("is_break"),
+        *[before[name].alias(f"prev_{name}") for name in previous],
+        ((F.col("position") > 1) & F.coalesce(F.col("old_cents") != before["new_cents"], F.lit(False))).alias("is_break"),
+        *[(F.col(f"_before_{name}") + F.coalesce(F.col(f"_{name}"), F.lit(0))).alias(name) for name in running],
     )
 
 

@@ -85,6 +85,19 @@ def with_ingested(ledger: DataFrame, ingested: DataFrame) -> DataFrame:
     return ledger.select(*LEDGER_COLUMNS).unionByName(ingested.select(*LEDGER_COLUMNS))
 
 
+#: The ledger with everything the feed holds beyond it, for other statements to start from.
+FULL_LEDGER_SQL = """
+SELECT * FROM txn_ledger
+UNION ALL
+SELECT DISTINCT f.*, CAST(NULL AS VARCHAR) FROM card_feed f WHERE NOT EXISTS (SELECT 1 FROM txn_ledger l WHERE l.txn_nr = f.txn_nr)
+"""
+
+
+def full_ledger(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger as it would be with every feed row ingested, whatever its download date."""
+    return with_ingested(ledger, ingest_new(feed, ledger))
+
+
 def feed_duplicates(feed: DataFrame) -> DataFrame:
     """Transaction numbers delivered more than once, and whether all copies agree."""
     versions = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))

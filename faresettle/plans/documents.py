@@ -78,17 +78,23 @@ def _doc(file_name: F.Column, line_no: F.Column, line: F.Column) -> list[F.Colum
     return [file_name.alias("file_name"), line_no.cast("long").alias("line_no"), line.alias("line")]
 
 
-def bank_header(batch: DataFrame, variables: dict, organisation) -> DataFrame:
-    """Line 1 of each bank file: the type 0 record. ``batch`` carries file_name and run_date."""
-    files = batch.select("file_name", "run_date").distinct()
+def bank_header(batch: DataFrame, variables: dict, organisation=None) -> DataFrame:
+    """Line 1 of each bank file: the type 0 record. ``batch`` carries file_name and run_date.
+
+    Without ``organisation`` the batch also carries the payer's ``payer_title`` and ``payer_bsb``.
+    """
+    title, bsb = F.col("payer_title"), F.col("payer_bsb")
+    if organisation is not None:
+        title, bsb = F.lit(organisation.account_title), F.lit(organisation.bsb)
+    files = batch.select("file_name", "run_date", title.alias("payer_title"), bsb.alias("payer_bsb")).distinct()
     line = F.concat(
         F.lit("0"),
         blanks(17),
         fit_text_strict(F.lit(variables["REELSEQUENCE"]), 2, "REELSEQUENCE"),
         fit_text_strict(F.lit(variables["FICODE"]), 3, "FICODE"),
         blanks(7),
-        fit_left(F.lit(organisation.account_title), 26),
-        six_digit_bsb(F.lit(organisation.bsb)),
+        fit_left(F.col("payer_title"), 26),
+        six_digit_bsb(F.col("payer_bsb")),
         fit_text_strict(F.lit(variables["HEADERDESCRIPTION"]), 12, "HEADERDESCRIPTION"),
         F.date_format("run_date", "ddMMyy"),
         blanks(40),
@@ -123,11 +129,11 @@ def bank_details(batch: DataFrame) -> DataFrame:
 
 
 def bank_footer(batch: DataFrame, variables: dict) -> DataFrame:
-    """The type 7 record of each bank file with its control totals; line_no = credits + 3."""
+    """The type 7 record of each bank file with its control totals, after one line for every record."""
     totals = batch.groupBy("file_name").agg(
         F.coalesce(F.sum(F.when(F.col("tran_code") == CREDIT_CODE, F.col("settle_cents"))), F.lit(0)).alias("_credit"),
         F.coalesce(F.sum(F.when(F.col("tran_code") == DEBIT_CODE, F.col("settle_cents"))), F.lit(0)).alias("_debit"),
-        F.count(F.when(F.col("tran_code") == CREDIT_CODE, 1)).alias("_credits"),
+        F.count(F.lit(1)).alias("_records"),
     )
     line = F.concat(
         F.lit("7"),
@@ -137,13 +143,13 @@ def bank_footer(batch: DataFrame, variables: dict) -> DataFrame:
         zero_pad_number(F.col("_credit"), 10, "credit total"),
         zero_pad_number(F.col("_debit"), 10, "debit total"),
         blanks(24),
-        zero_pad_number(F.col("_credits") + 1, 6, "record count"),
+        zero_pad_number(F.col("_records"), 6, "record count"),
         blanks(40),
     )
-    return totals.select(*_doc(F.col("file_name"), F.col("_credits") + 3, line))
+    return totals.select(*_doc(F.col("file_name"), F.col("_records") + 2, line))
 
 
-def bank_file(batch: DataFrame, variables: dict, organisation) -> DataFrame:
+def bank_file(batch: DataFrame, variables: dict, organisation=None) -> DataFrame:
     """Header, credits, debit and footer of every file in ``batch``; empty batch, no lines."""
     return bank_header(batch, variables, organisation).unionByName(bank_details(batch)).unionByName(bank_footer(batch, variables))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresettle import schemas
+from faresettle.operators.alerts import card_alerts, time_slot
 from faresettle.operators.attribution import terminal_owners
 from faresettle.operators.cards import card_order
 from faresettle.operators.ingest import ingest_new, with_ingested
@@ -36,6 +37,15 @@ BREAKS = T.StructType(
 )
 TOUCHED = T.StructType([T.StructField("card_id", T.StringType())])
 COMMITS = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+ALERTS = T.StructType(
+    [
+        T.StructField("txn_nr", T.LongType()),
+        T.StructField("card_id", T.StringType()),
+        T.StructField("txn_ts", T.TimestampType()),
+        T.StructField("terminals", T.LongType()),
+        T.StructField("txn_count", T.LongType()),
+    ]
+)
 TOTALS = T.StructType(
     [
         T.StructField("merchant_id", T.LongType()),
@@ -126,12 +136,14 @@ class FeedIngest:
         root: str,
         track_breaks: bool = False,
         owners: DataFrame | None = None,
+        track_alerts: bool = False,
     ):
         self.owners = owners
         self.spark = spark
         self.base_ledger = base_ledger
         self.outputs = CommittedOutputs(spark, root)
         self.track_breaks = track_breaks
+        self.track_alerts = track_alerts
 
     def ingested(self) -> DataFrame:
         """Ledger rows appended by committed batches."""
@@ -141,13 +153,16 @@ class FeedIngest:
         return with_ingested(self.base_ledger, self.ingested())
 
     def initialise(self) -> None:
-        """Record the breaks of the base ledger once, before any batch."""
-        if not self.track_breaks or self.outputs.is_committed(INITIAL_EPOCH):
+        """Record the breaks or alerts of the base ledger once, before any batch."""
+        if not (self.track_breaks or self.track_alerts) or self.outputs.is_committed(INITIAL_EPOCH):
             return
         attempt = self.outputs.new_attempt(INITIAL_EPOCH)
-        ordered = card_order(self.base_ledger)
-        self.outputs.write("breaks", attempt, ordered.filter("is_break").select(*BREAKS.fieldNames()))
-        self.outputs.write("touched", attempt, self.base_ledger.filter(F.col("card_id").isNotNull()).select("card_id").distinct())
+        if self.track_breaks:
+            ordered = card_order(self.base_ledger)
+            self.outputs.write("breaks", attempt, ordered.filter("is_break").select(*BREAKS.fieldNames()))
+            self.outputs.write("touched", attempt, self.base_ledger.filter(F.col("card_id").isNotNull()).select("card_id").distinct())
+        if self.track_alerts:
+            self.outputs.write("alerts", attempt, card_alerts(self.base_ledger))
         self.outputs.commit(INITIAL_EPOCH, attempt)
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
@@ -161,6 +176,8 @@ class FeedIngest:
             breaks, touched = self._recompute_breaks(known, fresh)
             self.outputs.write("breaks", attempt, breaks)
             self.outputs.write("touched", attempt, touched)
+        if self.track_alerts:
+            self.outputs.write("alerts", attempt, self._raised_alerts(known, fresh))
         if self.owners is not None:
             self.outputs.write("totals", attempt, self._updated_totals(fresh))
         self.outputs.commit(epoch, attempt)
@@ -197,6 +214,23 @@ class FeedIngest:
         )
         return fresh_breaks.unionByName(carried), starts.select("card_id")
 
+    def _raised_alerts(self, known: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Alerts among the rows of a card shortly before and after each of its new rows.
+
+        A late row counts in the windows of rows that came long before it. Of the history, only the time
+        slots around new rows are looked at.
+        """
+        slot = time_slot(F.col("txn_ts"))
+        around = F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot")
+        touched = fresh.filter(F.col("card_id").isNotNull() & F.col("txn_ts").isNotNull()).select("card_id", around).distinct()
+        rows = with_ingested(known, fresh).withColumn("_slot", slot).join(touched, ["card_id", "_slot"], "left_semi")
+        return card_alerts(rows.drop("_slot"))
+
+    def alerts(self) -> DataFrame:
+        """All alerts so far. New rows only add to a window, so the highest counts of a row are its latest."""
+        found = self.outputs.read("alerts", ALERTS).groupBy("txn_nr", "card_id", "txn_ts")
+        return found.agg(F.max("terminals").alias("terminals"), F.max("txn_count").alias("txn_count"))
+
     def _updated_totals(self, fresh: DataFrame) -> DataFrame:
         """The previous per-merchant totals plus this batch's newly ingested, attributed rows."""
         delta = (
@@ -251,6 +285,15 @@ def stream_balance_breaks(
     return ingest.breaks()
 
 
+def stream_card_alerts(
+    spark: SparkSession, source_dir: str, base_ledger: DataFrame, root: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Alerts for cards used at many terminals within minutes, raised batch by batch as the feed streams in."""
+    ingest = FeedIngest(spark, base_ledger, f"{root}/store", track_alerts=True)
+    ingest.run(read_feed_stream(spark, source_dir, files_per_trigger), f"{root}/checkpoint")
+    return ingest.alerts()
+
+
 def stream_merchant_totals(
     spark: SparkSession,
     source_dir: str,

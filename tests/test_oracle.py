@@ -3,7 +3,7 @@
 import pytest
 
 from faresettle import jobs
-from faresettle.operators import attribution, audit, blockers, cards, config, ingest, runs, settle
+from faresettle.operators import alerts, attribution, audit, blockers, cards, config, explanations, ingest, runs, settle, usage
 
 from conftest import duck
 from helpers import canon
@@ -44,6 +44,12 @@ CASES = {
     "minimum_settlement": config.MINIMUM_SETTLEMENT_SQL,
     "amount_mismatches": audit.AMOUNT_MISMATCHES_SQL,
     "payment_blockers": blockers.PAYMENT_BLOCKERS_SQL,
+    "break_explanations": explanations.BREAK_EXPLANATIONS_SQL,
+    "card_alerts": alerts.CARD_ALERTS_SQL,
+    "fraud_cases": explanations.FRAUD_CASES_SQL,
+    "card_float": usage.CARD_FLOAT_SQL,
+    "terminal_outages": usage.TERMINAL_OUTAGES_SQL,
+    "correction_adjustments": usage.CORRECTION_ADJUSTMENTS_SQL,
     "month_end_settlement": jobs.MONTH_END_SETTLEMENT_SQL,
 }
 
