@@ -43,8 +43,6 @@ DRAWS = 1 << 14
 PARTS = 256
 #: Words of the texts that are compared at once, on either side.
 BLOCK_WORDS = 1 << 18
-#: Ids that are sent to every task to pick out their texts; beyond, texts are joined.
-SENT_IDS = 2_000_000
 PAIRS = 64
 
 
@@ -142,12 +140,13 @@ def _signatures(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, end - row),
+                        batch.column(2).slice(row, end - row),
                         pa.array(shingles.keys[0].view(np.int64)),
                         pa.array(shingles.keys[1].view(np.int64)),
                         pa.array(shingles.n_words, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1) * BANDS, pa.int32()), pa.array(bands.ravel())),
                     ],
-                    ["id", "key", "key2", "n_words", "bands"],
+                    ["id", "mark", "key", "key2", "n_words", "bands"],
                 )
 
     return run
@@ -218,9 +217,8 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame, shared) -> DataFrame:
 
 
 def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """``texts`` (id, text) without most of those that are not among ``ids``."""
-    wanted = checkpointed(ids.distinct())
-    return texts.join(F.broadcast(wanted), "id", "left_semi") if wanted.count() <= SENT_IDS else texts
+    """``texts`` (id, text) without those that are not among ``ids``, which Spark sends to every task if they are few."""
+    return texts.join(checkpointed(ids.distinct()), "id", "left_semi")
 
 
 def joining_links(shingles: Shingles, weights: np.ndarray, groups: np.ndarray, asks: np.ndarray, answers: np.ndarray) -> list[tuple[int, int]]:
@@ -298,17 +296,25 @@ def remaining_links(members: DataFrame, compared: DataFrame, groups: DataFrame,
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: its id, ``group_id`` (the smallest id of its group) and ``kept`` (it is that one).
+    """One row per input row: its id, ``group_id`` (the smallest id of its group) and ``kept`` (it has that id).
 
     Groups are the connected components of links between texts of at least ``SIMILARITY``. Texts that
     are null or have no words are like no other. A row without an id has no group and is kept. Repeated
     rows fall into one group under their common id. Other columns take no part.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    group = F.col("group_id")
+    found = grouped_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
+    return found.select(F.col("id").alias(id_col), group, F.coalesce(group == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def grouped_rows(source: DataFrame) -> DataFrame:
+    """``id``, ``mark`` (a hash of the text), ``comparable`` and ``group_id`` of each row of ``source`` (id, text)."""
     id_type = source.schema["id"].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(rarity_weights(source))
+    shared = source.sparkSession.sparkContext.broadcast(rarity_weights(source))
     signed = checkpointed(
-        source.mapInArrow(_signatures(shared), f"id {id_type}, key long, key2 long, n_words long, bands array<long>")
+        source.select("id", "text", F.xxhash64("text").alias("mark")).mapInArrow(
+            _signatures(shared), f"id {id_type}, mark long, key long, key2 long, n_words long, bands array<long>"
+        )
     )
     comparable = (F.col("n_words") > 0) & F.col("id").isNotNull()
     texts = signed.where(comparable).groupBy("key", "key2").agg(F.min("id").alias("id"), F.min("n_words").alias("n_words"), F.min("bands").alias("bands"))
@@ -320,12 +326,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = links.union(remaining_links(members, pairs, groups, source, shared))
     groups = components(links).select(F.col("node").alias("id"), "component")
     named = texts.join(groups, "id", "left").select("key", "key2", F.coalesce("component", "id").alias("group_id"))
-    found = signed.select("id", "key", "key2", comparable.alias("comparable")).join(named, ["key", "key2"], "left")
-    group = F.when(F.col("comparable"), F.col("group_id")).otherwise(F.col("id"))
-    return found.select(F.col("id").alias(id_col), group.alias("group_id"), F.coalesce(group == F.col("id"), F.lit(True)).alias("kept"))
+    found = signed.select("id", "mark", "key", "key2", comparable.alias("comparable")).join(named, ["key", "key2"], "left")
+    return found.select("id", "mark", "comparable", F.when(F.col("comparable"), F.col("group_id")).otherwise(F.col("id")).alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, and all columns."""
-    others = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near-duplicates, and all columns.
+
+    It is the one with the smallest id; of several texts with that id, one stays. Ids may repeat: a text is
+    dropped for its own group only, and of rows with equal id and text one stays.
+    """
+    own = F.struct("id", "mark")
+    rows = checkpointed(grouped_rows(docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))).where("comparable"))
+    first = rows.groupBy("group_id").agg(F.min(own).alias("first"))
+    others = rows.join(first, "group_id").where(own != F.col("first")).select(F.col("id").alias("_id"), F.col("mark").alias("_mark"))
+    same = lambda keys: (F.col("doc_id") == keys["_id"]) & (F.xxhash64(F.col("text").cast("string")) == keys["_mark"])
+    kept = docs.join(others, same(others), "left_anti")
+    repeated = rows.groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).count().where("count > 1").drop("count")
+    if not repeated.head(1):
+        return kept
+    once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same(repeated), "left_anti").union(once)

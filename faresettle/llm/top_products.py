@@ -57,6 +57,8 @@ def search_chunk(queries, query_ids, to_beat, vectors, vector_ids, k):
     with np.errstate(divide="ignore", invalid="ignore"):
         cosine = np.where(to_beat > 0, to_beat / (own * lengths[0]), -1.0)
     exact = own.max() * lengths[0] < 2.0**53
+    if own.max() * lengths[0] >= 2.0**63:
+        raise OverflowError("a product of two of the longest vectors may not fit a long")
     if not exact:
         vectors, queries = vectors.astype(np.int64), queries.astype(np.int64)
     found = []
@@ -124,7 +126,9 @@ def _whole_numbers(batches):
                 continue
             scaled = np.floor(np.array(values, dtype=np.float64) * SCALE)
             length = float(np.sqrt((scaled**2).sum()))
-            if length < 2.0**31:  # also false for anything that is not finite
+            if np.isfinite(scaled).all():
+                if length >= 2.0**62:
+                    raise OverflowError(f"vector {i} is too long for any product with it to fit a long")
                 ids.append(i)
                 ints.append(scaled.astype("<i8").tobytes())
                 lengths.append(length)
@@ -138,11 +142,12 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5, id_col: str =
 
     ``queries`` is a condition on the column ``id``. Components x count as floor(256 * x). Ties go to the
     smaller id, and a query with fewer than k others has as many rows. Rows with a null id take no part,
-    nor do vectors that are null, hold null or non-finite components, or are so long (2**31) that a
-    product would not fit a long. Missing components of shorter vectors are 0. Ids should be unique.
+    nor do vectors that are null or hold null or non-finite components. Lengths whose product would not fit
+    a long fail the job. Missing components of shorter vectors are 0. Of rows with the same id, one takes part.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("values"))
     whole = source.mapInArrow(_whole_numbers, "id long, ints binary, length double")
+    whole = whole.groupBy("id").agg(F.min(F.struct("ints", "length")).alias("own")).select("id", "own.*")
     bucket = F.floor(F.log2(F.greatest("length", F.lit(1.0))) * STEPS).cast("int")
     whole = checkpointed(whole.withColumn("bucket", bucket))
     # At most a few hundred buckets: a row each tells how many chunks it needs.

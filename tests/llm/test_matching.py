@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -75,6 +76,15 @@ def test_odd_documents_have_groups(spark):
     assert near_duplicates.near_duplicate_groups(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_repeated_ids_lose_no_text(spark):
+    a, b, c = (sentence(i, 60) for i in (1, 2, 3))
+    rows = [(1, a, "x"), (1, a, "x"), (3, b, "x"), (5, b, "x"), (5, c, "x"), (None, c, "x"), (7, None, "x"), (7, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, [(1, a), (3, b), (5, c), (None, c), (7, None), (7, None)]))
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_products, "CHUNK_ROWS", 40)
     monkeypatch.setattr(top_products, "BLOCK_QUERIES", 30)
@@ -95,6 +105,14 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert top_products.top_products(one.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_long_vectors_and_repeated_ids(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (1, [9000000.0]), (2, [-9000000.0]), (3, [0.5]), (3, [0.5])]
+    got = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0)
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(0, 1, 1, 9000000 * 65536), (0, 2, 3, 128 * 256), (0, 3, 2, -9000000 * 65536)]
+    with pytest.raises(Exception, match="fit a long"):
+        top_products.top_products(spark.createDataFrame([(0, [1e13]), (1, [1e13])], "vec_id long, embedding array<double>"), F.col("id") == 0).collect()
+
+
 def test_url_rules_equal_brute_force(spark):
     random.seed(3)
     labels, paths = ["a", "b", "com", "", "x y", "é"], ["/", "/a", "/a/", "/a/b", "", "/é"]
