@@ -33,7 +33,7 @@ CONTAINED = 80
 TOP = 2000
 SCALE = 2_000_000
 #: Bytes of text in a shard.
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 #: Bits of the table for each frequent word or pair.
 BITS_EACH = 16
 
