@@ -5,6 +5,9 @@ outside links; Spark adds up these votes for each host and generalised path (tag
 with numbers left out). The host's winning path then says where each of its pages keeps the main
 text: in the article around it, with its title and all its parts. A page that keeps most of its text
 elsewhere uses its own best container.
+
+Furniture inside that container is left out: blocks that are set apart by tag or name, and small
+containers whose text is the same on all pages of the host that have them.
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,23 +27,38 @@ from pyspark.sql import functions as F
 from faresettle.llm.url_rules import split_url
 from faresettle.session import checkpointed
 
-#: Hosts whose winning paths are sent to every task; with more hosts the pages are joined by host.
-SENT_HOSTS = 200_000
+#: Bytes of paths that are sent to every task; with more, the pages are joined by host.
+SENT_BYTES = 32_000_000
+#: A container is furniture if its text, of so many words or more, is the same on all pages that have it: on so many
+#: pages at least, and on this share of the host's pages. It must be a small part of them; copied articles are not.
+SAME_WORDS, SAME_PAGES, SAME_SHARE, SMALL_PART = 5, 5, 0.05, 0.25
 
-CONTAINERS = frozenset(
-    "body div section article main td nav header footer aside form figure head button dialog menu".split()
-)
-BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 hr html legend li ol option p pre summary "
+#: Tags whose paths tell containers apart; other blocks count as containers of their own only if they are named.
+CONTAINERS = frozenset("body div section article main td nav header footer aside form figure head button dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset(
+    "address blockquote caption dd details dl dt fieldset figcaption hr html legend li ol option p pre summary "
     "table tbody tfoot th thead tr ul".split()
 )
-#: Containers that never hold main text, by tag and by word of a class, id or role.
+#: Open blocks that end where one of the given tags begins, as their end tags may be left out.
+ENDS_BEFORE = dict.fromkeys(HEADINGS | {"p", "pre", "head"}, BLOCKS) | {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"},
+}
+#: Blocks that never hold main text, by tag.
 ASIDE_TAGS = frozenset("nav footer aside form head button dialog menu".split())
-ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disclaimer discussion disqus footer header login masthead menu modal nav navbar navigation "
-    "newsletter notice notices popup promo promotion related replies reply responses search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget widgets".split()
+#: Names (classes, ids, roles) of readers' comments and of other furniture, and words that say nothing beside them.
+#: A name counts only as a whole: "comment-list" is furniture, "related-work" and "share-price" are not.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+ASIDE_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies dialog disclaimer footer login menu menubar modal nav navbar navigation newsletter notice notices popup promo "
+    "promotion related replies reply responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "widgets".split()
+)
+HEADER_NAMES = frozenset("header masthead".split())
+PLAIN_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form global group inner item items left link links list "
+    "main outer page panel post posts primary right secondary section site slot text title top unit wrap wrapper".split()
 )
 
 _MARKUP = re.compile(
@@ -48,25 +69,60 @@ _MARKUP = re.compile(
     re.S | re.I | re.X,
 )
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"\d+")
 
 
-def _describe(tag: str, attributes: str, inside: list[tuple[str, str, bool]]) -> tuple[str, bool]:
-    """Generalised name of a container, and whether it is set apart from the main text."""
+@lru_cache(maxsize=10_000)
+def _meaning(name: str) -> str:
+    """What a class, id or role says as a whole: "comment", "header", "aside" or nothing."""
+    words = [word.lower() for word in _WORDS.findall(name)]
+    telling = {word for word in words if len(word) > 1} - PLAIN_WORDS or {"".join(words)}
+    if telling <= COMMENT_NAMES:
+        return "comment"
+    if telling <= HEADER_NAMES:
+        return "header"
+    return "aside" if telling <= ASIDE_NAMES | HEADER_NAMES or "".join(words) in ASIDE_NAMES else ""
+
+
+@dataclass
+class Block:
+    """An open block: its tag, its container's path, the tag that sets it apart from main text, and whether an article is around it."""
+
+    tag: str
+    path: str = ""
+    apart: str = ""
+    in_article: bool = False
+
+
+def _opened(tag: str, attributes: str, around: Block) -> Block:
+    """The block that begins with this tag inside ``around``."""
     named = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)} if attributes else {}
-    words = set(_WORDS.findall(" ".join(named.values()).lower()))
-    apart = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS and tag not in ("body", "article", "main"))
-    if tag == "header" and not any(name == "article" for name, _, _ in inside):
-        apart = True
-    classes = sorted(_NUMBER.sub("#", c) for c in named.get("class", "").split())
-    return ".".join([tag, *classes]), apart
+    classes = named.get("class", "").split()
+    meanings = {_meaning(name) for name in (*classes, *named.get("role", "").split())}
+    own_id = _meaning(named.get("id", ""))
+    # Ids of headings and sections are often made from their titles, so that only comments are told by them.
+    if tag not in HEADINGS and (tag != "section" or own_id == "comment"):
+        meanings.add(own_id)
+    if tag in ("body", "main"):
+        apart = False
+    elif tag == "article":
+        apart = "comment" in meanings
+    else:
+        is_header = tag == "header" or "header" in meanings
+        apart = tag in ASIDE_TAGS or bool(meanings & {"comment", "aside"}) or (is_header and not around.in_article)
+    # Some sites put the whole page into a form.
+    above = "" if tag == "main" or (tag == "article" and around.apart == "form") else around.apart
+    path = around.path
+    if tag in CONTAINERS or classes:
+        path += "/" + ".".join([tag, *sorted(_NUMBER.sub("#", c) for c in classes)])
+    return Block(tag, path, above or (tag if apart else ""), around.in_article or tag in ("article", "main"))
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """(container path, text, characters inside links) of each block outside menus, adverts and the like."""
     blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, set apart
+    stack = [Block("")]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -74,8 +130,8 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
-            if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][1] if stack else "", text, min(linked, len(text))))
+            if text and not stack[-1].apart:
+                blocks.append((stack[-1].path, text, min(linked, len(text))))
             pieces.clear()
         linked = 0
 
@@ -94,14 +150,14 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
             pieces.append(" ")
         elif tag in BLOCKS:
             close()
-            if tag in CONTAINERS:
-                if not mark["end"]:
-                    name, apart = _describe(tag, mark["attributes"], stack)
-                    above = stack[-1] if stack else ("", "", False)
-                    stack.append((tag, f"{above[1]}/{name}", above[2] or apart))
-                elif any(open_tag == tag for open_tag, _, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+            if not mark["end"]:
+                while tag in ENDS_BEFORE.get(stack[-1].tag, ()):
+                    stack.pop()
+                if tag != "hr":
+                    stack.append(_opened(tag, mark["attributes"], stack[-1]))
+            elif any(block.tag == tag for block in stack):
+                while stack.pop().tag != tag:
+                    pass
     pieces.append(page[at:])
     close()
     return blocks
@@ -136,9 +192,12 @@ def _holds(path: str, own: str) -> bool:
     return not path or own == path or own.startswith(f"{path}/")
 
 
-def main_text(page: str, path: str | None) -> str:
-    """Blocks of the container around ``path``, or around the page's own best one if that has over twice the text; a line each."""
-    blocks = text_blocks(page)
+def main_text(page: str, path: str | None, furniture: Collection[str] = ()) -> str:
+    """Blocks of the container around ``path``, or around the page's own best one if that has over twice the text; a line each.
+
+    Blocks of the containers in ``furniture`` are left out.
+    """
+    blocks = [block for block in text_blocks(page) if block[0] not in furniture]
     if not blocks:
         return ""
     scores = container_scores(blocks)
@@ -153,22 +212,78 @@ def main_text(page: str, path: str | None) -> str:
     return "\n".join(text for _, text, _ in found)
 
 
+def container_texts(blocks: list[tuple[str, str, int]]) -> dict[str, int | None]:
+    """A hash of the text that each container holds itself; None for texts of few words and for headings."""
+    texts: dict[str, list[str]] = defaultdict(list)
+    for path, text, _ in blocks:
+        texts[path].append(text)
+    hashes: dict[str, int | None] = {}
+    for path, lines in texts.items():
+        text = " ".join(lines)
+        telling = text.count(" ") + 1 >= SAME_WORDS and path.rpartition("/")[2].partition(".")[0] not in HEADINGS
+        hashes[path] = int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) if telling else None
+    return hashes
+
+
+@dataclass
+class Votes:
+    """What pages of a host say of a path: its score, the pages that have it, and the lowest and highest hash of its text.
+
+    The empty path counts all pages.
+    """
+
+    votes: float = 0.0
+    pages: int = 0
+    low: int | None = None
+    high: int | None = None
+    telling: bool = True
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes: dict[tuple[str, str], float] = defaultdict(float)
+        found: dict[tuple[str, str], Votes] = defaultdict(Votes)
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for path, score in container_scores(text_blocks(page.as_py())).items():
-                votes[host, path] += score
-        hosts, paths = zip(*votes) if votes else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(list(votes.values()), pa.float64())],
-            ["host", "path", "votes"],
-        )
+            blocks = text_blocks(page.as_py())
+            found[host, ""].pages += 1
+            for path, score in container_scores(blocks).items():
+                found[host, path].votes += score
+            for path, text in container_texts(blocks).items():
+                own = found[host, path]
+                own.pages += path != ""
+                if text is None:
+                    own.telling = False
+                else:
+                    own.low = text if own.low is None else min(own.low, text)
+                    own.high = text if own.high is None else max(own.high, text)
+        rows = [{"host": host, "path": path, **vars(own)} for (host, path), own in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, _VOTES)
+
+
+_VOTES = pa.schema(
+    [("host", pa.string()), ("path", pa.string()), ("votes", pa.float64()), ("pages", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("telling", pa.bool_())]
+)
+
+
+def host_paths(source: DataFrame) -> DataFrame:
+    """(host, path, furniture): where the pages of each host (host, html) keep their main text, and containers that are the same on all.
+
+    Where the main text itself is the same on all pages, nothing is told from that.
+    """
+    votes = source.select("host", "html").mapInArrow(_votes, "host string, path string, votes double, pages long, low long, high long, telling boolean")
+    # Rounding makes the sums, and so the winners, independent of the order of addition.
+    same = F.coalesce(F.min("telling") & (F.min("low") == F.max("high")), F.lit(False))
+    sums = checkpointed(votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"), F.sum("pages").alias("pages"), same.alias("same")))
+    winners = sums.groupBy("host").agg(F.max(F.struct("votes", "path", "same")).alias("best"), F.max("pages").alias("most"))
+    # A page has few paths, so that few can be on a given share of a host's pages.
+    often = (F.col("pages") >= SAME_PAGES) & (F.col("pages") >= SAME_SHARE * F.col("most")) & (F.col("votes") < SMALL_PART * F.col("pages"))
+    fixed = sums.where("same AND path <> ''").join(winners.where("NOT best.same"), "host").where(often).groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("furniture"))
+    return checkpointed(winners.select("host", "best.path").join(fixed, "host", "left"))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py(), path) for page, path in zip(batch.column(2), batch.column(3).to_pylist())]
+        rows = zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist())
+        texts = [main_text(page.as_py(), path, furniture or ()) for page, path, furniture in rows]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -183,12 +298,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     source = pages.select(
         F.col(id_col).alias("id"), url.alias("url"), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"), split_url(url)[0].alias("host")
     )
-    votes = source.select("host", "html").mapInArrow(_votes, "host string, path string, votes double")
-    # Rounding makes the sums, and so the winners, independent of the order of addition.
-    sums = votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-    winners = checkpointed(sums.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")))
-    paths = F.broadcast(winners) if winners.count() <= SENT_HOSTS else winners
-    joined = source.join(paths, "host", "left").select("id", "url", "html", "path")
+    paths = host_paths(source)
+    size = paths.agg(F.sum(F.length("host") + F.length("path") + F.coalesce(F.length(F.array_join("furniture", "")), F.lit(0)) + 50)).first()[0]
+    joined = source.join(F.broadcast(paths) if (size or 0) <= SENT_BYTES else paths, "host", "left").select("id", "url", "html", "path", "furniture")
     schema = f"id {source.schema['id'].dataType.simpleString()}, url string, text string"
     return joined.mapInArrow(_extracted, schema).select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars")

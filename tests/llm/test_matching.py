@@ -163,3 +163,58 @@ def test_articles_are_taken_whole():
     # The path that most pages of the host use is only a small box here.
     mixed = f"<body><article class=teaser>Read on</article><article class=story><p>{long}</article>"
     assert text(mixed, "/body/article.teaser") == [long]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<header class='entry-header'><h2>{}</h2></header>", "<section id='related-work'>{}</section>", "<section id='discussion'><p>{}</section>",
+        "<div class='share-price'>{}</div>", "<h2 id='search'>{}</h2>", "<div class='content-sidebar-wrap'>{}</div>", "<ul><li>{}</ul>",
+    ],
+)
+def test_parts_of_an_article_stay(part):
+    page = f"<body><article><p>Some words.<p>More words.{part.format('Told here')}<p>Last words.</article>"
+    assert html_text.main_text(page, "/body/article").split("\n") == ["Some words.", "More words.", "Told here", "Last words."]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<ul class='comments'><li><p>{}</ul>", "<ol class='comment-list'><li>{}<li>{}</ol>", "<ul class='menu'><li>{}</ul>", "<p class='advert'>{}",
+        "<table class='sidebar'><tr><td>{}<td>{}</table>", "<section id='comments'><h2>{}</h2></section>", "<div class='siteFooter'>{}</div>", "<nav>{}</nav>",
+        "<div role='complementary'><div>{}</div>{}</div>", "<article class='comment'>{}</article>",
+    ],
+)
+def test_furniture_inside_an_article_goes(part):
+    page = f"<body><article><p>Some words.{part.replace('{}', 'Not told')}<p>Last words.</article>"
+    assert html_text.main_text(page, "/body/article").split("\n") == ["Some words.", "Last words."]
+
+
+def test_left_out_end_tags_and_forms_around_pages():
+    assert html_text.main_text("<html><head><title>t</title><body><form id=all><article><p>Some words.</article></form>", None) == "Some words."
+    assert html_text.main_text("<head><meta charset=x><p>Some words.", None) == "Some words."
+
+
+def test_text_that_a_host_repeats_is_furniture(spark):
+    """Made-up pages: a box with the same words on each page goes, a repeated heading and copied articles stay."""
+    page = "<body><div class=story><h2 class=part>What you will need for this</h2><p>{}</p><div class=box-7>Write to us at any time</div></div>"
+    copied = "<body><div class=report><p>All five pages have this same long report to read.</div>"
+    rows = [(i, "http://a.example/", page.format(f"Story {i} is told here. " * 9)) for i in range(20)]
+    rows += [(20 + i, "http://a.example/", copied) for i in range(6)]
+    # Too few pages to tell.
+    rows += [(30 + i, "http://b.example/", page.format(f"Story {i} is told here. " * 9)) for i in range(3)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for got in html_text.extract_text(docs).collect():
+        lines = got.text.split("\n")
+        if 20 <= got.page_id < 30:
+            assert lines == ["All five pages have this same long report to read."]
+        else:
+            assert lines[0] == "What you will need for this" and lines[1].startswith("Story")
+            assert lines[2:] == (["Write to us at any time"] if got.page_id >= 30 else [])
+
+
+def test_paths_joined_by_host_give_the_same_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"http://{i % 3}.example/", f"<body><div class=a{i}>Text {i}</div>") for i in range(9)], "page_id long, url string, html string")
+    sent = sorted(map(tuple, html_text.extract_text(docs).collect()))
+    monkeypatch.setattr(html_text, "SENT_BYTES", 0)
+    assert sorted(map(tuple, html_text.extract_text(docs).collect())) == sent
