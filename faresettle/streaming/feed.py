@@ -9,6 +9,10 @@ attempt folder and then a commit marker naming that attempt; readers only see co
 attempts, and a batch whose epoch is already committed is skipped. Together with the
 stream's checkpoint this makes a restart resume where it stopped, neither losing nor
 repeating a row, and never requires deleting anything.
+
+After every ``FOLD_EVERY`` batches, the list of commits and the current balance breaks are also
+written as a whole. Readers take the latest of these and what was committed after it, so a
+batch reads no more markers and lists of cards when the stream is old than when it is new.
 """
 
 from __future__ import annotations
@@ -55,6 +59,7 @@ TOTALS = T.StructType(
 )
 
 INITIAL_EPOCH = -1
+FOLD_EVERY = 20
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -76,13 +81,40 @@ class CommittedOutputs:
         self.root = root.rstrip("/")
 
     def commits(self) -> DataFrame:
-        path = f"{self.root}/commits"
-        if not path_exists(self.spark, path):
+        mark, folded = self.folded("commits")
+        paths = [*folded, *self.marks_after(mark)]
+        if not paths:
             return self.spark.createDataFrame([], COMMITS)
-        marks = self.spark.read.schema(COMMITS).option("recursiveFileLookup", "true").parquet(path)
+        marks = self.spark.read.schema(COMMITS).option("recursiveFileLookup", "true").parquet(*paths)
         # The first committed attempt of an epoch wins.
         return marks.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
+    def marks_after(self, mark: str) -> list[str]:
+        """Marker folders of the epochs after the one with the marker folder ``mark``."""
+        return [folder for folder in list_folders(self.spark, f"{self.root}/commits") if folder.rsplit("/", 1)[-1] > mark]
+
+    def folded(self, kind: str) -> tuple[str, list[str]]:
+        """The epoch up to which ``kind`` was last written as a whole, as its marker folder's name, and where; or nothing."""
+        for folder in reversed(list_folders(self.spark, f"{self.root}/folded/{kind}")):
+            for attempt in list_folders(self.spark, folder):
+                if path_exists(self.spark, f"{attempt}/_SUCCESS"):
+                    return folder.rsplit("/", 1)[-1], [attempt]
+        return "", []
+
+    def fold(self, kind: str, epoch: int, attempt: str, whole: DataFrame) -> None:
+        """Write ``whole``, all that ``kind`` says after the committed ``epoch``."""
+        whole.write.parquet(f"{self.root}/folded/{kind}/{epoch + 1:012d}/{attempt}")
+
+    def read_after(self, kind: str, schema: T.StructType, mark: str) -> DataFrame:
+        """Rows of ``kind`` from the attempts committed after ``mark``, with their ``attempt``; later epochs have greater ones."""
+        full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
+        attempts = [self.committed_attempt(folder.rsplit("/", 1)[-1]) for folder in self.marks_after(mark)]
+        paths = [f"{self.root}/{kind}/attempt={attempt}" for attempt in attempts if attempt]
+        paths = [path for path in paths if path_exists(self.spark, path)]
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", f"{self.root}/{kind}").parquet(*paths)
+
     def is_committed(self, epoch: int) -> bool:
         return self.committed_attempt(f"{epoch + 1:012d}") is not None
 
@@ -111,6 +143,11 @@ class CommittedOutputs:
     def commit(self, epoch: int, attempt: str) -> None:
         marker = self.spark.createDataFrame([(epoch, attempt)], COMMITS).coalesce(1)
         marker.write.parquet(f"{self.root}/commits/{epoch + 1:012d}/{attempt}")
+        if self.folds_after(epoch):
+            self.fold("commits", epoch, attempt, self.commits().coalesce(1))
+
+    def folds_after(self, epoch: int) -> bool:
+        return epoch > INITIAL_EPOCH and (epoch + 1) % FOLD_EVERY == 0
 
     def read(self, kind: str, schema: T.StructType) -> DataFrame:
         """Rows of ``kind`` from committed attempts, with their ``epoch``."""
@@ -181,6 +218,8 @@ class FeedIngest:
         if self.owners is not None:
             self.outputs.write("totals", attempt, self._updated_totals(fresh))
         self.outputs.commit(epoch, attempt)
+        if self.track_breaks and self.outputs.folds_after(epoch):
+            self.outputs.fold("breaks", epoch, attempt, self.breaks())
 
     def _recompute_breaks(self, known: DataFrame, fresh: DataFrame):
         """Breaks of every card the new rows touch, recomputed only from where they land.
@@ -250,9 +289,12 @@ class FeedIngest:
 
     def breaks(self) -> DataFrame:
         """Current balance breaks: per card, those of the latest committed batch touching it."""
-        touched = self.outputs.read("touched", TOUCHED)
-        latest = touched.groupBy("card_id").agg(F.max_by("attempt", "epoch").alias("attempt"))
-        return self.outputs.read("breaks", BREAKS).join(latest, ["card_id", "attempt"]).select(*BREAKS.fieldNames())
+        mark, folded = self.outputs.folded("breaks")
+        latest = self.outputs.read_after("touched", TOUCHED, mark).groupBy("card_id").agg(F.max("attempt").alias("attempt"))
+        found = self.outputs.read_after("breaks", BREAKS, mark).join(latest, ["card_id", "attempt"]).select(*BREAKS.fieldNames())
+        if not folded:
+            return found
+        return found.unionByName(self.spark.read.schema(BREAKS).parquet(*folded).join(latest, "card_id", "left_anti"))
 
     def run(self, feed_stream: DataFrame, checkpoint: str):
         """Process everything available in the stream, then stop; returns the finished query."""

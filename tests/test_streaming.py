@@ -106,3 +106,35 @@ def test_merchant_totals_add_up_across_batches(spark, tmp_path):
     assert sorted(tuple(r) for r in sink.totals().collect()) == [(10, 100, 2)]
     sink.process_batch(second, 1)
     assert sorted(tuple(r) for r in sink.totals().collect()) == [(10, 100, 2), (20, 50, 1)]
+
+
+def test_an_old_stream_reads_no_more_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FOLD_EVERY", 5)
+    outputs = streams.CommittedOutputs(spark, str(tmp_path / "store"))
+    n_files = {}
+    for epoch in range(50):
+        n_files[epoch] = len(outputs.commits().inputFiles())
+        outputs.commit(epoch, outputs.new_attempt(epoch))
+    assert max(n_files.values()) == 5 and n_files[49] == n_files[9] == 5
+    assert sorted(r.epoch for r in outputs.commits().collect()) == list(range(50))
+
+
+def test_breaks_stay_right_when_they_are_folded(spark, tmp_path, monkeypatch):
+    from faresettle.operators import cards
+
+    # Made-up histories of three cards; each batch brings a row for two of them, some of them late.
+    monkeypatch.setattr(streams, "FOLD_EVERY", 2)
+    ledger = spark.createDataFrame([row(n, 10, card=f"C{n}") + (None,) for n in (1, 2, 3)], schemas.LEDGER)
+    sink = streams.FeedIngest(spark, ledger, str(tmp_path / "store"), track_breaks=True)
+    sink.initialise()
+    everything = []
+    for epoch in range(5):
+        day = 12 + epoch if epoch % 2 else 9 - epoch
+        batch = [row(10 * epoch + 10 + i, day, card=f"C{1 + (epoch + i) % 3}", old=900 - 50 * epoch) for i in range(2)]
+        everything += batch
+        sink.process_batch(spark.createDataFrame(batch, schemas.FEED), epoch)
+        combined = ledger.unionByName(ingest.ingest_new(spark.createDataFrame(everything, schemas.FEED), ledger))
+        expected = cards.balance_breaks(combined).select(*streams.BREAKS.fieldNames()).collect()
+        assert expected and canon(sink.breaks().collect()) == canon(expected)
+    assert len(sink.outputs.read_after("touched", streams.TOUCHED, sink.outputs.folded("breaks")[0]).inputFiles()) >= 1
+    assert sink.outputs.folded("breaks")[0] == f"{4:012d}"
