@@ -45,8 +45,7 @@ def ingest_new(feed: DataFrame, ledger: DataFrame, as_of=None) -> DataFrame:
     Fails (raising while the result is computed, so nothing is appended) when copies of a new
     transaction disagree or a transaction number is NULL.
     """
-    versions = downloaded_by(feed, as_of).select(*FEED_COLUMNS).dropDuplicates()
-    return _fail_on_conflicts(unknown_to(versions, ledger)).select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_nr"))
+    return _fail_on_conflicts(unknown_to(downloaded_by(feed, as_of), ledger)).select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_nr"))
 
 
 def in_key_range(ledger: DataFrame, feed: DataFrame) -> DataFrame:
@@ -57,18 +56,20 @@ def in_key_range(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     return ledger.filter(F.col("txn_nr").between(F.lit(low), F.lit(high)))
 
 
-def unknown_to(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Distinct feed rows whose txn_nr the ledger lacks.
+def unknown_to(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct rows of ``feed`` whose txn_nr the ledger lacks.
 
     Written as an outer join and a NULL test rather than an anti join, so the optimizer keeps
     the copy-collapsing aggregate (and its map-side partial aggregation) below the join:
     many copies of one transaction are collapsed before they are shuffled by key.
 
     The ledger side is first cut to the feed's range of transaction numbers (one small
-    aggregate over the feed's key column). The bounds are literals, so they reach the Parquet
-    scan, and row groups of old, unrelated transactions are skipped instead of shuffled.
+    aggregate over the feed's key column, copies included, so nothing is shuffled for it). The
+    bounds are literals, so they reach the Parquet scan, and row groups of old, unrelated
+    transactions are skipped instead of shuffled.
     """
-    known = in_key_range(ledger.select("txn_nr"), versions).withColumn("_known", F.lit(True))
+    versions = feed.select(*FEED_COLUMNS).dropDuplicates()
+    known = in_key_range(ledger.select("txn_nr"), feed).withColumn("_known", F.lit(True))
     return versions.join(known, "txn_nr", "left").filter(F.col("_known").isNull()).drop("_known")
 
 

@@ -42,7 +42,7 @@ def arrivals(feed: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
     """
     start, end = as_date(start), as_date(end)
     base = pending_transactions(ledger).select("terminal_id", "amount_cents", F.lit(start).alias("arrival"), F.lit(False).alias("ingested"))
-    versions = unknown_to(feed.select(*FEED_COLUMNS).dropDuplicates(), ledger)
+    versions = unknown_to(feed, ledger)
     arrival = F.greatest(utc_date(F.col("download_ts")), F.lit(start))
     versions = versions.withColumn("arrival", arrival).filter(F.col("arrival") <= F.lit(end))
     first = F.min("arrival").over(Window.partitionBy("txn_nr"))

@@ -138,3 +138,13 @@ def test_breaks_stay_right_when_they_are_folded(spark, tmp_path, monkeypatch):
         assert expected and canon(sink.breaks().collect()) == canon(expected)
     assert len(sink.outputs.read_after("touched", streams.TOUCHED, sink.outputs.folded("breaks")[0]).inputFiles()) >= 1
     assert sink.outputs.folded("breaks")[0] == f"{4:012d}"
+
+
+def test_the_range_of_new_numbers_needs_no_shuffle(spark, monkeypatch):
+    seen = []
+    cut = ingest.in_key_range
+    monkeypatch.setattr(ingest, "in_key_range", lambda ledger, feed: (seen.append(feed), cut(ledger, feed))[1])
+    feed = spark.createDataFrame([row(1, 1), row(2, 1), row(2, 1)], schemas.FEED)
+    ledger = spark.createDataFrame([row(1, 1) + (None,)], schemas.LEDGER)
+    assert [r.txn_nr for r in ingest.ingest_new(feed, ledger).collect()] == [2]
+    assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
