@@ -9,21 +9,30 @@ from faresettle.operators.ingest import FULL_LEDGER_SQL
 
 ALERT_SECONDS = 600
 ALERT_TERMINALS = 3
+# Six hours: long enough that few rows lie near the end of a slot, and a busy card still has many slots.
+SLOT_SECONDS = 6 * 3600
 
 
-def time_slot(ts: F.Column) -> F.Column:
-    """The number of the ten minutes that a time falls into."""
-    return F.floor(F.unix_seconds(ts) / ALERT_SECONDS)
+def time_slot(ts: F.Column, later: int = 0) -> F.Column:
+    """The number of the ``SLOT_SECONDS`` that a time, or one so many seconds ``later``, falls into."""
+    return F.floor((F.unix_seconds(ts) + later) / SLOT_SECONDS)
+
+
+def in_slots(used: DataFrame) -> DataFrame:
+    """Rows with their time slot ``_own`` and each ``_slot`` whose windows reach them: mostly their own alone."""
+    own, reaching = time_slot(F.col("txn_ts")), time_slot(F.col("txn_ts"), ALERT_SECONDS)
+    return used.select("*", own.alias("_own"), F.explode(F.array_distinct(F.array(own, reaching))).alias("_slot"))
 
 
 def card_alerts(rows: DataFrame) -> DataFrame:
     """Rows whose card was used at ``ALERT_TERMINALS`` or more terminals in the ``ALERT_SECONDS`` up to them.
 
     A row's own terminal counts, and so do all rows of the same second. Each row is looked at with those of
-    its own and the previous time slot, so a busy card is spread over time. Rows without card or time are left out.
+    its own time slot and the last ``ALERT_SECONDS`` of the previous one, so a busy card is spread over time. Rows
+    without card or time are left out.
     """
-    used = rows.filter(F.col("card_id").isNotNull() & F.col("txn_ts").isNotNull()).select("txn_nr", "card_id", "txn_ts", "terminal_id", time_slot(F.col("txn_ts")).alias("_own"))
-    seen = used.withColumn("_slot", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
+    used = rows.filter(F.col("card_id").isNotNull() & F.col("txn_ts").isNotNull())
+    seen = in_slots(used.select("txn_nr", "card_id", "txn_ts", "terminal_id"))
     window = Window.partitionBy("card_id", "_slot").orderBy(F.unix_seconds("txn_ts")).rangeBetween(-ALERT_SECONDS, 0)
     counted = seen.select(
         "*", F.size(F.collect_set("terminal_id").over(window)).cast("long").alias("terminals"), F.count(F.lit(1)).over(window).alias("txn_count")

@@ -148,3 +148,14 @@ def test_the_range_of_new_numbers_needs_no_shuffle(spark, monkeypatch):
     ledger = spark.createDataFrame([row(1, 1) + (None,)], schemas.LEDGER)
     assert [r.txn_nr for r in ingest.ingest_new(feed, ledger).collect()] == [2]
     assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alerts_look_at_a_row_once_unless_the_next_slot_reaches_it(spark):
+    from faresettle.operators import alerts
+
+    # Made-up uses of one card around the end of a time slot at 12:00.
+    at = lambda hour, minute: dt.datetime(2025, 12, 1, hour, minute, tzinfo=UTC)
+    times = [at(8, 0), at(11, 49), at(11, 50), at(11, 55), at(12, 0), at(12, 1)]
+    rows = spark.createDataFrame([(i, "C1", ts, f"T{i}") for i, ts in enumerate(times)], "txn_nr long, card_id string, txn_ts timestamp, terminal_id string")
+    assert alerts.in_slots(rows).count() == len(times) + 2
+    assert sorted((r.txn_nr, r.terminals) for r in alerts.card_alerts(rows).collect()) == [(3, 3), (4, 3), (5, 3)]
