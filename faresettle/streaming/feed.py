@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresettle import schemas
-from faresettle.operators.alerts import card_alerts, time_slot
+from faresettle.operators.alerts import ALERT_SECONDS, card_alerts, time_slot
 from faresettle.operators.attribution import terminal_owners
-from faresettle.operators.cards import card_order
+from faresettle.operators.cards import balance_breaks, card_order
 from faresettle.operators.ingest import ingest_new, with_ingested
 from faresettle.sources.documents import list_folders, path_exists
 
@@ -40,6 +40,17 @@ BREAKS = T.StructType(
     ]
 )
 TOUCHED = T.StructType([T.StructField("card_id", T.StringType())])
+# The last row of each card in card order, and how many rows the card has.
+ENDS = T.StructType(
+    [
+        T.StructField("card_id", T.StringType()),
+        T.StructField("txn_nr", T.LongType()),
+        T.StructField("txn_ts", T.TimestampType()),
+        T.StructField("new_cents", T.LongType()),
+        T.StructField("txn_count", T.LongType()),
+    ]
+)
+CHAIN = ["card_id", "txn_nr", "txn_ts", "old_cents", "new_cents"]
 COMMITS = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
 ALERTS = T.StructType(
     [
@@ -125,14 +136,16 @@ class CommittedOutputs:
                 return folder.rsplit("/", 1)[-1]
         return None
 
-    def latest(self, kind: str, schema: T.StructType) -> DataFrame:
-        """Rows of ``kind`` from the last committed attempt alone."""
+    def latest(self, kind: str, schema: T.StructType) -> DataFrame | None:
+        """Rows of ``kind`` from the last committed attempt alone; None if no attempt wrote any."""
         for marks in reversed(list_folders(self.spark, f"{self.root}/commits")):
             attempt = self.committed_attempt(marks.rsplit("/", 1)[-1])
-            path = f"{self.root}/{kind}/attempt={attempt}"
-            if attempt and path_exists(self.spark, path):
-                return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+            if attempt and path_exists(self.spark, f"{self.root}/{kind}/attempt={attempt}"):
+                return self.read_attempt(kind, schema, attempt)
+        return None
+
+    def read_attempt(self, kind: str, schema: T.StructType, attempt: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/attempt={attempt}")
 
     def new_attempt(self, epoch: int) -> str:
         return f"{epoch + 1:012d}-{uuid.uuid4().hex[:12]}"
@@ -158,12 +171,27 @@ class CommittedOutputs:
         return self.spark.read.schema(full).parquet(path).join(self.commits(), "attempt")
 
 
+def place(prefix: str = "") -> F.Column:
+    """What rows of a card are ordered by: time, rows without one last, then transaction number."""
+    ts = F.col(f"{prefix}txn_ts")
+    return F.struct(ts.isNull().alias("n"), ts.alias("t"), F.col(f"{prefix}txn_nr").alias("k"))
+
+
+def chain_ends(rows: DataFrame) -> DataFrame:
+    """The last row of each card in ``rows`` and the number of its rows, or the sum of ``txn_count`` if there is one."""
+    count = F.sum("txn_count") if "txn_count" in rows.columns else F.count(F.lit(1))
+    last = F.max(F.struct(place().alias("_place"), "new_cents"))
+    ends = rows.filter(F.col("card_id").isNotNull()).groupBy("card_id").agg(last.alias("_last"), count.alias("txn_count"))
+    return ends.select("card_id", F.col("_last._place.k").alias("txn_nr"), F.col("_last._place.t").alias("txn_ts"), "_last.new_cents", "txn_count")
+
+
 class FeedIngest:
     """Applies feed micro-batches to a base ledger: new transaction numbers once each.
 
-    With ``track_breaks`` it also keeps the balance breaks of every card current: each batch
-    recomputes the chains of the cards it touched over their full known history, so a late
-    row takes its place in time and can withdraw a break flagged earlier.
+    With ``track_breaks`` it also keeps the balance breaks of every card current. New rows that
+    come after all known ones of their card only continue its chain. A card with a late row is
+    put in order again over its full known history, so the row takes its place in time and can
+    withdraw a break flagged earlier.
     """
 
     def __init__(
@@ -195,9 +223,8 @@ class FeedIngest:
             return
         attempt = self.outputs.new_attempt(INITIAL_EPOCH)
         if self.track_breaks:
-            ordered = card_order(self.base_ledger)
-            self.outputs.write("breaks", attempt, ordered.filter("is_break").select(*BREAKS.fieldNames()))
-            self.outputs.write("touched", attempt, self.base_ledger.filter(F.col("card_id").isNotNull()).select("card_id").distinct())
+            self.outputs.write("breaks", attempt, balance_breaks(self.base_ledger))
+            self.outputs.write("ends", attempt, chain_ends(self.base_ledger))
         if self.track_alerts:
             self.outputs.write("alerts", attempt, card_alerts(self.base_ledger))
         self.outputs.commit(INITIAL_EPOCH, attempt)
@@ -208,11 +235,9 @@ class FeedIngest:
         attempt = self.outputs.new_attempt(epoch)
         known = self.ledger()
         self.outputs.write("ingested", attempt, ingest_new(batch, known))
-        fresh = self.spark.read.schema(schemas.LEDGER).parquet(f"{self.outputs.root}/ingested/attempt={attempt}")
+        fresh = self.outputs.read_attempt("ingested", schemas.LEDGER, attempt)
         if self.track_breaks:
-            breaks, touched = self._recompute_breaks(known, fresh)
-            self.outputs.write("breaks", attempt, breaks)
-            self.outputs.write("touched", attempt, touched)
+            self._continue_chains(known, fresh, attempt)
         if self.track_alerts:
             self.outputs.write("alerts", attempt, self._raised_alerts(known, fresh))
         if self.owners is not None:
@@ -221,37 +246,31 @@ class FeedIngest:
         if self.track_breaks and self.outputs.folds_after(epoch):
             self.outputs.fold("breaks", epoch, attempt, self.breaks())
 
-    def _recompute_breaks(self, known: DataFrame, fresh: DataFrame):
-        """Breaks of every card the new rows touch, recomputed only from where they land.
+    def _continue_chains(self, known: DataFrame, fresh: DataFrame, attempt: str) -> None:
+        """Write the breaks that the new rows bring, the cards with late rows, and where all cards now end.
 
-        Rows ordered before a card's earliest new row keep their positions and breaks, which
-        are carried over. The rest is re-ordered together with one anchor row, the last row
-        before the new ones, which supplies the previous balance; positions are offset by
-        the number of rows before. Only the rows after the insertion point are shuffled.
+        Cards without late rows are continued from their last row, which supplies the previous balance and
+        the number of rows before. Only for cards with late rows the history is looked at: all of it, so
+        their earlier breaks are found again.
         """
-        key = F.struct(F.col("txn_ts").isNull().alias("n"), F.col("txn_ts").alias("t"), F.col("txn_nr").alias("k"))
-        starts = fresh.filter(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.min(key).alias("_start"))
-        history = with_ingested(known, fresh).filter(F.col("card_id").isNotNull()).join(starts, "card_id")
-        earlier = history.filter(key < F.col("_start"))
-        anchors = earlier.groupBy("card_id").agg(
-            F.count(F.lit(1)).alias("_before"),
-            F.max_by(F.struct(*[F.col(c) for c in schemas.LEDGER_COLUMNS]), key).alias("_anchor"),
-        )
-        later = history.filter(key >= F.col("_start")).select(*schemas.LEDGER_COLUMNS)
-        recompute = later.unionByName(anchors.select("_anchor.*"))
-        ordered = card_order(recompute).join(anchors.select("card_id", "_before"), "card_id", "left")
-        before = F.coalesce(F.col("_before"), F.lit(0))
-        position = F.col("position") + F.greatest(before - 1, F.lit(0))
-        fresh_breaks = ordered.filter(F.col("is_break") & ~((before > 0) & (F.col("position") == 1))).select(
-            "card_id", "txn_nr", position.alias("position"), "old_cents", "prev_new_cents"
-        )
-        carried = (
-            self.breaks()
-            .join(anchors.select("card_id", "_before"), "card_id")
-            .filter(F.col("position") <= F.col("_before"))
-            .select(*BREAKS.fieldNames())
+        fresh = fresh.filter(F.col("card_id").isNotNull()).select(*CHAIN)
+        ends = self.outputs.latest("ends", ENDS)
+        if ends is None:
+            ends = chain_ends(known)
+        end = ends.select("card_id", place().alias("_end"))
+        self.outputs.write("touched", attempt, fresh.join(end, "card_id").filter(place() < F.col("_end")).select("card_id").distinct())
+        late = self.outputs.read_attempt("touched", TOUCHED, attempt)
+        none = F.lit(0).cast("long")
+        history = known.select(*CHAIN).join(late, "card_id", "left_semi")
+        last = ends.join(fresh.select("card_id"), "card_id", "left_semi").join(late, "card_id", "left_anti")
+        rows = fresh.unionByName(history).withColumn("skipped", none).unionByName(
+            last.select("card_id", "txn_nr", "txn_ts", none.alias("old_cents"), "new_cents", (F.col("txn_count") - 1).alias("skipped"))
         )
-        return fresh_breaks.unionByName(carried), starts.select("card_id")
+        breaks = card_order(rows, running=("skipped",)).filter("is_break")
+        position = (F.col("position") + F.col("skipped")).alias("position")
+        self.outputs.write("breaks", attempt, breaks.select("card_id", "txn_nr", position, "old_cents", "prev_new_cents"))
+        added = fresh.select("card_id", "txn_nr", "txn_ts", "new_cents", F.lit(1).cast("long").alias("txn_count"))
+        self.outputs.write("ends", attempt, chain_ends(ends.unionByName(added)))
 
     def _raised_alerts(self, known: DataFrame, fresh: DataFrame) -> DataFrame:
         """Alerts among the rows of a card shortly before and after each of its new rows.
@@ -260,7 +279,7 @@ class FeedIngest:
         slots around new rows are looked at.
         """
         slot = time_slot(F.col("txn_ts"))
-        around = F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot")
+        around = F.explode(F.array_distinct(F.array(*[time_slot(F.col("txn_ts"), by) for by in (-ALERT_SECONDS, 0, ALERT_SECONDS)]))).alias("_slot")
         touched = fresh.filter(F.col("card_id").isNotNull() & F.col("txn_ts").isNotNull()).select("card_id", around).distinct()
         rows = with_ingested(known, fresh).withColumn("_slot", slot).join(touched, ["card_id", "_slot"], "left_semi")
         return card_alerts(rows.drop("_slot"))
@@ -285,13 +304,15 @@ class FeedIngest:
 
     def totals(self) -> DataFrame:
         """Per-merchant totals of all rows ingested so far, from the latest committed batch."""
-        return self.outputs.latest("totals", TOTALS)
+        totals = self.outputs.latest("totals", TOTALS)
+        return self.spark.createDataFrame([], TOTALS) if totals is None else totals
 
     def breaks(self) -> DataFrame:
-        """Current balance breaks: per card, those of the latest committed batch touching it."""
+        """Current balance breaks: per card, those found since a batch last put all its rows in order."""
         mark, folded = self.outputs.folded("breaks")
-        latest = self.outputs.read_after("touched", TOUCHED, mark).groupBy("card_id").agg(F.max("attempt").alias("attempt"))
-        found = self.outputs.read_after("breaks", BREAKS, mark).join(latest, ["card_id", "attempt"]).select(*BREAKS.fieldNames())
+        latest = self.outputs.read_after("touched", TOUCHED, mark).groupBy("card_id").agg(F.max("attempt").alias("_since"))
+        found = self.outputs.read_after("breaks", BREAKS, mark).join(latest, "card_id", "left")
+        found = found.filter(F.col("_since").isNull() | (F.col("attempt") >= F.col("_since"))).select(*BREAKS.fieldNames())
         if not folded:
             return found
         return found.unionByName(self.spark.read.schema(BREAKS).parquet(*folded).join(latest, "card_id", "left_anti"))

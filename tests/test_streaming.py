@@ -159,3 +159,18 @@ def test_alerts_look_at_a_row_once_unless_the_next_slot_reaches_it(spark):
     rows = spark.createDataFrame([(i, "C1", ts, f"T{i}") for i, ts in enumerate(times)], "txn_nr long, card_id string, txn_ts timestamp, terminal_id string")
     assert alerts.in_slots(rows).count() == len(times) + 2
     assert sorted((r.txn_nr, r.terminals) for r in alerts.card_alerts(rows).collect()) == [(3, 3), (4, 3), (5, 3)]
+
+
+def test_only_late_rows_make_a_batch_look_at_history(spark, tmp_path):
+    from faresettle.operators import cards
+
+    # Made-up rows: C1 goes on after its last row, with a break; C2 gets a late one; C3 is new.
+    ledger = spark.createDataFrame([row(1, 5), row(2, 6, old=900), row(3, 5, card="C2"), row(4, 8, card="C2")], schemas.FEED)
+    ledger = ledger.selectExpr("*", "cast(null as string) as lodgement_nr")
+    batch = spark.createDataFrame([row(5, 9, old=700), row(6, 10, old=600), row(7, 6, card="C2"), row(8, 9, card="C3")], schemas.FEED)
+    sink = streams.FeedIngest(spark, ledger, str(tmp_path / "store"), track_breaks=True)
+    sink.initialise()
+    sink.process_batch(batch, 0)
+    expected = cards.balance_breaks(sink.ledger()).collect()
+    assert len(expected) == 3 and canon(sink.breaks().collect()) == canon(expected)
+    assert [r.card_id for r in sink.outputs.latest("touched", streams.TOUCHED).collect()] == ["C2"]
