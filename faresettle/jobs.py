@@ -22,7 +22,7 @@ from faresettle.functions.text import fit_left, format_bsb as format_bsb_expr, z
 from faresettle.operators import alerts, attribution, audit, blockers, cards, config, explanations, ingest, runs, settle, usage
 from faresettle.plans import daily, documents, reissue, replay, statements
 from faresettle.schemas import SETTLEMENT_COLUMNS
-from faresettle.session import checkpointed, scratch_path
+from faresettle.session import checkpointed, scratch_path, stored
 from faresettle.sources import documents as docio
 from faresettle.sources.tables import open_tables
 
@@ -519,7 +519,7 @@ def fraud_cases(spark: SparkSession, tables_dir: str, folder: str | None = None)
     to ``histories`` in ``folder``, which must not hold any yet, or in a fresh one.
     """
     t = open_tables(spark, tables_dir)
-    full = checkpointed(ingest.full_ledger(t.feed, t.ledger))
+    full = stored(ingest.full_ledger(t.feed, t.ledger), "full-ledger")
     suspicious = checkpointed(explanations.suspicious_rows(full))
     histories = explanations.case_histories(full, suspicious)
     histories.repartitionByRange("card_id", "position").sortWithinPartitions("card_id", "position").write.parquet(

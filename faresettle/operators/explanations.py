@@ -24,6 +24,11 @@ def break_explanations(ledger: DataFrame, new_rows: DataFrame | None = None) ->
     totals of the new ones, so what lies between two ledger rows is a difference of totals, however many
     rows and breaks a card has.
     """
+    return explained_breaks(ledger, new_rows).select("txn_nr", "card_id", "gap_cents", "late_rows", "late_cents", "cause", "open_cents")
+
+
+def explained_breaks(ledger: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
+    """The breaks of :func:`break_explanations` with the time and balances of their rows."""
     late = F.coalesce(F.col("amount_cents"), F.lit(0))
     zero = F.lit(0).cast("long")
     every = ledger.select(*CHAIN, zero.alias("late_rows"), zero.alias("late_cents"), F.lit(False).alias("_new"))
@@ -45,7 +50,7 @@ def break_explanations(ledger: DataFrame, new_rows: DataFrame | None = None) ->
         F.least("txn_nr", "prev_txn_nr").alias("_low"),
         F.greatest("txn_nr", "prev_txn_nr").alias("_high"),
     )
-    return _with_cause(breaks, every).select("txn_nr", "card_id", "gap_cents", *totals, "cause", "open_cents")
+    return _with_cause(breaks, every)
 
 
 def _with_cause(breaks: DataFrame, every: DataFrame) -> DataFrame:
@@ -114,8 +119,9 @@ def suspicious_rows(full_ledger: DataFrame) -> DataFrame:
     ``jump_cents`` is how much higher the card opened than it had closed.
     """
     slim = full_ledger.select(*CHAIN, "amount_cents")
-    breaks = break_explanations(slim).filter("cause = 'open'").select("txn_nr", (-F.col("gap_cents")).alias("jump_cents"))
-    breaks = slim.select("card_id", "txn_nr", "txn_ts").join(breaks, "txn_nr").select("card_id", "txn_nr", "txn_ts", F.lit("break").alias("kind"), "jump_cents")
+    breaks = explained_breaks(slim).filter("cause = 'open'").select(
+        "card_id", "txn_nr", "txn_ts", F.lit("break").alias("kind"), (-F.col("gap_cents")).alias("jump_cents")
+    )
     alerts = card_alerts(full_ledger).select("card_id", "txn_nr", "txn_ts", F.lit("alert").alias("kind"), F.lit(None).cast("long").alias("jump_cents"))
     return breaks.unionByName(alerts)
 

@@ -174,3 +174,12 @@ def test_only_late_rows_make_a_batch_look_at_history(spark, tmp_path):
     expected = cards.balance_breaks(sink.ledger()).collect()
     assert len(expected) == 3 and canon(sink.breaks().collect()) == canon(expected)
     assert [r.card_id for r in sink.outputs.latest("touched", streams.TOUCHED).collect()] == ["C2"]
+
+
+def test_stored_rows_are_read_by_column(spark):
+    from faresettle.session import stored
+
+    rows = stored(spark.createDataFrame([row(1, 1), row(2, 1)], schemas.FEED), "test-rows")
+    assert sorted(r.txn_nr for r in rows.select("txn_nr").collect()) == [1, 2]
+    plan = rows.select("txn_nr")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<txn_nr:bigint>" in plan
