@@ -1,20 +1,25 @@
 """Language-model scores of whole texts from a hashed maximum-entropy model.
 
 The probability of a token is that of its class, given the tokens before it, times that of the token
-within its class. Classes are a softmax over hashed features of the context: the last token, the one
-before it (skipping the last), their pair, and the pair of their classes. Within a class a token has
-its add-one share of the training corpus, so no token is without probability.
-
-Class weights are trained over all training texts: each task follows the gradient through its own
-texts, and the results are averaged. Token counts are exact and cover the whole corpus. Tokens that
-make up ``HEAD_SHARE`` of it or more, at most 1 / ``HEAD_SHARE`` of them, are looked up in the tasks;
+within its class, given the same tokens. A class with many tokens is a tree of groups of ``CLASSES``, frequent
+tokens near the top, so a token is found by a few choices. Each choice is a softmax over hashed features of
+the context: the last token, the one before it (skipping the last), their pair, and the pair of their
+classes. Choices start from the shares in the training corpus, and the features move them. All tokens
+too rare for the tree are one member of their class; among them a token has its add-one share, so no
+token is without probability.
+
+Weights are trained over all training texts: each task follows the gradient through its own texts, and
+each context's weights are averaged over the tasks by how often they met it. There are more of them in a larger
+corpus, up to ``MOST_CONTEXTS``. Token counts are exact and cover the whole corpus. Tokens that make up
+``HEAD_SHARE`` of it or more, at most 1 / ``HEAD_SHARE`` of them, are looked up in the tasks;
 all rarer ones are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +31,16 @@ from faresettle.llm.words import chunks, find_words, mix, powers, sums_by_text
 from faresettle.session import checkpointed
 
 CLASSES, TOP_WORDS = 16, 7
-#: Rows of class weights: hashed contexts, then one row for each pair of classes.
-CONTEXTS = 1 << 13
-TABLE = CONTEXTS + (CLASSES + 1) ** 2
-BATCH = 1 << 14
-RATE = 0.3
-ROUNDS = 1
+#: Rows of weights that hashed contexts share: about one for each distinct token, within these bounds.
+FEWEST_CONTEXTS, MOST_CONTEXTS = 1 << 13, 1 << 18
+BATCH = 1 << 12
+#: How fast weights follow the gradient, and how much of it a context must have met to move at that rate.
+RATE, INERTIA = 0.1, 1.0
 HEAD_SHARE = 1e-6
 #: Distinct tokens that a task counts before it passes them on.
 COUNTED = 1 << 20
 END = np.uint64(0x0E4D)
+GROUP_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
@@ -102,16 +107,64 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
 
 
+@dataclass
+class Tree:
+    """Choices that lead to each item: frequent tokens, then the rare ones of each class, then the groups.
+
+    The first group is that of all classes; its own parent is never looked at.
+    """
+
+    parents: np.ndarray  # the group that an item is in
+    choices: np.ndarray  # its place there
+    shares: np.ndarray  # log shares of the members of each group
+
+    @classmethod
+    def grow(cls, classes: np.ndarray, masses: np.ndarray) -> Tree:
+        """Groups for items of the given classes and masses; those without any are left out."""
+        n = len(masses)
+        parents, choices, groups = [0] * (n + 1), [0] * (n + 1), [[0.0] * CLASSES]
+        for kind in range(CLASSES):
+            own = np.flatnonzero((classes == kind) & (masses > 0))
+            heap = list(zip(masses[own].tolist(), own.tolist()))
+            heapify(heap)
+            size = (len(heap) - 2) % (CLASSES - 1) + 2  # then all other groups are full
+            while len(heap) > 1:
+                members = [heappop(heap) for _ in range(size)]
+                for i, (_, item) in enumerate(members):
+                    parents[item], choices[item] = len(groups), i
+                heappush(heap, (sum(m for m, _ in members), n + len(groups)))
+                groups.append([m for m, _ in members] + [0.0] * (CLASSES - size))
+                parents.append(0)
+                choices.append(0)
+                size = CLASSES
+            for mass, item in heap:
+                parents[item], choices[item], groups[0][kind] = 0, kind, mass
+        shares = np.array(groups)
+        shares = np.log(np.maximum(shares / shares.sum(axis=1, keepdims=True), 1e-17)).astype(np.float32)
+        return cls(np.array(parents), np.array(choices), shares)
+
+    def paths(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices on the way to ``items``: the item's position, the group, and the place in it."""
+        at, found = np.arange(len(items)), []
+        while len(at):
+            groups = self.parents[items]
+            found.append((at, groups, self.choices[items]))
+            deeper = groups > 0
+            at, items = at[deeper], groups[deeper] + len(self.parents) - len(self.shares)
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (at, at, at)
+
+
 @dataclass
 class Model:
-    """What every task needs: frequent tokens with their counts, class sizes, and class weights."""
+    """What every task needs: frequent tokens with their counts, the tree of choices, and context weights."""
 
     head: np.ndarray  # sorted hashes
     counts: np.ndarray
     top: np.ndarray  # hashes of the tokens that are a class each, sorted
-    class_sizes: np.ndarray  # add-one totals
+    rare_sizes: np.ndarray  # add-one totals of each class's rare tokens
     n_tokens: int
     n_distinct: int
+    tree: Tree
     weights: np.ndarray
 
     def classes(self, tokens: Tokens) -> np.ndarray:
@@ -120,7 +173,7 @@ class Model:
         return np.where(self.top[at] == tokens.hashes, at, tokens.classes) if len(self.top) else tokens.classes
 
     def contexts(self, tokens: Tokens, classes: np.ndarray) -> np.ndarray:
-        """Feature rows of each token's context; the text's beginning counts as a context of its own."""
+        """Hashed features of each token's context; the text's beginning counts as a context of its own."""
         n = len(tokens.hashes)
         last = np.zeros(n + 2, dtype=np.uint64)
         kind = np.zeros(n + 2, dtype=np.uint64)
@@ -132,45 +185,67 @@ class Model:
         seconds = opens[np.diff(tokens.first) > 1] + 1
         two[seconds], two_kind[seconds] = 0, 0
         rows = [one, two * np.uint64(3) + np.uint64(1), one * np.uint64(5) + two * np.uint64(7) + np.uint64(2)]
-        table = [(mix(r + np.uint64(9)) % np.uint64(CONTEXTS)).astype(np.int64) for r in rows]
-        table.append((one_kind * np.uint64(CLASSES + 1) + two_kind).astype(np.int64) + CONTEXTS)
-        return np.stack(table)
-
-    def class_chances(self, rows: np.ndarray) -> np.ndarray:
-        """Probabilities of all classes for each context."""
-        x = np.take(self.weights, rows[0], axis=0)
-        for r in rows[1:]:
+        rows.append((one_kind * np.uint64(CLASSES + 1) + two_kind) * np.uint64(11) + np.uint64(3))
+        return mix(np.stack(rows) + np.uint64(9))
+
+    def known(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each token is a frequent one, and its place among them if so."""
+        if not len(self.head):
+            return np.zeros(len(tokens.hashes), dtype=bool), np.zeros(len(tokens.hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.head, tokens.hashes), len(self.head) - 1)
+        return self.head[at] == tokens.hashes, at
+
+    def choices(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """In batches, all choices that lead to the tokens: token, place chosen, weight rows, and chances of all places."""
+        classes = self.classes(tokens)
+        known, at = self.known(tokens)
+        contexts = self.contexts(tokens, classes)
+        token, group, place = self.tree.paths(np.where(known, at, len(self.head) + classes))
+        for i in range(0, len(token), BATCH):
+            own, groups = token[i : i + BATCH], group[i : i + BATCH]
+            rows = mix(contexts[:, own] + groups.astype(np.uint64) * GROUP_FACTOR) % np.uint64(len(self.weights))
+            rows = rows.astype(np.int64)
+            yield own, place[i : i + BATCH], rows, self.chances(groups, rows)
+
+    def chances(self, groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Probabilities of all places in each group, given the weight rows of a context."""
+        x = np.take(self.tree.shares, groups, axis=0)
+        for r in rows:
             x += np.take(self.weights, r, axis=0)
         np.clip(x, -40, 40, out=x)
         np.exp(x, out=x)
         x /= (x @ np.ones(CLASSES, dtype=np.float32))[:, None]
         return x
 
+    def log_chances(self, tokens: Tokens) -> np.ndarray:
+        """log10 probability of each token, or of all rare ones of its class, given the tokens before it."""
+        total = np.zeros(len(tokens.hashes))
+        for token, place, _, chances in self.choices(tokens):
+            chosen = chances[np.arange(len(token)), place].astype(np.float64)
+            total += np.bincount(token, np.log10(np.maximum(chosen, 1e-30)), len(total))
+        return total
+
 
 def _followed(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One task's pass of gradient updates; gives its weights times its tokens, and the tokens."""
+    """One task's pass of gradient updates; gives its weights times the visits of their rows, and the visits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = model.value
-        own = Model(start.head, start.counts, start.top, start.class_sizes, 0, 0, start.weights.copy())
-        energy = np.full((TABLE, CLASSES), 1e-2, dtype=np.float32)
-        seen = 0
+        own = replace(model.value, weights=model.value.weights.copy())
+        energy = np.full(own.weights.shape, INERTIA, dtype=np.float32)
+        visits = np.zeros(len(own.weights), dtype=np.float32)
         for batch in batches:
             for _, _, data, bounds in chunks(batch.column(1)):
-                tokens = find_tokens(data, bounds)
-                classes = own.classes(tokens)
-                rows = own.contexts(tokens, classes)
-                seen += len(classes)
-                for i in range(0, len(classes), BATCH):
-                    part = rows[:, i : i + BATCH]
-                    slope = own.class_chances(part)
-                    slope[np.arange(len(slope)), classes[i : i + BATCH]] -= 1
+                for token, place, rows, slope in own.choices(find_tokens(data, bounds)):
+                    slope[np.arange(len(token)), place] -= 1
+                    met, back, times = np.unique(rows, return_inverse=True, return_counts=True)
                     slope = np.ascontiguousarray(slope.T, dtype=np.float64)
-                    total = np.stack([sum(np.bincount(r, by, TABLE) for r in part) for by in slope], axis=1)
-                    energy += total**2
-                    own.weights -= (RATE * total / np.sqrt(energy)).astype(np.float32)
-        if seen:
-            packed = np.append(own.weights.ravel().astype("<f8") * seen, float(seen)).astype("<f8")
+                    back = back.reshape(rows.shape)
+                    total = np.stack([sum(np.bincount(r, by, len(met)) for r in back) for by in slope], axis=1).astype(np.float32)
+                    energy[met] += total**2
+                    own.weights[met] -= RATE * total / np.sqrt(energy[met])
+                    visits[met] += times
+        if visits.any():
+            packed = np.append((own.weights * visits[:, None]).ravel(), visits).astype("<f4")
             yield pa.RecordBatch.from_arrays([pa.array([packed.tobytes()], pa.binary())], ["part"])
 
     return run
@@ -179,7 +254,7 @@ def _followed(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 def train(docs: DataFrame, counts: DataFrame) -> Model:
     """A model of the texts of ``docs`` (id, text), whose token counts are given."""
     n_tokens, n_distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    head = counts.where(F.col("n") >= n_tokens * HEAD_SHARE).select("token", "n").toPandas()
+    head = counts.where(F.col("n") >= n_tokens * HEAD_SHARE).toPandas()
     hashes = head["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     frequent = head[hashes != END].sort_values(["n", "token"], ascending=False)["token"][:TOP_WORDS]
@@ -187,17 +262,24 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     single = F.lit(None).cast("int")
     for i, token in enumerate(top.view(np.int64).tolist()):
         single = F.when(F.col("token") == token, i).otherwise(single)
+    rare = counts.where(F.col("n") < n_tokens * HEAD_SHARE)
     sizes = np.ones(CLASSES)
-    for kind, n, distinct in counts.groupBy(F.coalesce(single, "class").alias("class")).agg(F.sum("n"), F.count("*")).collect():
+    for kind, n, distinct in rare.groupBy(F.coalesce(single, "class").alias("class")).agg(F.sum("n"), F.count("*")).collect():
         sizes[kind] += n + distinct
-    weights = np.zeros((TABLE, CLASSES), dtype=np.float32)
-    model = Model(hashes[order], head["n"].to_numpy(dtype=np.int64)[order], top, sizes, n_tokens, n_distinct, weights)
-    for _ in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-        total = tree_sum(docs.mapInArrow(_followed(shared), "part binary"), "<f8")
-        if total is None:
-            break
-        model.weights = (total[:-1] / total[-1]).reshape(TABLE, CLASSES).astype(np.float32)
+    hashes, own = hashes[order], head["n"].to_numpy(dtype=np.int64)[order]
+    n_contexts = min(max(FEWEST_CONTEXTS, 1 << int(n_distinct).bit_length()), MOST_CONTEXTS)
+    weights = np.zeros((n_contexts, CLASSES), dtype=np.float32)
+    model = Model(hashes, own, top, sizes, n_tokens, n_distinct, None, weights)
+    classes = model.classes(Tokens(hashes, head["class"].to_numpy(dtype=np.int64)[order], None))
+    # A class that is a single token has no rare ones.
+    single_class = np.isin(np.arange(CLASSES), classes[np.isin(hashes, np.append(top, END))])
+    masses = np.append(own + 1.0, np.where(single_class | (np.arange(CLASSES) < TOP_WORDS), 0.0, sizes))
+    model.tree = Tree.grow(np.append(classes, np.arange(CLASSES)), masses)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    total = tree_sum(docs.mapInArrow(_followed(shared), "part binary"), "<f4")
+    if total is not None:
+        visits = total[-n_contexts:, None]
+        model.weights = (total[:-n_contexts].reshape(weights.shape) / np.maximum(visits, 1)).astype(np.float32)
     return model
 
 
@@ -209,26 +291,18 @@ def _scored(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = model.value
-        log_sizes = np.log10(own.class_sizes)
+        log_sizes = np.log10(own.rare_sizes)
         log_counts = np.log10(own.counts + 1.0)
         for batch in batches:
             for row, end, data, bounds in chunks(batch.column(1)):
                 tokens = find_tokens(data, bounds)
                 classes = own.classes(tokens)
-                rows = own.contexts(tokens, classes)
                 n = len(classes)
-                chances = np.concatenate([
-                    own.class_chances(rows[:, i : i + BATCH])[np.arange(min(BATCH, n - i)), classes[i : i + BATCH]]
-                    for i in range(0, n, BATCH)
-                ])
-                log_classes = np.log10(np.maximum(chances, 1e-30).astype(np.float64)) - log_sizes[classes]
                 text = np.repeat(np.arange(end - row), np.diff(tokens.first))
-                if len(own.head):
-                    at = np.minimum(np.searchsorted(own.head, tokens.hashes), len(own.head) - 1)
-                    known = own.head[at] == tokens.hashes
-                    sums = np.where(known, log_counts[at], 0.0)
-                else:
-                    known, sums = np.zeros(n, dtype=bool), np.zeros(n)
+                known, at = own.known(tokens)
+                sums = np.where(known, log_counts[at], 0.0) if len(own.head) else np.zeros(n)
+                # Counts are added to these for all tokens, but matter to the model among rare ones only.
+                log_classes = own.log_chances(tokens) - np.where(known, sums, log_sizes[classes])
                 up, _ = powers(n + 1)
                 order = np.arange(n) - tokens.first[text]
                 total = np.zeros(n + 1, dtype=np.uint64)

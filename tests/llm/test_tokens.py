@@ -118,3 +118,33 @@ def test_language_model_scores(spark, monkeypatch):
     assert all(r.score < 0 for r in got)
     untaught = language_model.score_texts(docs, learned.limit(0)).collect()
     assert len(untaught) == len(want) and {r.n_known for r in untaught} == {0}
+
+
+def test_language_model_lets_the_context_choose_the_word(spark):
+    # Made-up texts: both fruits are as frequent and end alike, but each follows a colour of its own.
+    pairs = [("red", "apple"), ("blue", "pineapple")]
+    filler = "one two three four five six seven eight"
+    texts = [" ".join(f"{filler} {' '.join(pairs[(i + j) % 2])}" for j in range(40)) for i in range(60)]
+    learned = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [(0, "one red apple"), (1, "one red pineapple"), (2, "one blue pineapple"), (3, "one blue apple")]
+    got = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(asked, learned.schema), learned).collect()}
+    assert got[0] > got[1] + 0.1 and got[2] > got[3] + 0.1
+
+
+def test_chances_of_all_tokens_add_up_to_one():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    classes = np.append(rng.integers(7, 15, 500), np.arange(16))
+    masses = np.append(rng.integers(1, 1000, 500), np.where(np.arange(16) < 7, 0, 5)).astype(float)
+    tree = language_model.Tree.grow(classes, masses)
+    weights = rng.normal(size=(64, 16)).astype(np.float32)
+    model = language_model.Model(None, None, None, None, 0, 0, tree, weights)
+    items = np.flatnonzero(masses)
+    item, group, place = tree.paths(items)
+    for moved in (False, True):
+        model.weights = weights * moved
+        chances = model.chances(group, (group * 7 % 64)[None])[np.arange(len(group)), place]
+        each = np.exp(np.bincount(item, np.log(chances)))
+        assert abs(each.sum() - 1) < 1e-4
+        assert moved or np.allclose(each, masses[items] / masses.sum(), rtol=1e-3)
