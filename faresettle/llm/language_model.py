@@ -34,11 +34,16 @@ CLASSES, TOP_WORDS = 16, 7
 #: Rows of weights that hashed contexts share: about one for each distinct token, within these bounds.
 FEWEST_CONTEXTS, MOST_CONTEXTS = 1 << 13, 1 << 18
 BATCH = 1 << 12
+#: Weight rows that are updated together, so that they stay in the processor's cache.
+UPDATED = 1 << 11
+#: Training tokens for each task's pass, where the corpus has enough of them to occupy all cores.
+PASS_TOKENS = 1 << 23
 #: How fast weights follow the gradient, and how much of it a context must have met to move at that rate.
 RATE, INERTIA = 0.1, 1.0
 HEAD_SHARE = 1e-6
 #: Distinct tokens that a task counts before it passes them on.
 COUNTED = 1 << 20
+CACHE_LINE = 64
 END = np.uint64(0x0E4D)
 GROUP_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -196,22 +201,23 @@ class Model:
         return self.head[at] == tokens.hashes, at
 
     def choices(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """In batches, all choices that lead to the tokens: token, place chosen, weight rows, and chances of all places."""
+        """In batches, all choices that lead to the tokens: token, place chosen, group, and weight rows."""
         classes = self.classes(tokens)
         known, at = self.known(tokens)
         contexts = self.contexts(tokens, classes)
         token, group, place = self.tree.paths(np.where(known, at, len(self.head) + classes))
+        last_row = np.uint64(len(self.weights) - 1)  # their number is a power of two
         for i in range(0, len(token), BATCH):
             own, groups = token[i : i + BATCH], group[i : i + BATCH]
-            rows = mix(contexts[:, own] + groups.astype(np.uint64) * GROUP_FACTOR) % np.uint64(len(self.weights))
-            rows = rows.astype(np.int64)
-            yield own, place[i : i + BATCH], rows, self.chances(groups, rows)
+            rows = mix(contexts.take(own, axis=1) + groups.astype(np.uint64) * GROUP_FACTOR) & last_row
+            yield own, place[i : i + BATCH], groups, rows.view(np.int64)
 
-    def chances(self, groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Probabilities of all places in each group, given the weight rows of a context."""
+    def chances(self, groups: np.ndarray, rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """Probabilities of all places in each group, given a context's rows of ``weights`` (those of the model)."""
+        weights = self.weights if weights is None else weights
         x = np.take(self.tree.shares, groups, axis=0)
         for r in rows:
-            x += np.take(self.weights, r, axis=0)
+            x += np.take(weights, r, axis=0)
         np.clip(x, -40, 40, out=x)
         np.exp(x, out=x)
         x /= (x @ np.ones(CLASSES, dtype=np.float32))[:, None]
@@ -220,30 +226,76 @@ class Model:
     def log_chances(self, tokens: Tokens) -> np.ndarray:
         """log10 probability of each token, or of all rare ones of its class, given the tokens before it."""
         total = np.zeros(len(tokens.hashes))
-        for token, place, _, chances in self.choices(tokens):
-            chosen = chances[np.arange(len(token)), place].astype(np.float64)
+        for token, place, groups, rows in self.choices(tokens):
+            chosen = self.chances(groups, rows)[np.arange(len(token)), place].astype(np.float64)
             total += np.bincount(token, np.log10(np.maximum(chosen, 1e-30)), len(total))
         return total
 
 
+def aligned(rows: np.ndarray) -> np.ndarray:
+    """A copy in which each row of 16 floats fills one cache line, so that scattered rows are read in less than half the time."""
+    space = np.empty(rows.size + CACHE_LINE // 4, dtype=np.float32)
+    begin = -space.ctypes.data % CACHE_LINE // 4
+    copy = space[begin : begin + rows.size].reshape(rows.shape)
+    copy[:] = rows
+    return copy
+
+
+class Visits:
+    """The distinct weight rows among those of a batch of choices (features by choices), in ascending order."""
+
+    def __init__(self, rows: np.ndarray):
+        n = rows.size
+        bits = n.bit_length()
+        # Each row number carries its place, as plain numbers sort much faster than an index of them.
+        keys = np.sort((rows.ravel() << bits) | np.arange(n))
+        order, ordered = keys & ((1 << bits) - 1), keys >> bits
+        self.new = np.ones(n, dtype=bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=self.new[1:])
+        first = np.flatnonzero(self.new)
+        self.rows, self.times = ordered.take(first), np.diff(first, append=n)
+        self.number = np.cumsum(self.new) - 1
+        self.choice = np.tile(np.arange(rows.shape[1]), len(rows)).take(order)
+        back = np.empty(n, dtype=np.int64)
+        back[order] = self.number
+        self.back = back.reshape(rows.shape)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each distinct row the sum of the ``values`` (one vector for each choice) of all choices that use it."""
+        total = values.take(self.choice[self.new], axis=0)
+        again = np.flatnonzero(~self.new)
+        if len(again):
+            owner = self.number.take(again)
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            owner = owner.take(first)
+            total[owner] = total.take(owner, axis=0) + np.add.reduceat(values.take(self.choice.take(again), axis=0), first, axis=0)
+        return total
+
+
 def _followed(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One task's pass of gradient updates; gives its weights times the visits of their rows, and the visits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(model.value, weights=model.value.weights.copy())
-        energy = np.full(own.weights.shape, INERTIA, dtype=np.float32)
+        own = replace(model.value, weights=aligned(model.value.weights))
+        energy = aligned(np.full(own.weights.shape, INERTIA, dtype=np.float32))
         visits = np.zeros(len(own.weights), dtype=np.float32)
         for batch in batches:
             for _, _, data, bounds in chunks(batch.column(1)):
-                for token, place, rows, slope in own.choices(find_tokens(data, bounds)):
+                for token, place, groups, rows in own.choices(find_tokens(data, bounds)):
+                    met = Visits(rows)
+                    weights = own.weights.take(met.rows, axis=0)
+                    slope = own.chances(groups, met.back, weights)
                     slope[np.arange(len(token)), place] -= 1
-                    met, back, times = np.unique(rows, return_inverse=True, return_counts=True)
-                    slope = np.ascontiguousarray(slope.T, dtype=np.float64)
-                    back = back.reshape(rows.shape)
-                    total = np.stack([sum(np.bincount(r, by, len(met)) for r in back) for by in slope], axis=1).astype(np.float32)
-                    energy[met] += total**2
-                    own.weights[met] -= RATE * total / np.sqrt(energy[met])
-                    visits[met] += times
+                    total = met.sums(slope)
+                    visits[met.rows] += met.times
+                    for i in range(0, len(total), UPDATED):
+                        at, step = met.rows[i : i + UPDATED], total[i : i + UPDATED]
+                        moved = energy.take(at, axis=0)
+                        moved += step * step
+                        energy[at] = moved
+                        step *= np.float32(RATE)
+                        step /= np.sqrt(moved, out=moved)
+                        own.weights[at] = np.subtract(weights[i : i + UPDATED], step, out=step)
         if visits.any():
             packed = np.append((own.weights * visits[:, None]).ravel(), visits).astype("<f4")
             yield pa.RecordBatch.from_arrays([pa.array([packed.tobytes()], pa.binary())], ["part"])
@@ -276,7 +328,9 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     masses = np.append(own + 1.0, np.where(single_class | (np.arange(CLASSES) < TOP_WORDS), 0.0, sizes))
     model.tree = Tree.grow(np.append(classes, np.arange(CLASSES)), masses)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    total = tree_sum(docs.mapInArrow(_followed(shared), "part binary"), "<f4")
+    # Every pass gives a whole set of weights, so their number follows the tokens and not the partitions.
+    n_passes = max(docs.sparkSession.sparkContext.defaultParallelism, n_tokens // PASS_TOKENS)
+    total = tree_sum(docs.coalesce(n_passes).mapInArrow(_followed(shared), "part binary"), "<f4")
     if total is not None:
         visits = total[-n_contexts:, None]
         model.weights = (total[:-n_contexts].reshape(weights.shape) / np.maximum(visits, 1)).astype(np.float32)
@@ -290,7 +344,7 @@ def _scored(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     """For each text a row with the sums over frequent tokens, and a row for each of its rarer tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = model.value
+        own = replace(model.value, weights=aligned(model.value.weights))
         log_sizes = np.log10(own.rare_sizes)
         log_counts = np.log10(own.counts + 1.0)
         for batch in batches:

@@ -131,6 +131,31 @@ def test_language_model_lets_the_context_choose_the_word(spark):
     assert got[0] > got[1] + 0.1 and got[2] > got[3] + 0.1
 
 
+def test_training_passes_follow_the_tokens_not_the_partitions(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(language_model, "tree_sum", lambda parts, dtype: passes.append(parts.count()))
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(40 * cores).selectExpr("id AS doc_id", "concat('some words of text ', id) AS text").repartition(4 * cores)
+    language_model.train(docs, language_model.count_tokens(docs))
+    assert passes == [cores]
+
+
+def test_gradients_are_summed_by_weight_row():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    rows, values = rng.integers(0, 40, (4, 100)), rng.normal(size=(100, 16)).astype(np.float32)
+    want, times = np.zeros((60, 16)), np.zeros(60)
+    rows[0] += 20  # so that some rows occur once
+    for feature in rows:
+        np.add.at(want, feature, values)
+        np.add.at(times, feature, 1)
+    met = language_model.Visits(rows)
+    assert np.array_equal(met.rows, np.flatnonzero(times)) and np.array_equal(met.times, times[met.rows])
+    assert np.array_equal(met.rows[met.back], rows)
+    assert np.allclose(met.sums(values), want[met.rows], atol=1e-4)
+
+
 def test_chances_of_all_tokens_add_up_to_one():
     import numpy as np
 
