@@ -5,10 +5,10 @@ at ``LONGEST`` words, with the Burrows-Wheeler step from each suffix to the next
 of that order, and its size is the phrase's count. Extending ranges to the left and to the right lists all
 longer phrases. Counts of the shards are then summed.
 
-Most word pairs are rare, so shards first count single words and pairs by hash only. What reaches
-``MIN_COUNT`` over all shards is marked in a bit table, and a second pass extends only ranges whose pairs
-are all marked. Two hashes may share a bit; that costs time but no accuracy, as the phrases themselves
-are summed and compared as text.
+Most phrases are rare, so shards first count them by hash only: single words and pairs, then longer phrases
+whose pairs are all frequent. What reaches ``MIN_COUNT`` over all shards is marked in bit tables, and only marked
+phrases are written out as text. Two hashes may share a bit; that costs time but no accuracy, as the phrases
+themselves are summed and compared as text. Hashes travel packed by bucket, four bytes and a count for each.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ SCALE = 2_000_000
 SHARD_BYTES = 1 << 20
 #: Bits of the table for each frequent word or pair.
 BITS_EACH = 16
+#: Hashes are summed in this many groups, by the bits above the lowest 32.
+BUCKETS = 1 << 11
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -102,6 +104,28 @@ class Shard:
         following = np.append(self.hashes[1:], np.uint64(0))[: len(breaks)]
         self.pairs = mix(self.hashes * GRAM_FACTORS[0] + following * GRAM_FACTORS[1])
 
+    def grams(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` words from each place of ``at`` on."""
+        return mix(sum(self.hashes[at + j] * GRAM_FACTORS[j] for j in range(length)))
+
+    def phrases(self, pairs: np.ndarray, longer: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 2 on, a place of each phrase and its count.
+
+        All pairs in a phrase are marked in the table ``pairs``, and all longer parts in ``longer`` if it is given.
+        """
+        goes_on = self.goes_on & marked(pairs, self.pairs)
+        kept = np.flatnonzero(goes_on | np.append(False, goes_on[:-1])[: len(goes_on)])
+        index, word_at = self.index(kept, goes_on, LONGEST)
+        # A pair counts where its first word goes on; longer phrases where all their pairs do.
+        ranges, live = index.words()
+        for length in range(2, LONGEST + 1):
+            ranges, live = index.extended(ranges, live)
+            if longer is not None and length > 2:
+                rows = np.flatnonzero(live)
+                live[rows] = marked(longer, self.grams(word_at[index.start[rows]], length))
+            first, count = sizes(ranges, live)
+            yield length, word_at[index.start[first]], count
+
     def index(self, kept: np.ndarray, goes_on: np.ndarray, depth: int) -> tuple[PhraseIndex, np.ndarray]:
         """Index of the words at the places ``kept``, each followed by a 0 unless it ``goes_on``; and their places in it."""
         _, symbols = np.unique(self.hashes[kept], return_inverse=True)
@@ -134,25 +158,55 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, pa.Array
             yield Shard(data, bounds, names[langs.indices.to_numpy()[row:end]]), batch.column(0).slice(row, end - row)
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, _ in _shards(batches):
-        index, word_at = shard.index(np.arange(len(shard.hashes)), shard.goes_on, 2)
-        ranges, live = index.words()
-        for hashes in (shard.hashes, shard.pairs):
-            first, count = sizes(ranges, live)
-            found = hashes[word_at[index.start[first]]]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count, pa.int64())], ["hash", "n"])
-            ranges, live = index.extended(ranges, live)
+def _packed(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that has any of the hashes: their lowest 32 bits, and their counts."""
+    buckets = ((hashes >> np.uint64(32)) % np.uint64(BUCKETS)).astype(np.int16)
+    order = np.argsort(buckets, kind="stable")
+    own, first = np.unique(buckets[order], return_index=True)
+    offsets = pa.py_buffer((np.append(first, len(order)) * 4).astype(np.int32))
+    columns = [pa.array(own.astype(np.int32))]
+    for values in (hashes, counts):
+        values = pa.py_buffer(values[order].astype("<u4"))
+        columns.append(pa.Array.from_buffers(pa.binary(), len(own), [None, offsets, values]))
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "hashes", "counts"])
 
 
-def frequent_bits(texts: DataFrame) -> np.ndarray:
-    """A bit table in which all words and pairs of ``texts`` (lang, text) with ``MIN_COUNT`` occurrences are marked."""
-    counts = texts.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = checkpointed(counts.where(F.col("n") >= MIN_COUNT).select("hash"))
-    return bit_table(frequent, BITS_EACH)
+def _frequent(rows: pa.Table) -> pa.Table:
+    """The hashes of one bucket that reach ``MIN_COUNT``, without the bits above the bucket's."""
+    hashes, counts = (np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in rows[name]]) for name in ("hashes", "counts"))
+    keys = np.sort(hashes.astype(np.uint64) << np.uint64(32) | counts)
+    hashes = keys >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    total = np.add.reduceat(keys & np.uint64(0xFFFFFFFF), first)
+    found = hashes[first[total >= MIN_COUNT]].astype(np.int64)
+    return pa.table({"hash": found + (rows["bucket"][0].as_py() << 32)})
 
 
-def _phrase_counts(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def frequent_bits(texts: DataFrame, pairs=None) -> np.ndarray:
+    """A bit table in which all words and pairs of ``texts`` (lang, text) with ``MIN_COUNT`` occurrences are marked.
+
+    Given that table as a broadcast value ``pairs``, one in which all such longer phrases are marked.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, _ in _shards(batches):
+            if pairs is None:
+                index, word_at = shard.index(np.arange(len(shard.hashes)), shard.goes_on, 2)
+                ranges, live = index.words()
+                for hashes in (shard.hashes, shard.pairs):
+                    first, count = sizes(ranges, live)
+                    yield _packed(hashes[word_at[index.start[first]]], count)
+                    ranges, live = index.extended(ranges, live)
+            else:
+                for length, at, count in shard.phrases(pairs.value):
+                    if length > 2:
+                        yield _packed(shard.grams(at, length), count)
+
+    counts = texts.mapInArrow(counted, "bucket int, hashes binary, counts binary")
+    return bit_table(checkpointed(counts.groupBy("bucket").applyInArrow(_frequent, "hash long")), BITS_EACH)
+
+
+def _phrase_counts(pairs, longer) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(langs: pa.Array, length: int, phrases: pa.Array, count: np.ndarray) -> pa.RecordBatch:
         arrays = [langs, pa.array(np.full(len(count), length), pa.int32()), phrases, pa.array(count, pa.int64())]
         return pa.RecordBatch.from_arrays(arrays, ["lang", "length", "phrase", "n"])
@@ -161,18 +215,10 @@ def _phrase_counts(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for shard, langs in _shards(batches):
             text = shard.words.text
             yield rows(langs, 0, pa.array([""] * len(langs), pa.string()), shard.words.counts)
-            known = np.flatnonzero(marked(shared.value, shard.hashes))
+            known = np.flatnonzero(marked(pairs.value, shard.hashes))
             _, first, count = np.unique(shard.hashes[known], return_index=True, return_counts=True)
             yield rows(langs.take(pa.array(text[known[first]])), 1, shard.texts(known[first], 1), count)
-            goes_on = shard.goes_on & marked(shared.value, shard.pairs)
-            kept = np.flatnonzero(goes_on | np.append(False, goes_on[:-1])[: len(goes_on)])
-            index, word_at = shard.index(kept, goes_on, LONGEST)
-            # A pair counts where its first word goes on; longer phrases where all their pairs do.
-            ranges, live = index.words()
-            for length in range(2, LONGEST + 1):
-                ranges, live = index.extended(ranges, live)
-                first, count = sizes(ranges, live)
-                at = word_at[index.start[first]]
+            for length, at, count in shard.phrases(pairs.value, longer.value):
                 yield rows(langs.take(pa.array(text[at])), length, shard.texts(at, length), count)
 
     return run
@@ -183,8 +229,10 @@ def phrase_counts(texts: DataFrame) -> DataFrame:
 
     Rows of length 0 hold the number of all words.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_bits(texts))
-    counts = texts.mapInArrow(_phrase_counts(shared), "lang string, length int, phrase string, n long")
+    context = texts.sparkSession.sparkContext
+    pairs = context.broadcast(frequent_bits(texts))
+    longer = context.broadcast(frequent_bits(texts, pairs))
+    counts = texts.mapInArrow(_phrase_counts(pairs, longer), "lang string, length int, phrase string, n long")
     summed = counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
     return checkpointed(summed.where((F.col("length") == 0) | (F.col("n") >= MIN_COUNT)))
 

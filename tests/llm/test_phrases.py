@@ -61,3 +61,15 @@ def test_odd_and_empty_tables(spark):
     rows = [("en", r.text) for r in docs.collect()]
     assert sorted(tuple(r) for r in phrases.mine_phrases(docs).collect()) == sorted(expected(rows, 30, 2000))
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_written_out(spark):
+    # Made-up texts: "red apple" and "apple pie" are frequent, but meet only once.
+    rows = [("en", "red apple. apple pie. one long way home")] * 40 + [("en", "red apple pie")]
+    texts = spark.createDataFrame(rows, "lang string, text string")
+    context = spark.sparkContext
+    pairs = context.broadcast(phrases.frequent_bits(texts))
+    longer = context.broadcast(phrases.frequent_bits(texts, pairs))
+    written = texts.mapInArrow(phrases._phrase_counts(pairs, longer), "lang string, length int, phrase string, n long")
+    found = {r.phrase for r in written.where("length > 1").collect()}
+    assert found == {"red apple", "apple pie", "one long", "long way", "way home", "one long way", "long way home", "one long way home"}
