@@ -268,7 +268,8 @@ class Visits:
             owner = self.number.take(again)
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             owner = owner.take(first)
-            total[owner] = total.take(owner, axis=0) + np.add.reduceat(values.take(self.choice.take(again), axis=0), first, axis=0)
+            more = values.take(self.choice.take(again), axis=0).astype(np.float64)
+            total[owner] = total.take(owner, axis=0) + np.add.reduceat(more, first, axis=0)
         return total
 
 
